@@ -20,7 +20,7 @@ def format_metric(c: Column | str, suffix: str = "") -> Column:
     thousands separator, zero (either sign) prints ``0.00`` and null stays null.
     """
     c = _col(c)
-    digits = F.when(c == 0, F.lit("0.00")).otherwise(F.format_number(c, "0.00"))
+    digits = F.when(c == 0, F.lit("0.00")).otherwise(F.call_function("format_number", c, F.lit("0.00")))
     return F.concat(digits, F.lit(suffix))
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from teachload.plans import capacity as cap
 from teachload.plans import workload as wl
 from teachload.sources.tables import read_registers, read_roster
 
@@ -92,3 +93,138 @@ def term_options(spark, source_dir, include_partial=False) -> DataFrame:
 def default_period(spark, source_dir, include_partial=False) -> DataFrame:
     """The period the reports open on, with its label."""
     return wl.default_period(read_registers(spark, source_dir), include_partial)
+
+
+# ---------------------------------------------------------------- capacity
+
+def _workload(spark, source_dir, year, term, include_partial):
+    registers, y, t = _period(spark, source_dir, year, term, include_partial)
+    return wl.period_workload(registers, read_roster(spark, source_dir), y, t, include_partial)
+
+
+def campus_options(spark, source_dir, year=None, term=None, include_partial=False) -> DataFrame:
+    """Campuses of the teachers with load in the period."""
+    return cap.campus_options(_workload(spark, source_dir, year, term, include_partial))
+
+
+def sector_options(
+    spark, source_dir, year=None, term=None, include_partial=False, campuses=()
+) -> DataFrame:
+    """Sectors left after the campus filter."""
+    return cap.sector_options(_workload(spark, source_dir, year, term, include_partial), campuses)
+
+
+def posting_options(
+    spark, source_dir, year=None, term=None, include_partial=False, campuses=(), sectors=()
+) -> DataFrame:
+    """Postings left after the campus and sector filters."""
+    w = _workload(spark, source_dir, year, term, include_partial)
+    return cap.posting_options(w, campuses, sectors)
+
+
+def capacity_report(
+    spark,
+    source_dir,
+    year=None,
+    term=None,
+    include_partial=False,
+    campuses=(),
+    sectors=(),
+    postings=(),
+    load_range=None,
+) -> DataFrame:
+    """Selected teachers with their gaps to the 12 and 20 class baselines."""
+    w = _workload(spark, source_dir, year, term, include_partial)
+    return cap.capacity_report(w, campuses, sectors, postings, load_range)
+
+
+def capacity_summary(
+    spark,
+    source_dir,
+    year=None,
+    term=None,
+    include_partial=False,
+    campuses=(),
+    sectors=(),
+    postings=(),
+    load_range=None,
+) -> DataFrame:
+    """Every headline number of the period and selection in one row."""
+    w = _workload(spark, source_dir, year, term, include_partial)
+    return cap.capacity_summary(w, campuses, sectors, postings, load_range)
+
+
+def capacity_summary_labels(
+    spark,
+    source_dir,
+    year=None,
+    term=None,
+    include_partial=False,
+    campuses=(),
+    sectors=(),
+    postings=(),
+    load_range=None,
+) -> DataFrame:
+    """Display labels of the headline numbers."""
+    summary = capacity_summary(
+        spark, source_dir, year, term, include_partial, campuses, sectors, postings, load_range
+    )
+    return cap.capacity_summary_labels(summary)
+
+
+def capacity_scenarios(
+    spark,
+    source_dir,
+    year=None,
+    term=None,
+    include_partial=False,
+    campuses=(),
+    sectors=(),
+    postings=(),
+    load_range=None,
+    baselines=cap.DEFAULT_BASELINES,
+    course_sizes=cap.DEFAULT_COURSE_SIZES,
+) -> DataFrame:
+    """Spare capacity of the selection under several baselines and course sizes."""
+    w = _workload(spark, source_dir, year, term, include_partial)
+    return cap.capacity_scenarios(
+        w, campuses, sectors, postings, load_range, baselines, course_sizes
+    )
+
+
+def capacity_rollup(spark, source_dir, year=None, term=None, include_partial=False) -> DataFrame:
+    """Load and gaps by campus, sector and posting, with subtotals and a grand total."""
+    return cap.capacity_rollup(_workload(spark, source_dir, year, term, include_partial))
+
+
+def load_histogram(spark, source_dir, year=None, term=None, include_partial=False) -> DataFrame:
+    """Teacher loads of the period in half-class buckets."""
+    return cap.load_histogram(_workload(spark, source_dir, year, term, include_partial))
+
+
+def top_loaded_teachers(
+    spark, source_dir, year=None, term=None, include_partial=False, k=10
+) -> DataFrame:
+    """The k most loaded teachers of each campus."""
+    return cap.top_loaded_teachers(_workload(spark, source_dir, year, term, include_partial), k)
+
+
+def sector_posting_workload(
+    spark, source_dir, year=None, term=None, include_partial=False, campuses=()
+) -> DataFrame:
+    """Teachers and load by sector and posting within the chosen campuses."""
+    w = _workload(spark, source_dir, year, term, include_partial)
+    return cap.sector_posting_workload(w, campuses)
+
+
+def load_quantiles_approx(
+    spark,
+    source_dir,
+    year=None,
+    term=None,
+    include_partial=False,
+    probabilities=(0.25, 0.5, 0.75, 0.9),
+) -> DataFrame:
+    """Approximate load quartiles and 90th percentile per campus."""
+    w = _workload(spark, source_dir, year, term, include_partial)
+    return cap.load_quantiles_approx(w, probabilities)
