@@ -20,7 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from teachload.plans import capacity as cap
+from teachload.plans import history as hist
 from teachload.plans import workload as wl
+from teachload.sources.sinks import write_table
 from teachload.sources.tables import read_registers, read_roster
 
 
@@ -228,3 +230,62 @@ def load_quantiles_approx(
     """Approximate load quartiles and 90th percentile per campus."""
     w = _workload(spark, source_dir, year, term, include_partial)
     return cap.load_quantiles_approx(w, probabilities)
+
+
+# ---------------------------------------------------------------- all periods
+
+
+def workload_all_periods(spark, source_dir, include_partial=False) -> DataFrame:
+    """The workload of every period, written as a table partitioned by academic_year."""
+    w = hist.workload_all_periods(
+        read_registers(spark, source_dir), read_roster(spark, source_dir), include_partial
+    )
+    table = write_table(w.drop("load_units"), "workload_all_periods", ("academic_year",))
+    return table
+
+
+def period_overview(spark, source_dir, include_partial=False) -> DataFrame:
+    """Head count, total, mean and bounds of load for every period."""
+    return hist.period_overview(read_registers(spark, source_dir), include_partial)
+
+
+def campus_capacity_all_periods(spark, source_dir, include_partial=False) -> DataFrame:
+    """Spare capacity of every campus in every period."""
+    w = hist.workload_all_periods(
+        read_registers(spark, source_dir), read_roster(spark, source_dir), include_partial
+    )
+    return hist.campus_capacity_all_periods(w)
+
+
+def overload_history(spark, source_dir, include_partial=False) -> DataFrame:
+    """Periods over 20 and under 12 classes of each teacher."""
+    return hist.overload_history(read_registers(spark, source_dir), include_partial)
+
+
+def roster_coverage(spark, source_dir, include_partial=False) -> DataFrame:
+    """Per period, how many teachers and how much load match a staff row."""
+    return hist.roster_coverage(
+        read_registers(spark, source_dir), read_roster(spark, source_dir), include_partial
+    )
+
+
+def distinct_teachers_approx(spark, source_dir, include_partial=False) -> DataFrame:
+    """Approximate number of distinct teacher names per period."""
+    return hist.distinct_teachers_approx(read_registers(spark, source_dir), include_partial)
+
+
+def period_catalog(spark, source_dir, include_partial=False) -> DataFrame:
+    """Every period with its label and row counts."""
+    return hist.period_catalog(read_registers(spark, source_dir), include_partial)
+
+
+def load_change_between_periods(
+    spark, source_dir, period_from=None, period_to=None, include_partial=False
+) -> DataFrame:
+    """Load of each teacher in two periods (default: the default period and a year earlier)."""
+    registers = read_registers(spark, source_dir)
+    if period_to is None:
+        period_to = wl.resolve_period(registers, None, None, include_partial)
+    if period_from is None:
+        period_from = (period_to[0] - 1, period_to[1])
+    return hist.load_change_between_periods(registers, period_from, period_to, include_partial)

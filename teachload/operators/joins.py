@@ -1,0 +1,21 @@
+"""Join helpers with explicit size checks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a side may hold to be broadcast to every task.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Marks ``df`` for broadcast only after checking it holds at most ``max_rows``.
+
+    The check runs ``limit(max_rows + 1).count()``, which stops reading once
+    the bound is passed. A larger side is returned unmarked, and Spark plans
+    a shuffle join (adaptive execution still splits skewed partitions).
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
