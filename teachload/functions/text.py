@@ -8,13 +8,11 @@ callers apply it to distinct names only, never to every register cell.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from teachload.functions.folding import fold_series, fold_text
 from teachload.schema import NULL_TOKENS, PARTIAL_FLAG_TOKEN
 
 # Every character that Python's str.isspace() accepts: the set str.strip()
@@ -57,22 +55,7 @@ def is_flagged(c: Column | str, token: str = PARTIAL_FLAG_TOKEN) -> Column:
     return F.coalesce(normalize_flag(c) == F.lit(token), F.lit(False))
 
 
-def fold_text(value: str | None) -> str | None:
-    """Folds a name for loose comparison.
-
-    Compatibility decomposition, combining marks dropped, lower case, every
-    run of Unicode whitespace made one space, then trimmed.
-    """
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", value)
-    bare = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return " ".join(bare.lower().split())
-
-
-@F.pandas_udf(T.StringType())
-def _fold_series(names: pd.Series) -> pd.Series:
-    return names.map(fold_text, na_action="ignore")
+_fold_series = F.pandas_udf(fold_series, T.StringType())
 
 
 def fold_name(c: Column | str) -> Column:

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from teachload.plans import capacity as cap
 from teachload.plans import history as hist
+from teachload.plans import quality as qual
+from teachload.plans import roster as rost
 from teachload.plans import workload as wl
 from teachload.sources.sinks import write_table
 from teachload.sources.tables import read_registers, read_roster
@@ -289,3 +291,93 @@ def load_change_between_periods(
     if period_from is None:
         period_from = (period_to[0] - 1, period_to[1])
     return hist.load_change_between_periods(registers, period_from, period_to, include_partial)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def flag_value_profile(spark, source_dir) -> DataFrame:
+    """Every raw partial-progression flag, its normalised form and the filter's verdict."""
+    return qual.flag_value_profile(read_registers(spark, source_dir))
+
+
+def modality_variants(spark, source_dir) -> DataFrame:
+    """Modality spellings and whether they look year-long without being so."""
+    return qual.modality_variants(read_registers(spark, source_dir))
+
+
+def register_quality_report(spark, source_dir) -> DataFrame:
+    """Per landed file, counts of missing, odd and repeated values; written as a table."""
+    report = qual.register_quality_report(read_registers(spark, source_dir))
+    return write_table(report, "register_quality_report")
+
+
+def repeated_slot_registers(spark, source_dir) -> DataFrame:
+    """Register rows where one name fills several slots."""
+    return qual.repeated_slot_registers(read_registers(spark, source_dir))
+
+
+def unstaffed_registers(spark, source_dir, year=None, term=None, include_partial=False):
+    """Register rows of a period without any teacher."""
+    registers, y, t = _period(spark, source_dir, year, term, include_partial)
+    return qual.unstaffed_registers(registers, y, t, include_partial)
+
+
+def staffing_profile(spark, source_dir, year=None, term=None, include_partial=False):
+    """Register rows of a period by number of teachers."""
+    registers, y, t = _period(spark, source_dir, year, term, include_partial)
+    return qual.staffing_profile(registers, y, t, include_partial)
+
+
+def course_load_totals(spark, source_dir, year=None, term=None, include_partial=False):
+    """Weekly classes per course in a period, and the unassigned part."""
+    registers, y, t = _period(spark, source_dir, year, term, include_partial)
+    return qual.course_load_totals(registers, y, t, include_partial)
+
+
+def teacher_course_counts(spark, source_dir, year=None, term=None, include_partial=False):
+    """Registers and distinct courses behind each teacher's load in a period."""
+    registers, y, t = _period(spark, source_dir, year, term, include_partial)
+    return qual.teacher_course_counts(registers, y, t, include_partial)
+
+
+def frequent_slot_names_approx(spark, source_dir, support=0.01) -> DataFrame:
+    """Names filling at least a given share of all slot cells (placeholders, hot keys)."""
+    return qual.frequent_slot_names(read_registers(spark, source_dir), support)
+
+
+def name_variant_groups(spark, source_dir) -> DataFrame:
+    """Names typed several ways that exact matching treats as different teachers."""
+    return qual.name_variant_groups(
+        read_registers(spark, source_dir), read_roster(spark, source_dir)
+    )
+
+
+# ---------------------------------------------------------------- roster
+
+
+def roster_first_rows(spark, source_dir) -> DataFrame:
+    """One staff row per name: the first in sheet order, as a whole."""
+    return rost.roster_first_rows(read_roster(spark, source_dir))
+
+
+def roster_conflicts(spark, source_dir) -> DataFrame:
+    """Names whose staff rows disagree on campus, sector or posting."""
+    return rost.roster_conflicts(read_roster(spark, source_dir))
+
+
+def idle_roster_teachers(spark, source_dir, year=None, term=None, include_partial=False):
+    """Staff without any class in a period."""
+    registers, y, t = _period(spark, source_dir, year, term, include_partial)
+    return rost.idle_roster_teachers(registers, read_roster(spark, source_dir), y, t, include_partial)
+
+
+def unmatched_teachers(spark, source_dir, year=None, term=None, include_partial=False):
+    """Teachers of a period without an exact staff row, with the likely spelling."""
+    registers, y, t = _period(spark, source_dir, year, term, include_partial)
+    return rost.unmatched_teachers(registers, read_roster(spark, source_dir), y, t, include_partial)
+
+
+def teacher_identity_clusters(spark, source_dir) -> DataFrame:
+    """Roster names grouped into persons by shared registration numbers."""
+    return rost.teacher_identity_clusters(read_roster(spark, source_dir))

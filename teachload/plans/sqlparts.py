@@ -130,3 +130,13 @@ def workload_ctes(
 )""",
         ]
     )
+
+
+def fold(c: str) -> str:
+    """Loose name comparison: accents stripped, lower case, whitespace runs as one space.
+
+    Matches the Spark fold on Latin text; compatibility forms (ligatures,
+    full-width letters) are not decomposed here.
+    """
+    ws_class = "'[' || " + WS + " || ']+'"
+    return f"trim(regexp_replace(lower(strip_accents({c})), {ws_class}, ' ', 'g'), ' ')"

@@ -35,6 +35,10 @@ YEAR_LONG_MODALITY = "Técnico Integrado"
 # The normalised partial-progression flag value that marks a flagged row.
 PARTIAL_FLAG_TOKEN = "SIM"
 
+# The placeholder typed into a slot while a register awaits its teacher
+# ("to be defined"); it is an ordinary name to the reports.
+PLACEHOLDER_TEACHER = "A DEFINIR"
+
 # The workbook sheet that holds the staff roster, compared exactly.
 STAFF_SHEET_NAME = "Docentes"
 
