@@ -29,15 +29,25 @@ def period_label(year: Column | str, term: Column | str) -> Column:
     return F.concat(_col(year).cast("string"), F.lit("."), _col(term).cast("string"))
 
 
-def format_timestamp(c: Column | str, time_zone: str | None = None) -> Column:
-    """Renders an instant as ``07/03/2025 às 14:05`` on the UTC clock.
+def utc_wall_clock(c: Column | str, time_zone: str | None = None) -> Column:
+    """Shifts an instant so that the session time zone renders its UTC wall clock.
 
-    Seconds are dropped, not rounded. The result does not depend on the
-    session time zone: the instant is shifted so that rendering it in the
-    session zone shows its UTC wall clock.
+    Date parts and formats then read as UTC whatever the session zone is.
     """
     if time_zone is None:
         spark = SparkSession.getActiveSession()
         time_zone = spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
-    shifted = F.to_utc_timestamp(_col(c), time_zone)
-    return F.date_format(shifted, TIMESTAMP_LABEL_PATTERN)
+    return F.to_utc_timestamp(_col(c), time_zone)
+
+
+def utc_year(c: Column | str) -> Column:
+    """Calendar year of an instant in UTC."""
+    return F.year(utc_wall_clock(c))
+
+
+def format_timestamp(c: Column | str, time_zone: str | None = None) -> Column:
+    """Renders an instant as ``07/03/2025 às 14:05`` on the UTC clock.
+
+    Seconds are dropped, not rounded.
+    """
+    return F.date_format(utc_wall_clock(c, time_zone), TIMESTAMP_LABEL_PATTERN)

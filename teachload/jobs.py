@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from teachload.plans import capacity as cap
 from teachload.plans import history as hist
+from teachload.plans import ingest as ing
 from teachload.plans import quality as qual
 from teachload.plans import roster as rost
 from teachload.plans import workload as wl
 from teachload.sources.sinks import write_table
-from teachload.sources.tables import read_registers, read_roster
+from teachload.sources.tables import read_registers, read_roster, read_workbook_files
 
 
 def _period(spark, source_dir, year, term, include_partial):
@@ -381,3 +382,88 @@ def unmatched_teachers(spark, source_dir, year=None, term=None, include_partial=
 def teacher_identity_clusters(spark, source_dir) -> DataFrame:
     """Roster names grouped into persons by shared registration numbers."""
     return rost.teacher_identity_clusters(read_roster(spark, source_dir))
+
+
+# ---------------------------------------------------------------- ingest and landing log
+
+
+def conform_registers(spark, source_dir) -> DataFrame:
+    """Typed, deduplicated register rows, written as Parquet partitioned by academic_year."""
+    table = ing.conform_registers(read_registers(spark, source_dir))
+    return write_table(table, "conform_registers", ("academic_year",))
+
+
+def conform_roster(spark, source_dir) -> DataFrame:
+    """Typed, deduplicated staff rows, written as Parquet."""
+    return write_table(ing.conform_roster(read_roster(spark, source_dir)), "conform_roster")
+
+
+def latest_exports(spark, source_dir) -> DataFrame:
+    """The current export of every workbook path."""
+    return ing.latest_exports(read_workbook_files(spark, source_dir))
+
+
+def current_registers(spark, source_dir) -> DataFrame:
+    """Register rows of the current exports, written as Parquet."""
+    files = read_workbook_files(spark, source_dir)
+    table = ing.current_registers(files, read_registers(spark, source_dir))
+    return write_table(table, "current_registers", ("academic_year",))
+
+
+def current_roster(spark, source_dir) -> DataFrame:
+    """Staff rows of the current exports, written as Parquet."""
+    files = read_workbook_files(spark, source_dir)
+    return write_table(ing.current_roster(files, read_roster(spark, source_dir)), "current_roster")
+
+
+def workload_report_current(spark, source_dir, year=None, term=None, include_partial=False):
+    """The workload report over the current exports only."""
+    return ing.workload_report_current(
+        read_workbook_files(spark, source_dir),
+        read_registers(spark, source_dir),
+        read_roster(spark, source_dir),
+        year,
+        term,
+        include_partial,
+    )
+
+
+def workbook_validation(spark, source_dir) -> DataFrame:
+    """Sheet layout and landed row counts of every workbook, written as a table."""
+    report = ing.workbook_validation(
+        read_workbook_files(spark, source_dir),
+        read_registers(spark, source_dir),
+        read_roster(spark, source_dir),
+    )
+    return write_table(report, "workbook_validation")
+
+
+def landing_delay_report(spark, source_dir) -> DataFrame:
+    """How late each workbook landed and whether it was already superseded."""
+    return ing.landing_delay_report(read_workbook_files(spark, source_dir))
+
+
+def late_period_rows(spark, source_dir) -> DataFrame:
+    """Per workbook, rows of years before the workbook was written."""
+    return ing.late_period_rows(
+        read_workbook_files(spark, source_dir), read_registers(spark, source_dir)
+    )
+
+
+def register_changes_between_exports(spark, source_dir) -> DataFrame:
+    """Registers added, removed and changed between consecutive exports of a path."""
+    return ing.register_changes_between_exports(
+        read_workbook_files(spark, source_dir), read_registers(spark, source_dir)
+    )
+
+
+def source_freshness(spark, source_dir, expected_paths=None) -> DataFrame:
+    """Latest change of each expected workbook (default: every landed path), or missing."""
+    files = read_workbook_files(spark, source_dir)
+    expected = files.select("path") if expected_paths is None else expected_paths
+    return ing.source_freshness(files, expected)
+
+
+def file_timestamp_labels(spark, source_dir) -> DataFrame:
+    """Each workbook's modification time as shown beside the reports."""
+    return ing.file_timestamp_labels(read_workbook_files(spark, source_dir))
