@@ -364,22 +364,22 @@ def selection_sql(campuses=(), sectors=(), postings=(), load_range=None) -> str:
     return " AND ".join(parts)
 
 
-def _options_sql(column: str, where: str) -> str:
-    return f"""{_with_workload()}
+def _options_sql(column: str, where: str, **period) -> str:
+    return f"""{_with_workload(**period)}
 SELECT DISTINCT CAST({column} AS VARCHAR) AS {column} FROM workload
 WHERE {column} IS NOT NULL AND {where} ORDER BY {column}"""
 
 
-def campus_options_sql() -> str:
-    return _options_sql("campus", "TRUE")
+def campus_options_sql(**period) -> str:
+    return _options_sql("campus", "TRUE", **period)
 
 
-def sector_options_sql(campuses=()) -> str:
-    return _options_sql("sector", selection_sql(campuses))
+def sector_options_sql(campuses=(), **period) -> str:
+    return _options_sql("sector", selection_sql(campuses), **period)
 
 
-def posting_options_sql(campuses=(), sectors=()) -> str:
-    return _options_sql("posting", selection_sql(campuses, sectors))
+def posting_options_sql(campuses=(), sectors=(), **period) -> str:
+    return _options_sql("posting", selection_sql(campuses, sectors), **period)
 
 
 def capacity_report_sql(campuses=(), sectors=(), postings=(), load_range=None, **period) -> str:

@@ -344,7 +344,7 @@ def load_change_between_periods_sql(
     U_ = sp.UNITS
     yl = sp.YEAR_LONG
     return f"""WITH {sp.cleaned_registers_cte(include_partial)},
-params0 AS (SELECT {to_y} AS y2, {to_t} AS t2 FROM kept),
+params0 AS (SELECT {to_y} AS y2, {to_t} AS t2{" FROM kept" if period_to is None else ""}),
 params AS (SELECT {from_y} AS y1, {from_t} AS t1, p.y2, p.t2 FROM params0 p),
 tagged AS (
   SELECT k.*, coalesce(k.academic_year = p.y1 AND (k.term = p.t1 OR k.modality = {yl}), false) AS in1,

@@ -56,9 +56,10 @@ def cleaned_registers_cte(include_partial: bool = False) -> str:
 
 def period_params_cte(year: int | None = None, term: int | None = None) -> str:
     """``params(y, t)``: the chosen period, or the default one from ``kept``."""
-    y = "max(academic_year)" if year is None else str(int(year))
-    t = "max(term)" if term is None else str(int(term))
-    return f"params AS (SELECT {y} AS y, {t} AS t FROM kept)"
+    y = "max(academic_year)" if year is None else f"CAST({int(year)} AS INTEGER)"
+    t = "max(term)" if term is None else f"CAST({int(term)} AS INTEGER)"
+    source = " FROM kept" if year is None or term is None else ""
+    return f"params AS (SELECT {y} AS y, {t} AS t{source})"
 
 
 def period_rows_cte() -> str:
