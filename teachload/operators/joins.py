@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rows a side may hold to be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast only after checking it holds at most ``max_rows``.
+    """Broadcasts ``df`` only after checking it holds at most ``max_rows`` rows.
 
-    The check runs ``limit(max_rows + 1).count()``, which stops reading once
-    the bound is passed. A larger side is returned unmarked, and Spark plans
-    a shuffle join (adaptive execution still splits skewed partitions).
+    The check reads at most ``max_rows + 1`` rows. A side within the bound is
+    materialised once from those rows and marked for broadcast, so it is not
+    computed a second time for the join; a larger side is returned as it is
+    and Spark plans a shuffle join (adaptive execution still splits skewed
+    partitions).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))

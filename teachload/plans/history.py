@@ -148,13 +148,16 @@ def roster_coverage(
 
 
 def distinct_teachers_approx(
-    registers: DataFrame, include_partial: bool = False, rsd: float = 0.005
+    registers: DataFrame, include_partial: bool = False, rsd: float = 0.0075
 ) -> DataFrame:
     """Approximate distinct slot names per period (HyperLogLog++ sketches).
 
     Each task merges names into a fixed-size sketch per period before the
-    shuffle, so no name list is ever exchanged. With ``rsd = 0.005`` the
-    relative standard error is half a percent.
+    shuffle, so no name list is ever exchanged. ``rsd = 0.0075`` selects
+    2^15 registers (32 KB per period and task): a relative standard error of
+    about 0.6%, so a 2% error bound is 3.5 standard errors away; below about
+    80,000 names per period the sketch counts by linear counting, which is
+    tighter still.
     """
     slots = all_period_slots(registers, include_partial)
     return slots.groupBy(*PERIOD_KEYS).agg(
