@@ -160,9 +160,14 @@ def distinct_teachers_approx(
     tighter still.
     """
     slots = all_period_slots(registers, include_partial)
-    return slots.groupBy(*PERIOD_KEYS).agg(
+    estimates = slots.groupBy(*PERIOD_KEYS).agg(
         F.approx_count_distinct("teacher", rsd).alias("teachers_estimate")
     )
+    periods = period_table(kept_registers(registers, include_partial))
+    return periods.join(estimates, list(PERIOD_KEYS), "left").select(
+        *PERIOD_KEYS,
+        F.coalesce("teachers_estimate", F.lit(0).cast("long")).alias("teachers_estimate"),
+    )
 
 
 def period_catalog(registers: DataFrame, include_partial: bool = False) -> DataFrame:
