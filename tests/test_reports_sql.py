@@ -11,7 +11,7 @@ import pytest
 from teachload import jobs
 from teachload.plans import capacity, history, ingest, quality, roster, workload
 
-from conftest import assert_same_rows, duck_for
+from compare import assert_same_rows, duck_for
 
 REPORTS = [
     (workload, ["workload_report", "total_load", "register_shares", "teacher_assignments",
