@@ -6,7 +6,7 @@ schemas, and returns the report as a DataFrame with the report's default
 parameters:
 
 * the period is the default one (latest year, largest term, each after the
-  partial-progression filter), as the dashboard opens on;
+  partial-progression filter), the period the reports open on;
 * partial-progression rows are excluded;
 * facet lists are empty (every campus, sector and posting) and the load range
   is the whole workload.

@@ -1 +1 @@
-"""End-to-end reports, with the reference SQL that states their results."""
+"""End-to-end reports, each with a SQL text that states its result."""

@@ -6,7 +6,7 @@ of a teacher to a baseline is ``weekly_load - baseline``: negative means
 spare capacity, and overload cancels idleness in totals (never clamped).
 
 Whole-workload numbers (head count, mean, bounds, the percentage
-denominator) ignore facets and range, as the dashboard shows them. Sums and
+denominator) ignore facets and range, as the overview shows them. Sums and
 means are taken over the exact ``load_units`` of each teacher, so they do
 not depend on the order in which Spark combines partial sums.
 """
@@ -346,7 +346,7 @@ def load_quantiles_approx(
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the results
 
 
 def _with_workload(year=None, term=None, include_partial=False) -> str:

@@ -233,7 +233,7 @@ def load_change_between_periods(
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the results
 
 
 def all_period_ctes(include_partial: bool = False) -> str:

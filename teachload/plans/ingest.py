@@ -235,7 +235,7 @@ def file_timestamp_labels(files: DataFrame) -> DataFrame:
     return files.select("file_id", format_timestamp("modified_at").alias("modified_label"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the results
 
 
 def _conformed_sql(table: str, schema_fields) -> str:

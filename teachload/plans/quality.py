@@ -274,7 +274,7 @@ def name_variant_groups(registers: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the results
 
 
 def _period_rows_sql(year=None, term=None, include_partial=False) -> str:

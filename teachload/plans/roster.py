@@ -96,7 +96,7 @@ def teacher_identity_clusters(roster: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the results
 
 
 def _clean_roster_sql() -> str:

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states what the reports return.
+"""Shared pieces of the SQL texts that state what the reports return.
 
 Each report module keeps, beside its Spark code, a SQL text that computes the
 same result over views named after the landed tables (``class_registers``,

@@ -153,7 +153,7 @@ def workload_report(
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL of the results
 
 
 def workload_report_sql(

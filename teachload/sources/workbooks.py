@@ -7,7 +7,7 @@ of many workbooks decodes in parallel. Every decoded row carries its
 ``source_file`` and sheet ``row_no`` (the header is row 1), which give the
 "first row" order the roster lookups rely on.
 
-Sheets are found as the dashboard finds them: the staff sheet by its exact
+Sheets are found by name and position: the staff sheet by its exact
 name, the register sheet by position (the first sheet, or the first one
 that is not the staff sheet when a workbook lists the staff sheet first).
 """
