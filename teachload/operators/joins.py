@@ -22,3 +22,27 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     if len(rows) > max_rows:
         return df
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
+
+
+# Keys that may be inlined into a filter as a literal list.
+DEFAULT_LITERAL_KEYS = 10_000
+
+
+def restrict_to_keys(
+    df: DataFrame, keys: DataFrame, column: str, max_literal: int = DEFAULT_LITERAL_KEYS
+) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among the single-column ``keys``.
+
+    A short key list (checked by reading at most ``max_literal + 1`` keys)
+    becomes an ``IN`` filter that Parquet uses to skip row groups whose
+    statistics exclude every key; a longer one becomes a size-checked
+    semi-join.
+    """
+    key = keys.columns[0]
+    values = [r[0] for r in keys.select(key).distinct().limit(max_literal + 1).collect()]
+    if len(values) <= max_literal:
+        present = [v for v in values if v is not None]
+        return df.where(F.col(column).isin(present)) if present else df.limit(0)
+    return df.join(
+        broadcast_if_small(keys.select(F.col(key).alias(column)).distinct()), column, "left_semi"
+    )

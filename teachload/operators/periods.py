@@ -45,32 +45,43 @@ def year_long_flag(annual_modality: str = YEAR_LONG_MODALITY):
     return F.coalesce(F.col("modality") == F.lit(annual_modality), F.lit(False))
 
 
+def small_period_table(kept: DataFrame) -> DataFrame:
+    """The period table, materialised once and marked for broadcast when small."""
+    return broadcast_if_small(period_table(kept))
+
+
 def expand_to_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:
     """Tags each row with the periods it counts in.
 
     ``rows`` carries ``academic_year``, ``term`` and ``year_long``; the result
     replaces ``term`` with the period's term. Rows of a year with no period
-    drop out.
+    drop out. ``periods`` should come from :func:`small_period_table`.
     """
-    p = broadcast_if_small(periods.select(F.col("academic_year").alias("_y"), F.col("term").alias("_t")))
+    p = periods.select(F.col("academic_year").alias("_y"), F.col("term").alias("_t"))
     cond = (F.col("academic_year") == F.col("_y")) & (
         F.col("year_long") | (F.col("term") == F.col("_t"))
     )
     return rows.join(p, cond, "inner").drop("term", "_y").withColumnRenamed("_t", "term")
 
 
-def all_period_slots(registers: DataFrame, include_partial: bool = False) -> DataFrame:
+def all_period_slots(
+    registers: DataFrame, include_partial: bool = False, periods: DataFrame | None = None
+) -> DataFrame:
     """One row per filled slot and period it counts in: year, term, teacher, units."""
     kept = kept_registers(registers, include_partial)
+    if periods is None:
+        periods = small_period_table(kept)
     slots = (
         kept.withColumn("year_long", year_long_flag())
         .where(F.col("academic_year").isNotNull())
         .transform(staffed_shares)
         .transform(unpivot_assignees, ("academic_year", "term", "year_long", "units"))
     )
-    return expand_to_periods(slots, period_table(kept))
+    return expand_to_periods(slots, periods)
 
 
-def all_period_totals(registers: DataFrame, include_partial: bool = False) -> DataFrame:
+def all_period_totals(
+    registers: DataFrame, include_partial: bool = False, periods: DataFrame | None = None
+) -> DataFrame:
     """``academic_year, term, teacher, load_units, weekly_load`` for every period."""
-    return total_load(all_period_slots(registers, include_partial), keys=PERIOD_KEYS)
+    return total_load(all_period_slots(registers, include_partial, periods), keys=PERIOD_KEYS)

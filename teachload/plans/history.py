@@ -18,7 +18,7 @@ from teachload.operators.periods import (
     all_period_slots,
     all_period_totals,
     kept_registers,
-    period_table,
+    small_period_table,
     year_long_flag,
 )
 from teachload.operators.allocation import in_period
@@ -56,14 +56,14 @@ def period_overview(registers: DataFrame, include_partial: bool = False) -> Data
     A period whose rows carry no teacher still gives a row, with a zero head
     count and total and null mean and bounds.
     """
-    totals = all_period_totals(registers, include_partial)
+    periods = small_period_table(kept_registers(registers, include_partial))
+    totals = all_period_totals(registers, include_partial, periods)
     stats = totals.groupBy(*PERIOD_KEYS).agg(
         F.count(F.lit(1)).alias("teacher_count"),
         F.sum("load_units").alias("_u"),
         F.min("weekly_load").alias("min_load"),
         F.max("weekly_load").alias("max_load"),
     )
-    periods = period_table(kept_registers(registers, include_partial))
     n = F.coalesce(F.col("teacher_count"), F.lit(0).cast("long"))
     return periods.join(stats, list(PERIOD_KEYS), "left").select(
         *PERIOD_KEYS,
@@ -159,11 +159,11 @@ def distinct_teachers_approx(
     80,000 names per period the sketch counts by linear counting, which is
     tighter still.
     """
-    slots = all_period_slots(registers, include_partial)
+    periods = small_period_table(kept_registers(registers, include_partial))
+    slots = all_period_slots(registers, include_partial, periods)
     estimates = slots.groupBy(*PERIOD_KEYS).agg(
         F.approx_count_distinct("teacher", rsd).alias("teachers_estimate")
     )
-    periods = period_table(kept_registers(registers, include_partial))
     return periods.join(estimates, list(PERIOD_KEYS), "left").select(
         *PERIOD_KEYS,
         F.coalesce("teachers_estimate", F.lit(0).cast("long")).alias("teachers_estimate"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from teachload.functions.formatting import format_timestamp, utc_year
-from teachload.operators.joins import broadcast_if_small
+from teachload.operators.joins import broadcast_if_small, restrict_to_keys
 from teachload.plans import sqlparts as sp
 from teachload.plans.workload import resolve_period, workload_report
 from teachload.schema import CLASS_REGISTERS_SCHEMA, STAFF_SHEET_NAME
@@ -48,15 +48,17 @@ def current_file_ids(files: DataFrame) -> DataFrame:
 
 
 def current_registers(files: DataFrame, registers: DataFrame) -> DataFrame:
-    """Conformed register rows of the current exports only."""
-    ids = broadcast_if_small(current_file_ids(files))
-    return conform_registers(registers).join(ids, "file_id", "left_semi")
+    """Conformed register rows of the current exports only.
+
+    The current file ids filter the scan before the dedupe shuffle, so rows
+    of superseded exports are never exchanged.
+    """
+    return conform_registers(restrict_to_keys(registers, current_file_ids(files), "file_id"))
 
 
 def current_roster(files: DataFrame, roster: DataFrame) -> DataFrame:
     """Conformed staff rows of the current exports only."""
-    ids = broadcast_if_small(current_file_ids(files))
-    return conform_roster(roster).join(ids, "file_id", "left_semi")
+    return conform_roster(restrict_to_keys(roster, current_file_ids(files), "file_id"))
 
 
 def workload_report_current(
@@ -158,12 +160,10 @@ def register_changes_between_exports(files: DataFrame, registers: DataFrame) ->
     register's rows are ever gathered into one list.
     """
     pairs = broadcast_if_small(export_pairs(files))
-    paired_ids = broadcast_if_small(
-        pairs.select(F.explode(F.array("from_file_id", "to_file_id")).alias("file_id")).distinct()
-    )
+    paired_ids = pairs.select(F.explode(F.array("from_file_id", "to_file_id")).alias("file_id"))
     content = (
-        registers.where(F.col("register_code").isNotNull())
-        .join(paired_ids, "file_id", "left_semi")
+        restrict_to_keys(registers, paired_ids, "file_id")
+        .where(F.col("register_code").isNotNull())
         .select("file_id", *CONTENT_COLUMNS)
         .distinct()
     )

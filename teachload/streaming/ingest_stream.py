@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
-from teachload.operators.joins import broadcast_if_small
+from teachload.operators.joins import broadcast_if_small, restrict_to_keys
 from teachload.plans.ingest import EXPORT_ORDER
 from teachload.schema import CLASS_REGISTERS_SCHEMA, WORKBOOK_FILES_SCHEMA
 from teachload.sources.conform import conform_registers
@@ -73,7 +73,7 @@ def apply_landings(
     now = current_exports(ingested.where(F.col("batch") <= batch_id))
     before = current_exports(ingested.where(F.col("batch") < batch_id))
     fresh = now.join(before, ["path", "file_id"], "left_anti").select("file_id")
-    rows = conform_registers(registers.join(broadcast_if_small(fresh), "file_id", "left_semi"))
+    rows = conform_registers(restrict_to_keys(registers, fresh, "file_id"))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
