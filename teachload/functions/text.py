@@ -24,13 +24,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_TOKEN_LIST_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
+
+
 def blank_to_null(c: Column | str) -> Column:
     """Null for a spreadsheet missing-value token, the text unchanged otherwise.
 
     Tokens match exactly and case-sensitively; a cell holding a single space
-    or ``-`` is real text and stays.
+    or ``-`` is real text and stays. Given a column name, the test is parsed
+    from one SQL expression rather than built literal by literal; either way
+    Catalyst evaluates it with a hash set.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} IN ({_TOKEN_LIST_SQL}) THEN NULL ELSE {name} END")
     return F.when(~c.isin(*NULL_TOKENS), c)
 
 

@@ -64,14 +64,23 @@ def read_table(
 ) -> DataFrame:
     """Reads one landed table with its declared schema.
 
-    Only the Parquet footer is consulted for the column check; no data is
-    read until an action runs.
+    The stored columns (from the Parquet footer, no data read) are checked
+    first; then every declared column is selected and cast to its declared
+    type, a no-op where the stored type already matches. An optional column
+    that is absent reads as null. Catalyst still prunes unused columns and
+    pushes filters into the scan.
     """
     schema = schema or SCHEMAS[table]
     required = REQUIRED_COLUMNS[table] if required is None else required
-    path = table_path(source_dir, table)
-    check_columns(spark.read.parquet(path).columns, table, required)
-    return spark.read.schema(schema).parquet(path)
+    stored = spark.read.parquet(table_path(source_dir, table))
+    check_columns(stored.columns, table, required)
+    present = set(stored.columns)
+
+    def column(f: T.StructField) -> str:
+        source = f"`{f.name}`" if f.name in present else "NULL"
+        return f"CAST({source} AS {f.dataType.simpleString()}) AS `{f.name}`"
+
+    return stored.selectExpr(*[column(f) for f in schema.fields])
 
 
 def read_registers(spark: SparkSession, source_dir: str) -> DataFrame:
