@@ -62,7 +62,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
         value = tempfile.mkdtemp(prefix="teachload-")
-        spark.conf.set(CHECKPOINT_CONF, value)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value
