@@ -17,6 +17,9 @@ them under the session's shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from teachload.plans import capacity as cap
@@ -25,7 +28,13 @@ from teachload.plans import ingest as ing
 from teachload.plans import quality as qual
 from teachload.plans import roster as rost
 from teachload.plans import workload as wl
+from teachload.session import work_path
 from teachload.sources.sinks import write_table
+from teachload.streaming.ingest_stream import (
+    current_register_table,
+    current_roster_table,
+    upsert_landings,
+)
 from teachload.sources.tables import read_registers, read_roster, read_workbook_files
 
 
@@ -403,17 +412,32 @@ def latest_exports(spark, source_dir) -> DataFrame:
     return ing.latest_exports(read_workbook_files(spark, source_dir))
 
 
+def _current_state(spark, source_dir) -> str:
+    """The state folder of the current tables of one source (stable across runs)."""
+    key = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:16]
+    state = work_path(spark, "current_state", key)
+    upsert_landings(
+        read_workbook_files(spark, source_dir),
+        read_registers(spark, source_dir),
+        state,
+        read_roster(spark, source_dir),
+    )
+    return state
+
+
 def current_registers(spark, source_dir) -> DataFrame:
-    """Register rows of the current exports, written as Parquet."""
-    files = read_workbook_files(spark, source_dir)
-    table = ing.current_registers(files, read_registers(spark, source_dir))
-    return write_table(table, "current_registers", ("academic_year",))
+    """Register rows of each path's current export, maintained by upsert.
+
+    Landings not applied before are applied in one batch: an export that is
+    newer than its path's applied one replaces its rows, an older one changes
+    nothing, and the recorded file ids make a re-run a no-op.
+    """
+    return current_register_table(spark, _current_state(spark, source_dir))
 
 
 def current_roster(spark, source_dir) -> DataFrame:
-    """Staff rows of the current exports, written as Parquet."""
-    files = read_workbook_files(spark, source_dir)
-    return write_table(ing.current_roster(files, read_roster(spark, source_dir)), "current_roster")
+    """Staff rows of each path's current export, maintained with the registers."""
+    return current_roster_table(spark, _current_state(spark, source_dir))
 
 
 def workload_report_current(spark, source_dir, year=None, term=None, include_partial=False):

@@ -7,11 +7,12 @@ The landing log (one record per landed workbook export, as in
 2. works out the current export of every path from all records ingested so
    far (greatest modification time, then landing time, then file id), so an
    export landing after a newer one of its path changes nothing;
-3. conforms the register rows of exports that just became current and
-   writes them to ``<state>/segments/file_id=<id>`` (dynamic partition
-   overwrite, so a replayed batch rewrites the same files).
+3. conforms the register rows (and, when given, the staff rows) of exports
+   that just became current and writes them to
+   ``<state>/segments/file_id=<id>`` (``<state>/staff_segments/...``) with
+   dynamic partition overwrite, so a replayed batch rewrites the same files.
 
-The current table is the segments of current exports. Every write is keyed
+The current tables are the segments of current exports. Every write is keyed
 by the batch id or file id, and the stream's checkpoint records which
 batches committed, so stopping and restarting at any point re-reads nothing
 twice and loses nothing.
@@ -28,8 +29,8 @@ from pyspark.errors import AnalysisException
 
 from teachload.operators.joins import broadcast_if_small, restrict_to_keys
 from teachload.plans.ingest import EXPORT_ORDER
-from teachload.schema import CLASS_REGISTERS_SCHEMA, WORKBOOK_FILES_SCHEMA
-from teachload.sources.conform import conform_registers
+from teachload.schema import CLASS_REGISTERS_SCHEMA, STAFF_ROSTER_SCHEMA, WORKBOOK_FILES_SCHEMA
+from teachload.sources.conform import conform_registers, conform_roster
 
 LANDING_COLUMNS = ("file_id", "path", "modified_at", "landed_at")
 
@@ -39,6 +40,7 @@ def _paths(state_dir: str) -> dict[str, str]:
         "checkpoint": os.path.join(state_dir, "checkpoint"),
         "ingested": os.path.join(state_dir, "ingested"),
         "segments": os.path.join(state_dir, "segments"),
+        "staff_segments": os.path.join(state_dir, "staff_segments"),
     }
 
 
@@ -55,10 +57,23 @@ def current_exports(landings: DataFrame) -> DataFrame:
     return landings.groupBy("path").agg(newest.alias("_c")).select("path", "_c.file_id")
 
 
+def _write_segments(rows: DataFrame, path: str) -> None:
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_id")
+        .parquet(path)
+    )
+
+
 def apply_landings(
-    batch: DataFrame, batch_id: int, registers: DataFrame, state_dir: str
+    batch: DataFrame,
+    batch_id: int,
+    registers: DataFrame,
+    state_dir: str,
+    roster: DataFrame | None = None,
 ) -> None:
-    """Applies one micro-batch of landing records (see the module notes)."""
+    """Applies one batch of landing records (see the module notes)."""
     spark = batch.sparkSession
     paths = _paths(state_dir)
     (
@@ -73,13 +88,34 @@ def apply_landings(
     now = current_exports(ingested.where(F.col("batch") <= batch_id))
     before = current_exports(ingested.where(F.col("batch") < batch_id))
     fresh = now.join(before, ["path", "file_id"], "left_anti").select("file_id")
-    rows = conform_registers(restrict_to_keys(registers, fresh, "file_id"))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_id")
-        .parquet(paths["segments"])
-    )
+    fresh_ids = broadcast_if_small(fresh)
+    _write_segments(conform_registers(restrict_to_keys(registers, fresh_ids, "file_id")), paths["segments"])
+    if roster is not None:
+        staff = conform_roster(restrict_to_keys(roster, fresh_ids, "file_id"))
+        _write_segments(staff, paths["staff_segments"])
+
+
+def upsert_landings(
+    files: DataFrame, registers: DataFrame, state_dir: str, roster: DataFrame | None = None
+) -> int:
+    """Applies, as one batch, every landing of ``files`` not yet ingested.
+
+    The ingested file ids recorded in the state make a re-run a no-op, and
+    an export older than the applied one of its path changes nothing.
+    Returns the number of landings applied.
+    """
+    spark = files.sparkSession
+    ingested = _read_or_none(spark, _paths(state_dir)["ingested"])
+    new = files.select(*LANDING_COLUMNS)
+    batch_id = 0
+    if ingested is not None:
+        new = new.join(ingested.select("file_id").distinct(), "file_id", "left_anti")
+        batch_id = (ingested.agg(F.max("batch")).first()[0] or 0) + 1
+    new = broadcast_if_small(new)
+    count = new.count()
+    if count:
+        apply_landings(new, batch_id, registers, state_dir, roster)
+    return count
 
 
 def start_register_ingest(
@@ -89,11 +125,12 @@ def start_register_ingest(
     state_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    roster: DataFrame | None = None,
 ) -> StreamingQuery:
     """Starts the ingest stream over the landing-log folder ``landing_dir``.
 
-    ``registers`` is the table of landed register rows, looked up by file id
-    as each workbook lands. With ``available_now`` the stream processes what
+    ``registers`` (and optionally ``roster``) are the tables of landed rows,
+    looked up by file id as each workbook lands. With ``available_now`` the stream processes what
     has landed and stops; otherwise it keeps polling.
     """
     landings = (
@@ -103,7 +140,7 @@ def start_register_ingest(
     )
     writer = (
         landings.writeStream.foreachBatch(
-            lambda df, batch_id: apply_landings(df, batch_id, registers, state_dir)
+            lambda df, batch_id: apply_landings(df, batch_id, registers, state_dir, roster)
         )
         .option("checkpointLocation", _paths(state_dir)["checkpoint"])
     )
@@ -112,15 +149,23 @@ def start_register_ingest(
     return writer.start()
 
 
-def current_register_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained table: conformed rows of each path's current export."""
+def _current_table(spark: SparkSession, state_dir: str, segments: str, schema) -> DataFrame:
     paths = _paths(state_dir)
     ingested = _read_or_none(spark, paths["ingested"])
-    segments = _read_or_none(spark, paths["segments"])
-    if ingested is None or segments is None:
-        return spark.createDataFrame([], CLASS_REGISTERS_SCHEMA)
-    ids = broadcast_if_small(current_exports(ingested).select("file_id"))
-    table = segments.join(ids, "file_id", "left_semi")
-    return table.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLASS_REGISTERS_SCHEMA.fields]
+    rows = _read_or_none(spark, paths[segments])
+    if ingested is None or rows is None:
+        return spark.createDataFrame([], schema)
+    ids = current_exports(ingested).select("file_id")
+    return restrict_to_keys(rows, ids, "file_id").select(
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     )
+
+
+def current_register_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The maintained table: conformed register rows of each path's current export."""
+    return _current_table(spark, state_dir, "segments", CLASS_REGISTERS_SCHEMA)
+
+
+def current_roster_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Conformed staff rows of each path's current export (when staff rows are ingested)."""
+    return _current_table(spark, state_dir, "staff_segments", STAFF_ROSTER_SCHEMA)

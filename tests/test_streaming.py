@@ -109,3 +109,32 @@ def test_contributions_mark_periods_once_per_row(spark):
         (1, "Ana", 360.0),
         (2, None, None),
     ]
+
+
+def test_batch_upsert_records_ingested_files(spark):
+    from teachload.streaming.ingest_stream import current_roster_table, upsert_landings
+
+    state = tempfile.mkdtemp(prefix="upsert-")
+    files = [
+        (1, "a.xlsx", ts(1), ts(1, 1), 10, ["Diários", "Docentes"]),
+        (3, "a.xlsx", ts(5), ts(5, 1), 10, ["Diários", "Docentes"]),
+        (4, "a.xlsx", ts(3), ts(9, 1), 10, ["Diários", "Docentes"]),  # older, lands late
+    ]
+    registers = spark.createDataFrame(
+        [register(1, 2, "X", 4.0, "Ana"), register(3, 2, "X", 6.0, "Ana"),
+         register(4, 2, "X", 5.0, "Ana")],
+        CLASS_REGISTERS_SCHEMA,
+    )
+    # Made-up staff rows of exports 1 and 3.
+    roster = spark.createDataFrame(
+        [(1, 2, 7, "Ana", "C1", "S1", "P1", "DE"), (3, 2, 7, "Ana", "C2", "S1", "P1", "DE")],
+        STAFF_ROSTER_SCHEMA,
+    )
+    schema = WORKBOOK_FILES_SCHEMA
+    assert upsert_landings(spark.createDataFrame(files[:2], schema), registers, state, roster) == 2
+    assert upsert_landings(spark.createDataFrame(files[:2], schema), registers, state, roster) == 0
+    assert upsert_landings(spark.createDataFrame(files, schema), registers, state, roster) == 1
+    rows = [(r["file_id"], r["weekly_classes"]) for r in current_register_table(spark, state).collect()]
+    assert rows == [(3, 6.0)]
+    staff = [(r["file_id"], r["campus"]) for r in current_roster_table(spark, state).collect()]
+    assert staff == [(3, "C2")]
