@@ -1,5 +1,6 @@
 """Scalar column functions: text cleaning, flag normalisation, display formats."""
 
+from teachload.functions.folding import fold_text
 from teachload.functions.formatting import (
     format_metric,
     format_timestamp,
@@ -9,7 +10,6 @@ from teachload.functions.text import (
     UNICODE_WHITESPACE,
     blank_to_null,
     fold_name,
-    fold_text,
     is_flagged,
     nan_to_null,
     normalize_flag,

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from teachload.functions.folding import fold_series, fold_text
+from teachload.functions.folding import fold_series
 from teachload.schema import NULL_TOKENS, PARTIAL_FLAG_TOKEN
 
 # Every character that Python's str.isspace() accepts: the set str.strip()

@@ -206,6 +206,12 @@ def capacity_scenarios(
     )
 
 
+def capacity_by_regime(spark, source_dir, year=None, term=None, include_partial=False):
+    """Load and gaps of the period's teachers per work regime."""
+    registers, y, t = _period(spark, source_dir, year, term, include_partial)
+    return cap.capacity_by_regime(registers, read_roster(spark, source_dir), y, t, include_partial)
+
+
 def capacity_rollup(spark, source_dir, year=None, term=None, include_partial=False) -> DataFrame:
     """Load and gaps by campus, sector and posting, with subtotals and a grand total."""
     return cap.capacity_rollup(_workload(spark, source_dir, year, term, include_partial))

@@ -28,6 +28,8 @@ from teachload.operators.facets import (
     selection_condition,
 )
 from teachload.plans import sqlparts as sp
+from teachload.operators.allocation import period_totals
+from teachload.operators.roster import enrich_with_roster
 from teachload.plans.workload import WORKLOAD_COLUMNS
 from teachload.schema import DEFAULT_BASELINES, DEFAULT_COURSE_SIZES, UNITS_PER_CLASS
 
@@ -216,6 +218,38 @@ def capacity_scenarios(
 # ---------------------------------------------------------------- breakdowns
 
 
+def capacity_by_regime(
+    registers: DataFrame,
+    roster: DataFrame,
+    year: int,
+    term: int,
+    include_partial: bool = False,
+) -> DataFrame:
+    """Load and gaps of the period's teachers per work regime.
+
+    The regime comes from the teacher's first staff row, like the placement;
+    teachers without a staff row or a regime form the null group. Regimes
+    owe different loads, so this shows where one baseline misleads.
+    """
+    totals = period_totals(registers, year, term, include_partial)
+    w = enrich_with_roster(totals, roster, ("regime",))
+    t, u = F.col("teachers"), F.col("_u")
+    return (
+        w.groupBy("regime")
+        .agg(*_load_metrics())
+        .select(
+            "regime",
+            "teachers",
+            (u / F.lit(U)).alias("total_load"),
+            (u / (F.lit(U) * t)).alias("mean_load"),
+            "below_12",
+            "above_20",
+            ((u - F.lit(12 * U) * t) / F.lit(U)).alias("gap_12_total"),
+            ((u - F.lit(20 * U) * t) / F.lit(U)).alias("gap_20_total"),
+        )
+    )
+
+
 def _load_metrics():
     return [
         F.count(F.lit(1)).alias("teachers"),
@@ -508,6 +542,30 @@ SELECT sector, posting, count(*) AS teachers, sum(load_units) / {U_} AS total_lo
 FROM workload WHERE {selection_sql(campuses)} GROUP BY sector, posting"""
 
 
+def capacity_by_regime_sql(year=None, term=None, include_partial=False) -> str:
+    U_ = sp.UNITS
+    ctes = ",\n".join(
+        [
+            sp.cleaned_registers_cte(include_partial),
+            sp.period_params_cte(year, term),
+            sp.period_rows_cte(),
+            sp.shares_cte(),
+            sp.assignments_cte(),
+            sp.totals_cte(),
+            sp.first_roster_cte("regime"),
+        ]
+    )
+    return f"""WITH {ctes},
+w AS (SELECT t.*, f.regime FROM totals t LEFT JOIN first_roster f ON t.teacher = f.teacher)
+SELECT regime, count(*) AS teachers, sum(load_units) / {U_} AS total_load,
+       sum(load_units) / ({U_} * count(*)) AS mean_load,
+       count(*) FILTER (WHERE weekly_load < 12) AS below_12,
+       count(*) FILTER (WHERE weekly_load > 20) AS above_20,
+       (sum(load_units) - 12 * {U_} * count(*)) / {U_} AS gap_12_total,
+       (sum(load_units) - 20 * {U_} * count(*)) / {U_} AS gap_20_total
+FROM w GROUP BY regime"""
+
+
 CAMPUS_OPTIONS_SQL = campus_options_sql()
 SECTOR_OPTIONS_SQL = sector_options_sql()
 POSTING_OPTIONS_SQL = posting_options_sql()
@@ -519,3 +577,4 @@ CAPACITY_ROLLUP_SQL = capacity_rollup_sql()
 LOAD_HISTOGRAM_SQL = load_histogram_sql()
 TOP_LOADED_TEACHERS_SQL = top_loaded_teachers_sql()
 SECTOR_POSTING_WORKLOAD_SQL = sector_posting_workload_sql()
+CAPACITY_BY_REGIME_SQL = capacity_by_regime_sql()

@@ -20,7 +20,7 @@ REPORTS = [
     (capacity, ["campus_options", "sector_options", "posting_options", "capacity_report",
                 "capacity_summary", "capacity_summary_labels", "capacity_scenarios",
                 "capacity_rollup", "load_histogram", "top_loaded_teachers",
-                "sector_posting_workload"]),
+                "sector_posting_workload", "capacity_by_regime"]),
     (history, ["workload_all_periods", "period_overview", "campus_capacity_all_periods",
                "overload_history", "roster_coverage", "period_catalog",
                "load_change_between_periods"]),
