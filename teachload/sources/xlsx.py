@@ -165,36 +165,50 @@ def _convert(value, kind: str, tokens: frozenset):
     return number
 
 
-def decode_rows(
+def iter_records(
     content: bytes,
     sheet: int | str,
     header_map: dict[str, str],
     kinds: dict[str, str],
     tokens: frozenset,
-) -> tuple[list[tuple[int, dict]], list[str]]:
-    """Typed rows of one sheet: ``(row number, {column: value})`` and missing columns.
+) -> tuple[list[str], Iterator[tuple[int, dict]]]:
+    """Missing columns and a lazy iterator of typed ``(row number, record)`` pairs.
 
     ``header_map`` maps sheet headers to column names; ``kinds`` gives each
-    column's type (``string``, ``int``, ``bigint`` or ``double``).
+    column's type (``string``, ``int``, ``bigint`` or ``double``). Rows are
+    decoded as the sheet part is streamed, never held all at once.
     """
     rows = iter_sheet_rows(content, sheet)
     header = next(rows, None)
     if header is None:
-        return [], sorted(set(header_map.values()))
+        return sorted(kinds), iter(())
     positions = {}
     for i, h in enumerate(header[1]):
         name = header_map.get(h if isinstance(h, str) else None)
         if name is not None and name not in positions:
             positions[name] = i
     missing = [c for c in kinds if c not in positions]
-    out = []
-    for row_no, cells in rows:
-        record = {}
-        for name, i in positions.items():
-            value = cells[i] if i < len(cells) else None
-            record[name] = _convert(value, kinds[name], tokens)
-        out.append((row_no, record))
-    return out, missing
+
+    def records():
+        for row_no, cells in rows:
+            yield row_no, {
+                name: _convert(cells[i] if i < len(cells) else None, kinds[name], tokens)
+                for name, i in positions.items()
+            }
+
+    return missing, records()
+
+
+def decode_rows(
+    content: bytes,
+    sheet: int | str,
+    header_map: dict[str, str],
+    kinds: dict[str, str],
+    tokens: frozenset,
+) -> tuple[list[tuple[int, dict]], list[str]]:
+    """All typed rows of one sheet and its missing columns (for small sheets and tests)."""
+    missing, records = iter_records(content, sheet, header_map, kinds, tokens)
+    return list(records), missing
 
 
 def make_decoder(
@@ -203,12 +217,14 @@ def make_decoder(
     kinds: dict[str, str],
     tokens: frozenset,
     skip_sheet: str | None = None,
+    chunk_rows: int = 50_000,
 ):
     """A ``mapInPandas`` function from ``path, content`` batches to typed rows.
 
     ``sheet`` is a position or a name; ``None`` means the first sheet whose
     name is not ``skip_sheet``. Workbooks without the sheet yield no rows; a
-    sheet lacking a mapped header raises, naming every missing column.
+    sheet lacking a mapped header raises, naming every missing column. Rows
+    leave in frames of at most ``chunk_rows``.
     """
     import pandas as pd
 
@@ -220,6 +236,18 @@ def make_decoder(
         names = sheet_names(content)
         return next((i for i, n in enumerate(names) if n != skip_sheet), None)
 
+    def frame(records):
+        out = pd.DataFrame.from_records(records, columns=columns)
+        out["row_no"] = out["row_no"].astype("int64")
+        for name, kind in kinds.items():
+            if kind in ("int", "bigint"):
+                out[name] = out[name].astype("Int64")
+            elif kind == "double":
+                out[name] = out[name].astype("float64")
+            else:
+                out[name] = out[name].astype("object")
+        return out
+
     def decode(batches):
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
@@ -227,22 +255,19 @@ def make_decoder(
                 if target is None:
                     continue
                 try:
-                    rows, missing = decode_rows(content, target, header_map, kinds, tokens)
+                    missing, rows = iter_records(content, target, header_map, kinds, tokens)
                 except SheetNotFound:
                     continue
                 if missing:
                     raise ValueError(f"{path}: missing required column(s): {', '.join(missing)}")
-                records = [{"source_file": path, "row_no": n, **r} for n, r in rows]
-                frame = pd.DataFrame.from_records(records, columns=columns)
-                frame["row_no"] = frame["row_no"].astype("int64")
-                for name, kind in kinds.items():
-                    if kind in ("int", "bigint"):
-                        frame[name] = frame[name].astype("Int64")
-                    elif kind == "double":
-                        frame[name] = frame[name].astype("float64")
-                    else:
-                        frame[name] = frame[name].astype("object")
-                yield frame
+                chunk = []
+                for n, r in rows:
+                    chunk.append({"source_file": path, "row_no": n, **r})
+                    if len(chunk) >= chunk_rows:
+                        yield frame(chunk)
+                        chunk = []
+                if chunk:
+                    yield frame(chunk)
 
     return decode
 
