@@ -154,57 +154,55 @@ def register_changes_between_exports(files: DataFrame, registers: DataFrame) ->
     """Registers added, removed, changed and unchanged between consecutive exports.
 
     A register's content in an export is its set of distinct rows (file id
-    and row number aside). Two sets are equal when they have the same size
-    and every row of one finds an equal row in the other, so the comparison
-    is a null-safe equi-join on all content columns followed by counts; no
-    register's rows are ever gathered into one list.
+    and row number aside). Each landed row is tagged with the pair sides its
+    file plays (the ``from`` of one pair, the ``to`` of the previous one);
+    grouping by pair and all content columns (nulls and NaN group together)
+    marks each distinct row as present on one side or both, and a second
+    aggregate per (pair, register) compares the two sets by their sizes and
+    their common rows. Only the files of re-exported paths are read, there
+    is no self-join, and no register's rows are gathered into a list.
     """
     pairs = broadcast_if_small(export_pairs(files))
-    paired_ids = pairs.select(F.explode(F.array("from_file_id", "to_file_id")).alias("file_id"))
-    content = (
-        restrict_to_keys(registers, paired_ids, "file_id")
+    # Two rows per pair, so within twice the bound the pairs were checked against.
+    sides = F.broadcast(
+        pairs.select(
+            "path",
+            "from_file_id",
+            "to_file_id",
+            F.inline(
+                F.array(
+                    F.struct(F.col("from_file_id").alias("file_id"), F.lit(1).alias("in_from"), F.lit(0).alias("in_to")),
+                    F.struct(F.col("to_file_id").alias("file_id"), F.lit(0).alias("in_from"), F.lit(1).alias("in_to")),
+                )
+            ),
+        )
+    )
+    pair = ["path", "from_file_id", "to_file_id"]
+    rows = (
+        restrict_to_keys(registers, sides.select("file_id"), "file_id")
         .where(F.col("register_code").isNotNull())
         .select("file_id", *CONTENT_COLUMNS)
-        .distinct()
+        .join(sides, "file_id")
     )
-    side_from = content.join(pairs, content["file_id"] == pairs["from_file_id"]).drop("file_id")
-    side_to = content.join(pairs, content["file_id"] == pairs["to_file_id"]).drop("file_id")
-    pair_code = ["path", "from_file_id", "to_file_id", "register_code"]
-    n_from = side_from.groupBy(*pair_code).agg(F.count(F.lit(1)).alias("n_from"))
-    n_to = side_to.groupBy(*pair_code).agg(F.count(F.lit(1)).alias("n_to"))
-    a, b = side_from.alias("a"), side_to.alias("b")
-    cond = [F.col(f"a.{c}") == F.col(f"b.{c}") for c in ("from_file_id", "to_file_id")] + [
-        F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in CONTENT_COLUMNS
-    ]
-    matched = (
-        a.join(b, cond)
-        .groupBy(*[F.col(f"a.{c}").alias(c) for c in pair_code])
-        .agg(F.count(F.lit(1)).alias("n_match"))
+    distinct_rows = rows.groupBy(*pair, *CONTENT_COLUMNS).agg(
+        F.max("in_from").alias("f"), F.max("in_to").alias("t")
     )
-    per_code = (
-        n_from.join(n_to, pair_code, "full")
-        .join(matched, pair_code, "left")
-        .select(
-            *pair_code,
-            F.col("n_from").isNotNull().alias("_in_from"),
-            F.col("n_to").isNotNull().alias("_in_to"),
-            (
-                (F.col("n_from") == F.col("n_to"))
-                & (F.coalesce(F.col("n_match"), F.lit(0)) == F.col("n_from"))
-            ).alias("_same"),
-        )
+    per_code = distinct_rows.groupBy(*pair, "register_code").agg(
+        F.sum("f").alias("n_from"),
+        F.sum("t").alias("n_to"),
+        F.sum(F.col("f") * F.col("t")).alias("n_both"),
     )
-    counts = per_code.groupBy("path", "from_file_id", "to_file_id").agg(
-        F.count_if(F.col("_in_to") & ~F.col("_in_from")).alias("added"),
-        F.count_if(F.col("_in_from") & ~F.col("_in_to")).alias("removed"),
-        F.count_if(F.col("_in_from") & F.col("_in_to") & ~F.col("_same")).alias("changed"),
-        F.count_if(F.col("_in_from") & F.col("_in_to") & F.col("_same")).alias("unchanged"),
+    in_from, in_to = F.col("n_from") > 0, F.col("n_to") > 0
+    same = (F.col("n_from") == F.col("n_to")) & (F.col("n_both") == F.col("n_from"))
+    counts = per_code.groupBy(*pair).agg(
+        F.count_if(in_to & ~in_from).alias("added"),
+        F.count_if(in_from & ~in_to).alias("removed"),
+        F.count_if(in_from & in_to & ~same).alias("changed"),
+        F.count_if(in_from & in_to & same).alias("unchanged"),
     )
     zero = F.lit(0).cast("long")
-    return pairs.join(counts, ["path", "from_file_id", "to_file_id"], "left").select(
-        "path",
-        "from_file_id",
-        "to_file_id",
+    return pairs.join(counts, pair, "left").select(
+        *pair,
         *[F.coalesce(c, zero).alias(c) for c in ("added", "removed", "changed", "unchanged")],
     )
 

@@ -128,6 +128,7 @@ def test_all_periods_match_single_period_reports(spark, source_dir):
 
 # ---------------------------------------------------------------- brute force on generated rows
 
+# Made-up names and flags, including spellings that differ only in case or spaces.
 NAMES = ["Ana", "ana", "Ana ", "Bruno", "A DEFINIR", " ", "-", "N/A", "", "Zé", "Élio"]
 MODALITIES = ["Técnico Integrado", "técnico integrado", "Superior", None]
 FLAGS = ["Sim", " sim\t", "Não", None, "nan", "S"]
