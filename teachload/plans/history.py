@@ -148,21 +148,21 @@ def roster_coverage(
 
 
 def distinct_teachers_approx(
-    registers: DataFrame, include_partial: bool = False, rsd: float = 0.0075
+    registers: DataFrame, include_partial: bool = False, lg_config_k: int = 16
 ) -> DataFrame:
-    """Approximate distinct slot names per period (HyperLogLog++ sketches).
-
-    Each task merges names into a fixed-size sketch per period before the
-    shuffle, so no name list is ever exchanged. ``rsd = 0.0075`` selects
-    2^15 registers (32 KB per period and task): a relative standard error of
-    about 0.6%, so a 2% error bound is 3.5 standard errors away; below about
-    80,000 names per period the sketch counts by linear counting, which is
-    tighter still.
+    """Approximate distinct slot names per period, from mergeable HLL sketches.
+
+    Each task folds its names into one compact sketch per period before the
+    shuffle, so no name list is ever exchanged, and the sketches could be
+    stored and merged later. With 2^16 buckets the relative standard error
+    is about 0.4% (a 2% bound is five standard errors away), and a sketch
+    stays exact until it fills, which at these counts it does not.
     """
     periods = small_period_table(kept_registers(registers, include_partial))
     slots = all_period_slots(registers, include_partial, periods)
+    sketch = F.hll_sketch_agg("teacher", lg_config_k)
     estimates = slots.groupBy(*PERIOD_KEYS).agg(
-        F.approx_count_distinct("teacher", rsd).alias("teachers_estimate")
+        F.hll_sketch_estimate(sketch).alias("teachers_estimate")
     )
     return periods.join(estimates, list(PERIOD_KEYS), "left").select(
         *PERIOD_KEYS,
