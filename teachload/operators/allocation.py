@@ -96,15 +96,18 @@ def staffed_shares(registers: DataFrame, slots: Sequence[str] = SLOT_COLUMNS) ->
     )
 
 
+def drop_empty_slots(assignments: DataFrame) -> DataFrame:
+    """Drops long rows whose slot holds no teacher."""
+    return assignments.where(F.col("teacher").isNotNull())
+
+
 def unpivot_assignees(
     shares: DataFrame,
     ids: Sequence[str],
     slots: Sequence[str] = SLOT_COLUMNS,
 ) -> DataFrame:
     """Wide to long: one row per filled slot with ``slot`` and ``teacher``."""
-    return shares.unpivot(list(ids), list(slots), "slot", "teacher").where(
-        F.col("teacher").isNotNull()
-    )
+    return shares.unpivot(list(ids), list(slots), "slot", "teacher").transform(drop_empty_slots)
 
 
 def total_load(assignments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

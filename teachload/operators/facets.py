@@ -36,6 +36,11 @@ def filter_posting(df: DataFrame, values: Sequence[str] | None) -> DataFrame:
     return filter_facet(df, "posting", values)
 
 
+def filter_load_range(df: DataFrame, lo: float, hi: float) -> DataFrame:
+    """Keeps loads in ``[lo, hi]``, both ends inclusive."""
+    return df.where(load_range_condition((lo, hi)))
+
+
 def load_range_condition(load_range: tuple[float, float] | None) -> Column | None:
     """``lo <= weekly_load <= hi``; ``None`` (no filter) when no range is given."""
     if load_range is None:

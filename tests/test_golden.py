@@ -153,3 +153,22 @@ def test_scalars(spark):
     row = one.select(period_label("y", "t").alias("p"), format_timestamp("ts").alias("s")).first()
     assert (row["p"], row["s"]) == ("2025.2", "07/03/2025 às 14:05")
     assert one.select(period_label(F.lit(None).cast("int"), "t")).first()[0] is None
+
+
+def test_headline_operators(tables):
+    from teachload.operators import metrics
+
+    registers, roster = tables
+    w = wl.period_workload(registers, roster, 2025, 2)
+    assert tuple(metrics.workload_overview(w).first()) == (7.0, 7, False)
+    assert tuple(metrics.load_bounds(w).first()) == (0.0, 22.0, False)
+    sel = dict(campuses=["CAMPUS-JP"], load_range=(10, 22))
+    share = metrics.selection_share(w, **sel).first()
+    assert (share["selected"], round(share["selected_pct"], 2)) == (2, 28.57)
+    assert tuple(metrics.selection_mean(w, **sel).first()) == (16.0, 4.0)
+    assert tuple(metrics.gap_totals(w, **sel).first()) == (8.0, 4.0, -8.0, -4.0)
+    courses = [(r["course_size"], round(r["courses"], 2)) for r in metrics.course_equivalents(w, **sel).collect()]
+    assert courses == [(2.0, -4.0), (4.0, -2.0), (6.0, -1.33)]
+    empty = wl.period_workload(registers, roster, 2026, 1, True)
+    assert tuple(metrics.workload_overview(empty).first()) == (None, 0, True)
+    assert tuple(metrics.selection_mean(empty).first()) == (0.0, -12.0)
