@@ -233,16 +233,12 @@ def frequent_slot_names(registers: DataFrame, support: float = 0.01) -> DataFram
 
     Counts are exact: each task counts its names before the shuffle, so even
     a placeholder in a third of all cells moves one partial count per task.
-    The total is a one-row aggregate of the same counts, broadcast to the
-    filter.
+    The total is a scalar subquery over the same counts: one value, computed
+    once and used as a literal by the filter.
     """
     counts = slot_cells(registers).groupBy("teacher").agg(F.count(F.lit(1)).alias("cells_estimate"))
-    total = counts.agg(F.sum("cells_estimate").alias("_n"))
-    return (
-        counts.join(F.broadcast(total), how="inner")
-        .where(F.col("cells_estimate") >= F.lit(float(support)) * F.col("_n"))
-        .select("teacher", "cells_estimate")
-    )
+    total = counts.agg(F.sum("cells_estimate")).scalar()
+    return counts.where(F.col("cells_estimate") >= F.lit(float(support)) * total)
 
 
 def name_variant_groups(registers: DataFrame, roster: DataFrame) -> DataFrame:
