@@ -418,16 +418,19 @@ def latest_exports(spark, source_dir) -> DataFrame:
     return ing.latest_exports(read_workbook_files(spark, source_dir))
 
 
-def _current_state(spark, source_dir) -> str:
-    """The state folder of the current tables of one source (stable across runs)."""
+def _current_state(spark, source_dir, table: str) -> str:
+    """Brings the current ``table`` of one source up to date; returns its state folder.
+
+    The folder is stable across runs (keyed by the source path), which is
+    what makes the upsert incremental.
+    """
     key = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:16]
-    state = work_path(spark, "current_state", key)
-    upsert_landings(
-        read_workbook_files(spark, source_dir),
-        read_registers(spark, source_dir),
-        state,
-        read_roster(spark, source_dir),
-    )
+    state = work_path(spark, "current_state", key, table)
+    files = read_workbook_files(spark, source_dir)
+    if table == "registers":
+        upsert_landings(files, read_registers(spark, source_dir), state)
+    else:
+        upsert_landings(files, None, state, read_roster(spark, source_dir))
     return state
 
 
@@ -438,12 +441,12 @@ def current_registers(spark, source_dir) -> DataFrame:
     newer than its path's applied one replaces its rows, an older one changes
     nothing, and the recorded file ids make a re-run a no-op.
     """
-    return current_register_table(spark, _current_state(spark, source_dir))
+    return current_register_table(spark, _current_state(spark, source_dir, "registers"))
 
 
 def current_roster(spark, source_dir) -> DataFrame:
-    """Staff rows of each path's current export, maintained with the registers."""
-    return current_roster_table(spark, _current_state(spark, source_dir))
+    """Staff rows of each path's current export, maintained by upsert like the registers."""
+    return current_roster_table(spark, _current_state(spark, source_dir, "roster"))
 
 
 def workload_report_current(spark, source_dir, year=None, term=None, include_partial=False):

@@ -69,7 +69,7 @@ def _write_segments(rows: DataFrame, path: str) -> None:
 def apply_landings(
     batch: DataFrame,
     batch_id: int,
-    registers: DataFrame,
+    registers: DataFrame | None,
     state_dir: str,
     roster: DataFrame | None = None,
 ) -> None:
@@ -89,14 +89,19 @@ def apply_landings(
     before = current_exports(ingested.where(F.col("batch") < batch_id))
     fresh = now.join(before, ["path", "file_id"], "left_anti").select("file_id")
     fresh_ids = broadcast_if_small(fresh)
-    _write_segments(conform_registers(restrict_to_keys(registers, fresh_ids, "file_id")), paths["segments"])
+    if registers is not None:
+        rows = conform_registers(restrict_to_keys(registers, fresh_ids, "file_id"))
+        _write_segments(rows, paths["segments"])
     if roster is not None:
         staff = conform_roster(restrict_to_keys(roster, fresh_ids, "file_id"))
         _write_segments(staff, paths["staff_segments"])
 
 
 def upsert_landings(
-    files: DataFrame, registers: DataFrame, state_dir: str, roster: DataFrame | None = None
+    files: DataFrame,
+    registers: DataFrame | None,
+    state_dir: str,
+    roster: DataFrame | None = None,
 ) -> int:
     """Applies, as one batch, every landing of ``files`` not yet ingested.
 
