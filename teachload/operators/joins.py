@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows a side may hold to be broadcast to every task.
 DEFAULT_BROADCAST_ROWS = 100_000
@@ -18,12 +19,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     and Spark plans a shuffle join (adaptive execution still splits skewed
     partitions).
     """
+    if _has_time(df.schema):
+        # Instants are not round-tripped through Python (local-time conversion);
+        # the side is checked by count and broadcast as a plan instead.
+        return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return df
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
+def _has_time(data_type) -> bool:
+    if isinstance(data_type, (T.TimestampType, T.TimestampNTZType, T.DateType)):
+        return True
+    if isinstance(data_type, T.StructType):
+        return any(_has_time(f.dataType) for f in data_type.fields)
+    if isinstance(data_type, T.ArrayType):
+        return _has_time(data_type.elementType)
+    if isinstance(data_type, T.MapType):
+        return _has_time(data_type.keyType) or _has_time(data_type.valueType)
+    return False
+
+
 # Keys that may be inlined into a filter as a literal list.
 DEFAULT_LITERAL_KEYS = 10_000
 

@@ -116,7 +116,6 @@ def upsert_landings(
     if ingested is not None:
         new = new.join(ingested.select("file_id").distinct(), "file_id", "left_anti")
         batch_id = (ingested.agg(F.max("batch")).first()[0] or 0) + 1
-    new = broadcast_if_small(new)
     count = new.count()
     if count:
         apply_landings(new, batch_id, registers, state_dir, roster)
