@@ -492,9 +492,7 @@ def register_changes_between_exports(spark, source_dir) -> DataFrame:
 
 def source_freshness(spark, source_dir, expected_paths=None) -> DataFrame:
     """Latest change of each expected workbook (default: every landed path), or missing."""
-    files = read_workbook_files(spark, source_dir)
-    expected = files.select("path") if expected_paths is None else expected_paths
-    return ing.source_freshness(files, expected)
+    return ing.source_freshness(read_workbook_files(spark, source_dir), expected_paths)
 
 
 def file_timestamp_labels(spark, source_dir) -> DataFrame:

@@ -262,46 +262,51 @@ def _load_metrics():
 def capacity_rollup(workload: DataFrame) -> DataFrame:
     """Load and gaps by campus, sector and posting with subtotals and a grand total.
 
-    ``rollup`` gives levels 3 to 1 in one aggregate (partial sums before the
-    shuffle); the grand total is a global aggregate, which exists even for an
-    empty workload.
+    One ``rollup`` gives all four levels in a single aggregate (partial sums
+    before the shuffle). A rollup of no rows has no grand-total row, so one
+    weightless guard row (no teacher, no load) joins the input: it makes the
+    grand total exist for an empty workload and is counted nowhere; groups
+    it alone would create below the grand total are dropped.
     """
+    spark = workload.sparkSession
+    rows = workload.select(
+        "campus", "sector", "posting", "weekly_load", "load_units", F.lit(1).alias("_real")
+    )
+    guard = spark.range(1).select(
+        F.lit(None).cast("string").alias("campus"),
+        F.lit(None).cast("string").alias("sector"),
+        F.lit(None).cast("string").alias("posting"),
+        F.lit(None).cast("double").alias("weekly_load"),
+        F.lit(None).cast("double").alias("load_units"),
+        F.lit(0).alias("_real"),
+    )
     level = (
         (1 - F.grouping("campus")) + (1 - F.grouping("sector")) + (1 - F.grouping("posting"))
     ).cast("int")
     groups = (
-        workload.rollup("campus", "sector", "posting")
-        .agg(*_load_metrics(), level.alias("level"))
-        .where(F.col("level") > 0)
+        rows.unionByName(guard)
+        .rollup("campus", "sector", "posting")
+        .agg(
+            F.sum("_real").cast("long").alias("teachers"),
+            F.coalesce(F.sum("load_units"), F.lit(0.0)).alias("_u"),
+            F.count_if(F.col("weekly_load") < 12).alias("below_12"),
+            F.count_if(F.col("weekly_load") > 20).alias("above_20"),
+            level.alias("level"),
+        )
+        .where((F.col("level") == 0) | (F.col("teachers") > 0))
     )
-    total = workload.agg(*_load_metrics()).select(
-        F.lit(0).alias("level"),
-        F.lit(None).cast("string").alias("campus"),
-        F.lit(None).cast("string").alias("sector"),
-        F.lit(None).cast("string").alias("posting"),
+    t, u = F.col("teachers"), F.col("_u")
+    return groups.select(
+        "level",
+        "campus",
+        "sector",
+        "posting",
         "teachers",
-        "_u",
+        (u / F.lit(U)).alias("total_load"),
         "below_12",
         "above_20",
-    )
-    t, u = F.col("teachers"), F.col("_u")
-    return (
-        groups.select(
-            "level", "campus", "sector", "posting", "teachers", "_u", "below_12", "above_20"
-        )
-        .unionByName(total)
-        .select(
-            "level",
-            "campus",
-            "sector",
-            "posting",
-            "teachers",
-            (u / F.lit(U)).alias("total_load"),
-            "below_12",
-            "above_20",
-            ((u - F.lit(12 * U) * t) / F.lit(U)).alias("gap_12_total"),
-            ((u - F.lit(20 * U) * t) / F.lit(U)).alias("gap_20_total"),
-        )
+        ((u - F.lit(12 * U) * t) / F.lit(U)).alias("gap_12_total"),
+        ((u - F.lit(20 * U) * t) / F.lit(U)).alias("gap_20_total"),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from teachload.functions.formatting import period_label
@@ -12,7 +12,6 @@ from teachload.operators.allocation import (
     staffed_shares,
     unpivot_assignees,
 )
-from teachload.operators.joins import broadcast_if_small
 from teachload.operators.periods import (
     PERIOD_KEYS,
     all_period_slots,
@@ -171,23 +170,31 @@ def distinct_teachers_approx(
 
 
 def period_catalog(registers: DataFrame, include_partial: bool = False) -> DataFrame:
-    """Every period with its label, its term rows and its year's year-long rows."""
-    kept = registers.transform(exclude_flagged, include_partial)
-    term_rows = (
-        kept.where(F.col("academic_year").isNotNull() & F.col("term").isNotNull())
+    """Every period with its label, its term rows and its year's year-long rows.
+
+    One aggregate per (year, term), null term included, counts rows and
+    year-long rows; the year's year-long total is then a window sum over
+    that small result (years x terms rows), so the registers are read once.
+    """
+    per_term = (
+        registers.transform(exclude_flagged, include_partial)
+        .where(F.col("academic_year").isNotNull())
         .groupBy(*PERIOD_KEYS)
-        .agg(F.count(F.lit(1)).alias("term_rows"))
-    )
-    year_long = (
-        kept.where(F.col("academic_year").isNotNull() & year_long_flag())
-        .groupBy("academic_year")
-        .agg(F.count(F.lit(1)).alias("year_long_rows"))
+        .agg(
+            F.count(F.lit(1)).alias("term_rows"),
+            F.count_if(year_long_flag()).alias("_year_long"),
+        )
     )
-    return term_rows.join(broadcast_if_small(year_long), "academic_year", "left").select(
-        *PERIOD_KEYS,
-        period_label("academic_year", "term").alias("period_label"),
-        "term_rows",
-        F.coalesce(F.col("year_long_rows"), F.lit(0).cast("long")).alias("year_long_rows"),
+    year_long = F.sum("_year_long").over(Window.partitionBy("academic_year"))
+    return (
+        per_term.withColumn("year_long_rows", year_long.cast("long"))
+        .where(F.col("term").isNotNull())
+        .select(
+            *PERIOD_KEYS,
+            period_label("academic_year", "term").alias("period_label"),
+            "term_rows",
+            "year_long_rows",
+        )
     )
 
 

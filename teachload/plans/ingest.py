@@ -207,18 +207,23 @@ def register_changes_between_exports(files: DataFrame, registers: DataFrame) ->
     )
 
 
-def source_freshness(files: DataFrame, expected_paths: Sequence[str] | DataFrame) -> DataFrame:
+def source_freshness(
+    files: DataFrame, expected_paths: Sequence[str] | DataFrame | None = None
+) -> DataFrame:
     """Per expected path: its latest modification time and whether it is present.
 
-    ``expected_paths`` is a list of paths or a one-column DataFrame of them.
+    ``expected_paths`` is a list of paths, a one-column DataFrame of them, or
+    ``None`` for every landed path (then one aggregate of the landing log).
     """
+    latest = files.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
+    if expected_paths is None:
+        return latest.select("path", "modified_at", F.lit("present").alias("status"))
     if isinstance(expected_paths, DataFrame):
         expected = expected_paths.select(F.col(expected_paths.columns[0]).alias("path")).distinct()
     else:
         expected = files.sparkSession.createDataFrame(
             [(p,) for p in dict.fromkeys(expected_paths)], "path string"
         )
-    latest = files.groupBy("path").agg(F.max("modified_at").alias("modified_at"))
     return expected.join(latest, "path", "left").select(
         "path",
         "modified_at",

@@ -7,7 +7,7 @@ which names are probably one person.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from teachload.functions.text import fold_name
@@ -61,23 +61,30 @@ def unmatched_teachers(
 ) -> DataFrame:
     """Teachers of the period with no exact staff row, and the likely roster spelling.
 
-    Folding (accents, case, spaces) runs on distinct names only: the
-    unmatched teachers and the distinct roster names.
+    Period teachers and roster names are reduced together to one row per
+    exact text (is it a teacher, is it on the roster); each distinct text is
+    folded once, and a window over the fold value gives the smallest roster
+    spelling of each loose name. One scan of each table, no join.
     """
-    names = clean_roster_names(roster).select("teacher").distinct()
-    unmatched = (
-        period_totals(registers, year, term, include_partial)
-        .select("teacher", "weekly_load")
-        .join(names, "teacher", "left_anti")
+    teachers = period_totals(registers, year, term, include_partial).select(
+        "teacher", "weekly_load", F.lit(1).alias("_t"), F.lit(0).alias("_r")
     )
-    near = (
-        names.withColumn("_fold", fold_name("teacher"))
-        .groupBy("_fold")
-        .agg(F.min("teacher").alias("near_match"))
+    names = clean_roster_names(roster).select(
+        "teacher",
+        F.lit(None).cast("double").alias("weekly_load"),
+        F.lit(0).alias("_t"),
+        F.lit(1).alias("_r"),
     )
+    texts = (
+        teachers.unionByName(names)
+        .groupBy("teacher")
+        .agg(F.max("_t").alias("_t"), F.max("_r").alias("_r"), F.max("weekly_load").alias("weekly_load"))
+        .withColumn("_fold", fold_name("teacher"))
+    )
+    near = F.min(F.when(F.col("_r") == 1, F.col("teacher"))).over(Window.partitionBy("_fold"))
     return (
-        unmatched.withColumn("_fold", fold_name("teacher"))
-        .join(near, "_fold", "left")
+        texts.withColumn("near_match", near)
+        .where((F.col("_t") == 1) & (F.col("_r") == 0))
         .select("teacher", "weekly_load", "near_match")
     )
 
