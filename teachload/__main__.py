@@ -3,6 +3,7 @@
     python -m teachload workload_report /data/landed --year 2025 --term 2
     python -m teachload capacity_summary /data/landed --campus CAMPUS-AV --range 8 16
     python -m teachload workload_all_periods /data/landed --output /data/reports/loads
+    python -m teachload land_workbooks /data/workbooks --landed /data/landed
 
 Without ``--output`` the first rows are printed; with it the result is
 written as Parquet. Jobs that maintain tables write them under the
@@ -39,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--posting", action="append", default=[])
     parser.add_argument("--range", nargs=2, type=float, metavar=("LO", "HI"))
     parser.add_argument("--output", help="write the result as Parquet here")
+    parser.add_argument("--landed", help="landed-tables folder (for land_workbooks)")
     parser.add_argument("--rows", type=int, default=50, help="rows to print without --output")
     args = parser.parse_args(argv)
 
@@ -52,8 +54,11 @@ def main(argv: list[str] | None = None) -> None:
         "sectors": args.sector,
         "postings": args.posting,
         "load_range": tuple(args.range) if args.range else None,
+        "landed_dir": args.landed,
     }
     kwargs = {k: v for k, v in options.items() if k in accepted}
+    if "landed_dir" in accepted and not args.landed:
+        parser.error(f"{args.job} needs --landed")
     spark = SparkSession.builder.appName(f"teachload-{args.job}").getOrCreate()
     result = job(spark, args.source_dir, **kwargs)
     if args.output:

@@ -498,3 +498,31 @@ def source_freshness(spark, source_dir, expected_paths=None) -> DataFrame:
 def file_timestamp_labels(spark, source_dir) -> DataFrame:
     """Each workbook's modification time as shown beside the reports."""
     return ing.file_timestamp_labels(read_workbook_files(spark, source_dir))
+
+
+# ---------------------------------------------------------------- workbooks
+
+
+def land_workbooks(spark, source_dir, landed_dir) -> DataFrame:
+    """Lands the workbooks under ``source_dir`` not landed before into ``landed_dir``.
+
+    Appends their file, register and staff rows to the three landed tables
+    that every other job reads; returns the newly landed file rows.
+    """
+    from teachload.sources.landing import land_workbooks as land
+
+    return land(spark, source_dir, landed_dir)
+
+
+def workbook_registers(spark, source_dir) -> DataFrame:
+    """Register rows decoded from every workbook under ``source_dir``."""
+    from teachload.sources.workbooks import scan_registers
+
+    return scan_registers(spark, source_dir)
+
+
+def workbook_roster(spark, source_dir) -> DataFrame:
+    """Staff rows decoded from every workbook under ``source_dir`` that has the staff sheet."""
+    from teachload.sources.workbooks import scan_roster
+
+    return scan_roster(spark, source_dir)

@@ -63,15 +63,20 @@ def _data_schema(schema: T.StructType) -> T.StructType:
     )
 
 
-def scan_sheets(
-    spark: SparkSession,
-    directory: str,
-    sheet: int | str,
-    header_map: dict[str, str],
-    schema: T.StructType,
-    pattern: str = "*.xlsx",
+def list_workbooks(spark: SparkSession, directory: str, pattern: str = "*.xlsx") -> DataFrame:
+    """The binary-file listing of every workbook under ``directory`` (content read lazily)."""
+    return (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(directory)
+    )
+
+
+def decode_sheets(
+    files: DataFrame, sheet: int | str, header_map: dict[str, str], schema: T.StructType
 ) -> DataFrame:
-    """Decodes one sheet of every workbook under ``directory`` into typed rows.
+    """Decodes one sheet of each workbook in ``files`` (columns ``path``, ``content``).
 
     ``sheet`` is a position, a sheet name, or ``REGISTER_SHEET`` for the
     register sheet rule. Workbooks without the sheet contribute no rows; a
@@ -81,14 +86,19 @@ def scan_sheets(
     kinds = {f.name: f.dataType.simpleString() for f in out_schema.fields[2:]}
     target = None if sheet == REGISTER_SHEET else sheet
     decode = xlsx.make_decoder(target, header_map, kinds, frozenset(NULL_TOKENS), STAFF_SHEET_NAME)
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .load(directory)
-        .select("path", "content")
-    )
-    return files.mapInPandas(decode, out_schema)
+    return files.select("path", "content").mapInPandas(decode, out_schema)
+
+
+def scan_sheets(
+    spark: SparkSession,
+    directory: str,
+    sheet: int | str,
+    header_map: dict[str, str],
+    schema: T.StructType,
+    pattern: str = "*.xlsx",
+) -> DataFrame:
+    """Decodes one sheet of every workbook under ``directory`` into typed rows."""
+    return decode_sheets(list_workbooks(spark, directory, pattern), sheet, header_map, schema)
 
 
 def scan_registers(spark: SparkSession, directory: str) -> DataFrame:
@@ -103,10 +113,6 @@ def scan_roster(spark: SparkSession, directory: str) -> DataFrame:
 
 def workbook_listing(spark: SparkSession, directory: str, pattern: str = "*.xlsx") -> DataFrame:
     """``path, modified_at, size_bytes`` of every workbook, from the file listing only."""
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .load(directory)
-        .selectExpr("path", "modificationTime AS modified_at", "length AS size_bytes")
+    return list_workbooks(spark, directory, pattern).selectExpr(
+        "path", "modificationTime AS modified_at", "length AS size_bytes"
     )

@@ -23,6 +23,7 @@ import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
+import pandas as pd
 from pyspark import cloudpickle
 
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -138,6 +139,11 @@ def sheet_names(content: bytes) -> list[str]:
         return [name for name, _ in sheet_parts(archive)]
 
 
+def sheet_names_series(contents: pd.Series) -> pd.Series:
+    """Sheet names of each workbook in a batch of file contents."""
+    return contents.map(sheet_names)
+
+
 def _convert(value, kind: str, tokens: frozenset):
     if value is None:
         return None
@@ -226,8 +232,6 @@ def make_decoder(
     sheet lacking a mapped header raises, naming every missing column. Rows
     leave in frames of at most ``chunk_rows``.
     """
-    import pandas as pd
-
     columns = ["source_file", "row_no", *kinds]
 
     def pick(content: bytes):

@@ -174,3 +174,31 @@ def test_table_reader_names_every_missing_column(spark):
     with pytest.raises(MissingColumnsError) as err:
         read_table(spark, folder, "staff_roster")
     assert err.value.missing == ["campus", "sector", "posting"]
+
+
+def test_landing_a_workbook_folder(spark):
+    from teachload.plans import workload as wl
+    from teachload.sources.landing import land_workbooks
+    from teachload.sources.tables import read_registers, read_roster, read_workbook_files
+
+    folder = tempfile.mkdtemp(prefix="workbooks-")
+    landed = tempfile.mkdtemp(prefix="landed-")
+    with open(os.path.join(folder, "one.xlsx"), "wb") as fh:
+        fh.write(workbook([("Diários", "sheet3.xml", REGISTER_SHEET), ("Docentes", "sheet1.xml", STAFF_SHEET)]))
+    first = land_workbooks(spark, folder, landed).collect()
+    assert [(r["sheet_names"], r["size_bytes"] > 0) for r in first] == [(["Diários", "Docentes"], True)]
+    with open(os.path.join(folder, "two.xlsx"), "wb") as fh:
+        fh.write(workbook([("Diários", "sheet1.xml", REGISTER_SHEET)]))
+    second = land_workbooks(spark, folder, landed).collect()
+    assert [os.path.basename(r["path"]) for r in second] == ["two.xlsx"]
+    assert land_workbooks(spark, folder, landed).count() == 0
+
+    files = read_workbook_files(spark, landed).collect()
+    registers = read_registers(spark, landed)
+    assert len(files) == 2 and registers.count() == 4
+    assert read_roster(spark, landed).count() == 1
+    report = wl.workload_report(registers, read_roster(spark, landed), 2025, 2).collect()
+    # Both workbooks hold the same register row with three teachers: 2 x 4/3 each.
+    assert [(r["teacher"], r["campus"], r["weekly_load"]) for r in report] == [
+        (" ", None, 8 / 3), ("-", None, 8 / 3), ("Ana Souza", "CAMPUS-X", 8 / 3)
+    ]
