@@ -6,7 +6,7 @@
     python -m teachload land_workbooks /data/workbooks --landed /data/landed
 
 Without ``--output`` the first rows are printed; with it the result is
-written as Parquet. Jobs that maintain tables write them under the
+written as Parquet to a path that must not exist yet. Jobs that maintain tables write them under the
 session's ``spark.checkpoint.dir``.
 """
 
@@ -62,7 +62,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"teachload-{args.job}").getOrCreate()
     result = job(spark, args.source_dir, **kwargs)
     if args.output:
-        result.write.mode("overwrite").parquet(args.output)
+        result.write.mode("errorifexists").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
 

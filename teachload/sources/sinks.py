@@ -18,14 +18,15 @@ def write_table(
     """Writes ``df`` as Parquet and returns the written table.
 
     Without an explicit ``path`` the table goes to a new run folder under the
-    session's shared work folder, so a run never overwrites another's output.
+    session's shared work folder. An existing path is never overwritten: the
+    write fails instead.
     Reading the written files back cuts the lineage: later steps, and a
     retried task after a lost executor, start from the table, not from the
     source scan.
     """
     spark = df.sparkSession
     target = path or work_path(spark, "tables", name, fresh=True)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)

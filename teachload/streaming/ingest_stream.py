@@ -3,18 +3,20 @@
 The landing log (one record per landed workbook export, as in
 ``workbook_files``) is read as a file stream. Each micro-batch:
 
-1. appends its landing records to ``<state>/ingested/batch=<id>``;
+1. records its landing records as version ``<batch id>`` of
+   ``<state>/ingested``;
 2. works out the current export of every path from all records ingested so
    far (greatest modification time, then landing time, then file id), so an
    export landing after a newer one of its path changes nothing;
 3. conforms the register rows (and, when given, the staff rows) of exports
-   that just became current and writes them to
-   ``<state>/segments/file_id=<id>`` (``<state>/staff_segments/...``) with
-   dynamic partition overwrite, so a replayed batch rewrites the same files.
-
-The current tables are the segments of current exports. Every write is keyed
-by the batch id or file id, and the stream's checkpoint records which
-batches committed, so stopping and restarting at any point re-reads nothing
+   that just became current and records them as version ``<batch id>`` of
+   ``<state>/segments`` (``<state>/staff_segments``), partitioned by file id.
+
+State tables are append-only versions (``teachload.sources.versions``):
+nothing is rewritten or deleted, a half-written batch is invisible, and a
+replayed batch commits identical content again. The current tables are the
+segments of current exports. With the stream's checkpoint recording which
+batches completed, stopping and restarting at any point re-reads nothing
 twice and loses nothing.
 """
 
@@ -24,13 +26,14 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from teachload.operators.joins import broadcast_if_small, restrict_to_keys
 from teachload.plans.ingest import EXPORT_ORDER
 from teachload.schema import CLASS_REGISTERS_SCHEMA, STAFF_ROSTER_SCHEMA, WORKBOOK_FILES_SCHEMA
 from teachload.sources.conform import conform_registers, conform_roster
+from teachload.sources.versions import commit_version, committed_versions, read_versions
 
 LANDING_COLUMNS = ("file_id", "path", "modified_at", "landed_at")
 
@@ -44,11 +47,7 @@ def _paths(state_dir: str) -> dict[str, str]:
     }
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+LANDING_SCHEMA = T.StructType([WORKBOOK_FILES_SCHEMA[c] for c in LANDING_COLUMNS])
 
 
 def current_exports(landings: DataFrame) -> DataFrame:
@@ -57,15 +56,6 @@ def current_exports(landings: DataFrame) -> DataFrame:
     return landings.groupBy("path").agg(newest.alias("_c")).select("path", "_c.file_id")
 
 
-def _write_segments(rows: DataFrame, path: str) -> None:
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_id")
-        .parquet(path)
-    )
-
-
 def apply_landings(
     batch: DataFrame,
     batch_id: int,
@@ -76,25 +66,16 @@ def apply_landings(
     """Applies one batch of landing records (see the module notes)."""
     spark = batch.sparkSession
     paths = _paths(state_dir)
-    (
-        batch.select(*LANDING_COLUMNS)
-        .withColumn("batch", F.lit(int(batch_id)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
-        .parquet(paths["ingested"])
-    )
-    ingested = spark.read.parquet(paths["ingested"])
-    now = current_exports(ingested.where(F.col("batch") <= batch_id))
-    before = current_exports(ingested.where(F.col("batch") < batch_id))
-    fresh = now.join(before, ["path", "file_id"], "left_anti").select("file_id")
-    fresh_ids = broadcast_if_small(fresh)
+    commit_version(batch.select(*LANDING_COLUMNS), paths["ingested"], batch_id)
+    now = current_exports(read_versions(spark, paths["ingested"], LANDING_SCHEMA, below=batch_id + 1))
+    before = current_exports(read_versions(spark, paths["ingested"], LANDING_SCHEMA, below=batch_id))
+    fresh = broadcast_if_small(now.join(before, ["path", "file_id"], "left_anti").select("file_id"))
     if registers is not None:
-        rows = conform_registers(restrict_to_keys(registers, fresh_ids, "file_id"))
-        _write_segments(rows, paths["segments"])
+        rows = conform_registers(restrict_to_keys(registers, fresh, "file_id"))
+        commit_version(rows, paths["segments"], batch_id, ("file_id",))
     if roster is not None:
-        staff = conform_roster(restrict_to_keys(roster, fresh_ids, "file_id"))
-        _write_segments(staff, paths["staff_segments"])
+        staff = conform_roster(restrict_to_keys(roster, fresh, "file_id"))
+        commit_version(staff, paths["staff_segments"], batch_id, ("file_id",))
 
 
 def upsert_landings(
@@ -110,15 +91,15 @@ def upsert_landings(
     Returns the number of landings applied.
     """
     spark = files.sparkSession
-    ingested = _read_or_none(spark, _paths(state_dir)["ingested"])
+    base = _paths(state_dir)["ingested"]
+    versions = committed_versions(spark, base)
     new = files.select(*LANDING_COLUMNS)
-    batch_id = 0
-    if ingested is not None:
-        new = new.join(ingested.select("file_id").distinct(), "file_id", "left_anti")
-        batch_id = (ingested.agg(F.max("batch")).first()[0] or 0) + 1
+    if versions:
+        ingested = read_versions(spark, base, LANDING_SCHEMA).select("file_id").distinct()
+        new = new.join(ingested, "file_id", "left_anti")
     count = new.count()
     if count:
-        apply_landings(new, batch_id, registers, state_dir, roster)
+        apply_landings(new, versions[-1][0] + 1 if versions else 0, registers, state_dir, roster)
     return count
 
 
@@ -155,14 +136,9 @@ def start_register_ingest(
 
 def _current_table(spark: SparkSession, state_dir: str, segments: str, schema) -> DataFrame:
     paths = _paths(state_dir)
-    ingested = _read_or_none(spark, paths["ingested"])
-    rows = _read_or_none(spark, paths[segments])
-    if ingested is None or rows is None:
-        return spark.createDataFrame([], schema)
-    ids = current_exports(ingested).select("file_id")
-    return restrict_to_keys(rows, ids, "file_id").select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    )
+    ids = current_exports(read_versions(spark, paths["ingested"], LANDING_SCHEMA)).select("file_id")
+    rows = read_versions(spark, paths[segments], schema)
+    return restrict_to_keys(rows, ids, "file_id").select(*schema.fieldNames())
 
 
 def current_register_table(spark: SparkSession, state_dir: str) -> DataFrame:

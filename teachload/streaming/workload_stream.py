@@ -13,19 +13,20 @@ A stateful streaming aggregate sums the exact share units per key; its state
 lives in the stream checkpoint, so a restart resumes without losing or
 recounting rows, and no watermark is set because late rows of any period are
 accepted. In update mode each micro-batch hands over the keys whose sums
-changed; they are upserted into a partials table partitioned by academic
-year, and the loads of the touched years are recomputed from the partials
-(expanding year-long sums over the year's periods) and upserted into the
-result table with dynamic partition overwrite. Both writes replace whole
-year partitions with absolute values, so a replayed batch writes the same
-data again.
+changed; the partials of the touched academic years (earlier values with
+the changed keys replaced) are committed as a new version of a partials
+table, the loads of those years are recomputed from them (expanding
+year-long sums over the year's periods) and committed as a new version of
+the result table. Both are append-only versioned tables read as "latest
+version per academic year" (``teachload.sources.versions``): an upsert by
+period and teacher, a year at a time, that never rewrites a file, and a
+replayed batch commits the same values again.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +37,7 @@ from teachload.operators.periods import kept_registers, year_long_flag
 from teachload.operators.allocation import assignee_count
 from teachload.operators.roster import enrich_with_roster
 from teachload.schema import SLOT_COLUMNS, UNITS_PER_CLASS
+from teachload.sources.versions import commit_version, read_versions
 
 PARTIAL_KEYS = ("academic_year", "term", "year_long", "teacher")
 RESULT_COLUMNS = ("academic_year", "term", "teacher", "campus", "sector", "posting", "weekly_load")
@@ -55,7 +57,6 @@ def _paths(state_dir: str) -> dict[str, str]:
     return {
         "checkpoint": os.path.join(state_dir, "checkpoint"),
         "partials": os.path.join(state_dir, "partials"),
-        "staging": os.path.join(state_dir, "staging"),
         "result": os.path.join(state_dir, "result"),
     }
 
@@ -117,49 +118,30 @@ def loads_from_partials(partials: DataFrame, roster: DataFrame) -> DataFrame:
     return enrich_with_roster(totals, roster).select(*RESULT_COLUMNS)
 
 
-def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _overwrite_years(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("academic_year")
-        .parquet(path)
-    )
-
-
 def apply_updates(
     updates: DataFrame, batch_id: int, roster: DataFrame, state_dir: str
 ) -> None:
     """Upserts one micro-batch of changed sums, then recomputes the touched years."""
     spark = updates.sparkSession
     paths = _paths(state_dir)
-    staging = os.path.join(paths["staging"], f"batch={int(batch_id)}")
     updates = updates.select(*PARTIALS_SCHEMA.fieldNames()).persist()
-    years = updates.select("academic_year").distinct()
-    old = _read_or_none(spark, paths["partials"], PARTIALS_SCHEMA)
-    merged = updates
-    if old is not None:
-        unchanged = _unchanged(old, updates, years).select(*PARTIALS_SCHEMA.fieldNames())
-        merged = unchanged.unionByName(updates)
-    merged.write.mode("overwrite").parquet(staging)
-    touched = spark.read.schema(PARTIALS_SCHEMA).parquet(staging)
-    _overwrite_years(touched, paths["partials"])
-    _overwrite_years(loads_from_partials(touched, roster), paths["result"])
+    years = broadcast_if_small(updates.select("academic_year").distinct())
+    old = read_versions(
+        spark, paths["partials"], PARTIALS_SCHEMA, below=batch_id, latest_by="academic_year"
+    ).join(years, "academic_year", "left_semi")
+    unchanged = _unchanged(old, updates).select(*PARTIALS_SCHEMA.fieldNames())
+    commit_version(unchanged.unionByName(updates), paths["partials"], batch_id, ("academic_year",))
+    touched = read_versions(
+        spark, paths["partials"], PARTIALS_SCHEMA, below=batch_id + 1, latest_by="academic_year"
+    ).join(years, "academic_year", "left_semi")
+    loads = loads_from_partials(touched, roster).select(*RESULT_SCHEMA.fieldNames())
+    commit_version(loads, paths["result"], batch_id, ("academic_year",))
     updates.unpersist()
 
 
-def _unchanged(old: DataFrame, updates: DataFrame, years: DataFrame) -> DataFrame:
-    """Partials of the touched years whose key is not among the updates (null-safe keys)."""
-    o = old.join(broadcast_if_small(years), "academic_year", "left_semi").alias("o")
+def _unchanged(old: DataFrame, updates: DataFrame) -> DataFrame:
+    """Rows of ``old`` whose key is not among the updates (keys compared null-safely)."""
+    o = old.alias("o")
     u = updates.select(*PARTIAL_KEYS).alias("u")
     cond = [F.col(f"o.{k}").eqNullSafe(F.col(f"u.{k}")) for k in PARTIAL_KEYS]
     return o.join(u, cond, "left_anti")
@@ -189,20 +171,20 @@ def start_workload_stream(
     return writer.start()
 
 
+RESULT_SCHEMA = T.StructType(
+    [
+        T.StructField("term", T.IntegerType()),
+        T.StructField("teacher", T.StringType()),
+        T.StructField("campus", T.StringType()),
+        T.StructField("sector", T.StringType()),
+        T.StructField("posting", T.StringType()),
+        T.StructField("weekly_load", T.DoubleType()),
+        T.StructField("academic_year", T.IntegerType()),
+    ]
+)
+
+
 def workload_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained per-period loads (empty before the first batch)."""
-    schema = T.StructType(
-        [
-            T.StructField("term", T.IntegerType()),
-            T.StructField("teacher", T.StringType()),
-            T.StructField("campus", T.StringType()),
-            T.StructField("sector", T.StringType()),
-            T.StructField("posting", T.StringType()),
-            T.StructField("weekly_load", T.DoubleType()),
-            T.StructField("academic_year", T.IntegerType()),
-        ]
-    )
-    table = _read_or_none(spark, _paths(state_dir)["result"], schema)
-    if table is None:
-        table = spark.createDataFrame([], schema)
+    """The maintained per-period loads: the latest version of each academic year."""
+    table = read_versions(spark, _paths(state_dir)["result"], RESULT_SCHEMA, latest_by="academic_year")
     return table.select(*RESULT_COLUMNS)
