@@ -3,7 +3,7 @@
 Every edge links a name to a number. Each node's label is the smallest number
 reachable from it. Labels flow name → number → name in rounds of two joins
 and two minimum aggregates, until no name's label changes; the number of
-rounds is bounded by the graph's diameter, not its size. Each round's labels
+rounds grows with the graph's diameter, not its size. Each round's labels
 are checkpointed to the shared checkpoint folder, so lineage stays one round
 deep and a lost executor recomputes at most one round.
 """
@@ -17,19 +17,20 @@ from teachload.session import ensure_checkpoint_dir
 
 
 def min_number_components(
-    edges: DataFrame, name: str = "name", number: str = "number", max_rounds: int = 100
+    edges: DataFrame, name: str = "name", number: str = "number"
 ) -> DataFrame:
-    """``name, label``: for every name with an edge, the least number in its component."""
+    """``name, label``: for every name with an edge, the least number in its component.
+
+    Rounds continue until no name's label changes; each round shortens every
+    path to the component's least number by two edges, so the number of
+    rounds is about half the longest such path.
+    """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(name).alias("n"), F.col(number).alias("k")).distinct().checkpoint()
     labels = e.groupBy("n").agg(F.min("k").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        by_number = (
-            e.join(labels, "n").groupBy("k").agg(F.min("label").alias("label"))
-        )
-        nxt = (
-            e.join(by_number, "k").groupBy("n").agg(F.min("label").alias("label")).checkpoint()
-        )
+    while True:
+        by_number = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("label"))
+        nxt = e.join(by_number, "k").groupBy("n").agg(F.min("label").alias("label")).checkpoint()
         changed = (
             nxt.alias("a")
             .join(labels.alias("b"), "n")
@@ -39,7 +40,4 @@ def min_number_components(
         )
         labels = nxt
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-    return labels.select(F.col("n").alias(name), "label")
+            return labels.select(F.col("n").alias(name), "label")

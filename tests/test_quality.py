@@ -79,3 +79,18 @@ def test_name_variants_repeated_slots_and_near_matches(spark):
         "Ana": (2.0, None),
         "-": (3.0, None),
     }
+
+
+def test_identity_clusters_follow_long_chains(spark):
+    # Made-up chain: name i shares a registration with name i + 1, thirty links long.
+    rows = [(1, i, 100 + i // 2, f"N{i:02d}", "C", "S", "P", "DE") for i in range(60)]
+    staff = spark.createDataFrame(rows, STAFF_ROSTER_SCHEMA)
+    got = {r["teacher"]: (r["person_id"], r["names_in_person"]) for r in roster.teacher_identity_clusters(staff).collect()}
+    chain = spark.createDataFrame(
+        [(1, 100 + i, 500 + i, f"N{i:02d}", "C", "S", "P", "DE") for i in range(60)]
+        + [(1, 200 + i, 501 + i, f"N{i:02d}", "C", "S", "P", "DE") for i in range(59)],
+        STAFF_ROSTER_SCHEMA,
+    )
+    linked = {r["teacher"]: (r["person_id"], r["names_in_person"]) for r in roster.teacher_identity_clusters(chain).collect()}
+    assert got["N00"] == (100, 2) and got["N59"] == (129, 2)
+    assert set(linked.values()) == {(500, 60)}
