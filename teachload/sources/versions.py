@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from teachload.operators.joins import broadcast_if_small
 
-COMMIT_SCHEMA = "version long, attempt string"
+COMMIT_SCHEMA = "version long, attempt string, full boolean"
 
 
 def _data(base: str) -> str:
@@ -35,26 +35,40 @@ def _commits(base: str) -> str:
     return os.path.join(base, "commits")
 
 
-def commit_version(df: DataFrame, base: str, version: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Writes ``df`` as version ``version`` of the table at ``base`` and commits it."""
+def commit_version(
+    df: DataFrame,
+    base: str,
+    version: int,
+    partition_by: tuple[str, ...] = (),
+    full: bool = False,
+) -> None:
+    """Writes ``df`` as version ``version`` of the table at ``base`` and commits it.
+
+    ``full`` marks a version holding every partition (a snapshot): readers of
+    the latest version per partition then ignore the versions before it.
+    """
     attempt = uuid.uuid4().hex
     path = os.path.join(_data(base), f"version={int(version)}", f"attempt={attempt}")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    record = df.sparkSession.createDataFrame([(int(version), attempt)], COMMIT_SCHEMA)
+    record = df.sparkSession.createDataFrame([(int(version), attempt, bool(full))], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(_commits(base))
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[tuple[int, str]]:
-    """``(version, attempt)`` of every committed version, one attempt each."""
+def committed_versions(spark: SparkSession, base: str) -> list[tuple[int, str, bool]]:
+    """``(version, attempt, full)`` of every committed version, one attempt each."""
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(_commits(base))
     except AnalysisException:
         return []
-    rows = commits.groupBy("version").agg(F.min("attempt").alias("attempt")).collect()
-    return sorted((r["version"], r["attempt"]) for r in rows)
+    rows = (
+        commits.groupBy("version")
+        .agg(F.min("attempt").alias("attempt"), F.max(F.coalesce("full", F.lit(False))).alias("full"))
+        .collect()
+    )
+    return sorted((r["version"], r["attempt"], r["full"]) for r in rows)
 
 
 def read_versions(
@@ -67,13 +81,18 @@ def read_versions(
     """Rows of the committed versions (those below ``below`` when given).
 
     With ``latest_by``, only the rows of the latest version that wrote each
-    value of that partition column are kept. ``schema`` lists the data and
+    value of that partition column are kept, reading from the last full
+    version on. ``schema`` lists the data and
     partition columns; the result has those columns, without the version.
     """
-    versions = [(v, a) for v, a in committed_versions(spark, base) if below is None or v < below]
+    versions = [(v, a, f) for v, a, f in committed_versions(spark, base) if below is None or v < below]
+    if latest_by is not None:
+        snapshots = [v for v, _, f in versions if f]
+        if snapshots:
+            versions = [x for x in versions if x[0] >= snapshots[-1]]
     if not versions:
         return spark.createDataFrame([], schema)
-    paths = [os.path.join(_data(base), f"version={v}", f"attempt={a}") for v, a in versions]
+    paths = [os.path.join(_data(base), f"version={v}", f"attempt={a}") for v, a, _ in versions]
     full = T.StructType(
         list(schema.fields)
         + [T.StructField("version", T.LongType()), T.StructField("attempt", T.StringType())]

@@ -118,6 +118,11 @@ def loads_from_partials(partials: DataFrame, roster: DataFrame) -> DataFrame:
     return enrich_with_roster(totals, roster).select(*RESULT_COLUMNS)
 
 
+# Every this many batches the partials are committed whole, so readers of the
+# latest version per year never go back further than one snapshot.
+SNAPSHOT_EVERY = 50
+
+
 def apply_updates(
     updates: DataFrame, batch_id: int, roster: DataFrame, state_dir: str
 ) -> None:
@@ -126,16 +131,23 @@ def apply_updates(
     paths = _paths(state_dir)
     updates = updates.select(*PARTIALS_SCHEMA.fieldNames()).persist()
     years = broadcast_if_small(updates.select("academic_year").distinct())
+    snapshot = batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0
     old = read_versions(
         spark, paths["partials"], PARTIALS_SCHEMA, below=batch_id, latest_by="academic_year"
-    ).join(years, "academic_year", "left_semi")
+    )
+    if not snapshot:
+        old = old.join(years, "academic_year", "left_semi")
     unchanged = _unchanged(old, updates).select(*PARTIALS_SCHEMA.fieldNames())
-    commit_version(unchanged.unionByName(updates), paths["partials"], batch_id, ("academic_year",))
+    commit_version(
+        unchanged.unionByName(updates), paths["partials"], batch_id, ("academic_year",), snapshot
+    )
     touched = read_versions(
         spark, paths["partials"], PARTIALS_SCHEMA, below=batch_id + 1, latest_by="academic_year"
-    ).join(years, "academic_year", "left_semi")
+    )
+    if not snapshot:
+        touched = touched.join(years, "academic_year", "left_semi")
     loads = loads_from_partials(touched, roster).select(*RESULT_SCHEMA.fieldNames())
-    commit_version(loads, paths["result"], batch_id, ("academic_year",))
+    commit_version(loads, paths["result"], batch_id, ("academic_year",), snapshot)
     updates.unpersist()
 
 

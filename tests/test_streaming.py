@@ -138,3 +138,28 @@ def test_batch_upsert_records_ingested_files(spark):
     assert rows == [(3, 6.0)]
     staff = [(r["file_id"], r["campus"]) for r in current_roster_table(spark, state).collect()]
     assert staff == [(3, "C2")]
+
+
+def test_workload_stream_snapshots_keep_the_same_result(spark, monkeypatch):
+    from teachload.streaming import workload_stream as ws
+
+    monkeypatch.setattr(ws, "SNAPSHOT_EVERY", 2)
+    run = tempfile.mkdtemp(prefix="loads-")
+    source, state = os.path.join(run, "source"), os.path.join(run, "state")
+    # Made-up rows arriving one file per batch, a late year-long row among them.
+    parts = [
+        [register(1, 2, "A", 4.0, "Ana", 2025, 1)],
+        [register(1, 3, "B", 3.0, "Bia", 2024, 2)],
+        [register(1, 4, "C", 6.0, "Ana", 2025, None, "Técnico Integrado")],
+        [register(1, 5, "D", 2.0, "Bia", 2025, 2)],
+        [register(1, 6, "E", 1.0, "Ana", 2024, 2)],
+    ]
+    roster = spark.createDataFrame([], STAFF_ROSTER_SCHEMA)
+    for part in parts:
+        spark.createDataFrame(part, CLASS_REGISTERS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(CLASS_REGISTERS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    ws.start_workload_stream(spark, stream, roster, state).awaitTermination()
+    got = sorted(tuple(r) for r in ws.workload_table(spark, state).collect())
+    everything = spark.createDataFrame([r for p in parts for r in p], CLASS_REGISTERS_SCHEMA)
+    want = sorted(tuple(r) for r in hist.workload_all_periods(everything, roster).drop("load_units").collect())
+    assert got == want

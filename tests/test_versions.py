@@ -25,7 +25,7 @@ def test_versions_are_append_only_and_read_latest_per_year(spark):
     # A write that never committed stays invisible.
     v1.write.parquet(os.path.join(base, "data", "version=2", "attempt=unfinished"))
 
-    assert [v for v, _ in committed_versions(spark, base)] == [0, 1]
+    assert [v for v, _, _ in committed_versions(spark, base)] == [0, 1]
     every = sorted(tuple(r) for r in read_versions(spark, base, SCHEMA).collect())
     assert every == [("Ana", 1.0, 2024), ("Ana", 3.0, 2025), ("Bia", 2.0, 2025)]
     latest = sorted(tuple(r) for r in read_versions(spark, base, SCHEMA, latest_by="year").collect())
@@ -33,3 +33,13 @@ def test_versions_are_append_only_and_read_latest_per_year(spark):
     before = sorted(tuple(r) for r in read_versions(spark, base, SCHEMA, below=1, latest_by="year").collect())
     assert before == [("Ana", 1.0, 2024), ("Bia", 2.0, 2025)]
     assert read_versions(spark, os.path.join(base, "missing"), SCHEMA).count() == 0
+
+
+def test_full_versions_bound_what_latest_readers_read(spark):
+    base = os.path.join(tempfile.mkdtemp(prefix="versions-"), "table")
+    commit_version(spark.createDataFrame([("Ana", 1.0, 2024)], SCHEMA), base, 0, ("year",))
+    snapshot = spark.createDataFrame([("Ana", 2.0, 2024), ("Bia", 5.0, 2025)], SCHEMA)
+    commit_version(snapshot, base, 1, ("year",), full=True)
+    commit_version(spark.createDataFrame([("Bia", 6.0, 2025)], SCHEMA), base, 2, ("year",))
+    latest = sorted(tuple(r) for r in read_versions(spark, base, SCHEMA, latest_by="year").collect())
+    assert latest == [("Ana", 2.0, 2024), ("Bia", 6.0, 2025)]
