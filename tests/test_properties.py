@@ -182,3 +182,31 @@ def test_workload_matches_brute_force(spark, rows):
     assert set(got) == set(want)
     for name, load in want.items():
         assert got[name] == pytest.approx(load, rel=1e-12, abs=1e-12)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=register_rows)
+def test_all_periods_match_brute_force(spark, rows):
+    data = [
+        (1, i + 2, f"R{i}", y, t, m, f, "C", "G", w, *slots)
+        for i, (y, t, m, f, w, slots) in enumerate(rows)
+    ]
+    registers = spark.createDataFrame(data, CLASS_REGISTERS_SCHEMA)
+    roster = spark.createDataFrame([], STAFF_ROSTER_SCHEMA)
+    got = {
+        (r["academic_year"], r["term"], r["teacher"]): r["weekly_load"]
+        for r in hist.workload_all_periods(registers, roster).collect()
+    }
+    periods = {
+        (y, t)
+        for y, t, _, flag, _, _ in rows
+        if y is not None and t is not None and not (flag is not None and flag.strip().upper() == "SIM")
+    }
+    want = {
+        (y, t, name): load
+        for y, t in periods
+        for name, load in brute_force_loads(rows, y, t).items()
+    }
+    assert set(got) == set(want)
+    for key, load in want.items():
+        assert got[key] == pytest.approx(load, rel=1e-12, abs=1e-12)
