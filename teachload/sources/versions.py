@@ -44,8 +44,9 @@ def commit_version(
 ) -> None:
     """Writes ``df`` as version ``version`` of the table at ``base`` and commits it.
 
-    ``full`` marks a version holding every partition (a snapshot): readers of
-    the latest version per partition then ignore the versions before it.
+    ``full`` marks a version holding everything up to it (a snapshot: every
+    partition of an upserted table, every record of a log); readers then
+    ignore the versions before it.
     """
     attempt = uuid.uuid4().hex
     path = os.path.join(_data(base), f"version={int(version)}", f"attempt={attempt}")
@@ -80,16 +81,15 @@ def read_versions(
 ) -> DataFrame:
     """Rows of the committed versions (those below ``below`` when given).
 
-    With ``latest_by``, only the rows of the latest version that wrote each
-    value of that partition column are kept, reading from the last full
-    version on. ``schema`` lists the data and
+    Reading starts at the last full version, which holds everything before
+    it. With ``latest_by``, only the rows of the latest version that wrote
+    each value of that partition column are kept. ``schema`` lists the data and
     partition columns; the result has those columns, without the version.
     """
     versions = [(v, a, f) for v, a, f in committed_versions(spark, base) if below is None or v < below]
-    if latest_by is not None:
-        snapshots = [v for v, _, f in versions if f]
-        if snapshots:
-            versions = [x for x in versions if x[0] >= snapshots[-1]]
+    snapshots = [v for v, _, f in versions if f]
+    if snapshots:
+        versions = [x for x in versions if x[0] >= snapshots[-1]]
     if not versions:
         return spark.createDataFrame([], schema)
     paths = [os.path.join(_data(base), f"version={v}", f"attempt={a}") for v, a, _ in versions]

@@ -49,6 +49,10 @@ def _paths(state_dir: str) -> dict[str, str]:
 
 LANDING_SCHEMA = T.StructType([WORKBOOK_FILES_SCHEMA[c] for c in LANDING_COLUMNS])
 
+# Every this many batches the landing log is committed whole, so each batch
+# reads at most that many log versions.
+SNAPSHOT_EVERY = 50
+
 
 def current_exports(landings: DataFrame) -> DataFrame:
     """``path, file_id`` of the current export of every path among ``landings``."""
@@ -66,7 +70,12 @@ def apply_landings(
     """Applies one batch of landing records (see the module notes)."""
     spark = batch.sparkSession
     paths = _paths(state_dir)
-    commit_version(batch.select(*LANDING_COLUMNS), paths["ingested"], batch_id)
+    landings = batch.select(*LANDING_COLUMNS)
+    snapshot = batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0
+    if snapshot:
+        earlier = read_versions(spark, paths["ingested"], LANDING_SCHEMA, below=batch_id)
+        landings = earlier.unionByName(landings)
+    commit_version(landings, paths["ingested"], batch_id, full=snapshot)
     now = current_exports(read_versions(spark, paths["ingested"], LANDING_SCHEMA, below=batch_id + 1))
     before = current_exports(read_versions(spark, paths["ingested"], LANDING_SCHEMA, below=batch_id))
     fresh = broadcast_if_small(now.join(before, ["path", "file_id"], "left_anti").select("file_id"))

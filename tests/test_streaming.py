@@ -163,3 +163,27 @@ def test_workload_stream_snapshots_keep_the_same_result(spark, monkeypatch):
     everything = spark.createDataFrame([r for p in parts for r in p], CLASS_REGISTERS_SCHEMA)
     want = sorted(tuple(r) for r in hist.workload_all_periods(everything, roster).drop("load_units").collect())
     assert got == want
+
+
+def test_ingest_log_snapshots_keep_the_same_table(spark, monkeypatch):
+    from teachload.streaming import ingest_stream as ist
+
+    monkeypatch.setattr(ist, "SNAPSHOT_EVERY", 2)
+    run = tempfile.mkdtemp(prefix="ingest-")
+    landing, state = os.path.join(run, "landing"), os.path.join(run, "state")
+    # Made-up landings of one path, one file per batch, the newest landing third.
+    files = [
+        (1, "a.xlsx", ts(1), ts(1, 1), 10, ["Diários"]),
+        (2, "a.xlsx", ts(2), ts(2, 1), 10, ["Diários"]),
+        (5, "a.xlsx", ts(9), ts(3, 1), 10, ["Diários"]),
+        (3, "a.xlsx", ts(4), ts(4, 1), 10, ["Diários"]),
+        (4, "b.xlsx", ts(5), ts(5, 1), 10, ["Diários"]),
+    ]
+    registers = spark.createDataFrame(
+        [register(i, 2, "X", float(i), "Ana") for i in range(1, 6)], CLASS_REGISTERS_SCHEMA
+    )
+    for f in files:
+        spark.createDataFrame([f], WORKBOOK_FILES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    ist.start_register_ingest(spark, landing, registers, state).awaitTermination()
+    rows = sorted((r["file_id"], r["weekly_classes"]) for r in ist.current_register_table(spark, state).collect())
+    assert rows == [(4, 4.0), (5, 5.0)]
