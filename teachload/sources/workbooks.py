@@ -14,7 +14,11 @@ that is not the staff sheet when a workbook lists the staff sheet first).
 
 from __future__ import annotations
 
+import os
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from teachload.schema import (
@@ -116,3 +120,46 @@ def workbook_listing(spark: SparkSession, directory: str, pattern: str = "*.xlsx
     return list_workbooks(spark, directory, pattern).selectExpr(
         "path", "modificationTime AS modified_at", "length AS size_bytes"
     )
+
+
+def file_freshness(spark: SparkSession, expected_paths: list[str]) -> DataFrame:
+    """``path, modified_at, status`` of each expected file, from the storage listing.
+
+    The folders holding the expected files are listed with the ``binaryFile``
+    source (only path and modification time are read, never the content);
+    each expected path is ``present`` with its modification time or
+    ``missing``. A folder that does not exist lists nothing.
+    """
+    expected = list(dict.fromkeys(expected_paths))
+    wanted = spark.createDataFrame([(p, _plain(p)) for p in expected], "path string, _key string")
+    listings = []
+    for folder in sorted({os.path.dirname(p) or "." for p in expected}):
+        try:
+            listing = spark.read.format("binaryFile").load(folder)
+        except AnalysisException:
+            continue
+        listings.append(listing.select("path", "modificationTime"))
+    if not listings:
+        found = spark.createDataFrame([], "_key string, modified_at timestamp")
+    else:
+        union = listings[0]
+        for other in listings[1:]:
+            union = union.unionByName(other)
+        found = union.select(
+            F.regexp_replace("path", "^file:(//)?", "").alias("_key"),
+            F.col("modificationTime").alias("modified_at"),
+        )
+    return wanted.join(found, "_key", "left").select(
+        "path",
+        "modified_at",
+        F.when(F.col("modified_at").isNotNull(), F.lit("present")).otherwise(F.lit("missing")).alias("status"),
+    )
+
+
+def _plain(path: str) -> str:
+    """A path as the file listing shows it: local paths absolute and without scheme."""
+    if path.startswith("file:"):
+        return os.path.abspath("/" + path[len("file:"):].lstrip("/"))
+    if "://" in path:
+        return path
+    return os.path.abspath(path)

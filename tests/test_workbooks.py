@@ -202,3 +202,21 @@ def test_landing_a_workbook_folder(spark):
     assert [(r["teacher"], r["campus"], r["weekly_load"]) for r in report] == [
         (" ", None, 8 / 3), ("-", None, 8 / 3), ("Ana Souza", "CAMPUS-X", 8 / 3)
     ]
+
+
+def test_file_freshness_from_the_storage_listing(spark):
+    import datetime as dt
+
+    from teachload.sources.workbooks import file_freshness
+
+    folder = tempfile.mkdtemp(prefix="fresh-")
+    present = os.path.join(folder, "a.xlsx")
+    with open(present, "wb") as fh:
+        fh.write(b"made-up bytes")
+    stamp = dt.datetime(2025, 3, 7, 14, 5, tzinfo=dt.timezone.utc).timestamp()
+    os.utime(present, (stamp, stamp))
+    expected = [present, os.path.join(folder, "gone.xlsx"), os.path.join(folder, "no-dir", "b.xlsx")]
+    rows = {r["path"]: (r["status"], r["modified_at"]) for r in file_freshness(spark, expected).collect()}
+    assert rows[present][0] == "present"
+    assert rows[present][1].timestamp() == stamp  # collected as local wall time
+    assert rows[expected[1]] == ("missing", None) and rows[expected[2]] == ("missing", None)
