@@ -305,7 +305,8 @@ def load_change_between_periods(
     if period_to is None:
         period_to = wl.resolve_period(registers, None, None, include_partial)
     if period_from is None:
-        period_from = (period_to[0] - 1, period_to[1])
+        year, term = period_to
+        period_from = (None if year is None else year - 1, term)
     return hist.load_change_between_periods(registers, period_from, period_to, include_partial)
 
 
