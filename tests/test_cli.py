@@ -38,3 +38,8 @@ def test_jobs_on_tables_without_rows(spark):
         (0, None, None, None, 0, 0.0, 0, 0, 0.0, 0.0)
     ]
     assert tuple(jobs.default_period(spark, folder).first()) == (None, None, None)
+    for name in ("conform_registers", "workload_all_periods", "register_quality_report",
+                 "workbook_validation", "current_registers", "current_roster", "period_overview",
+                 "distinct_teachers_approx", "register_changes_between_exports",
+                 "teacher_identity_clusters", "frequent_slot_names_approx", "name_variant_groups"):
+        assert getattr(jobs, name)(spark, folder).count() == 0, name
