@@ -395,6 +395,12 @@ def unmatched_teachers(spark, source_dir, year=None, term=None, include_partial=
     return rost.unmatched_teachers(registers, read_roster(spark, source_dir), y, t, include_partial)
 
 
+def workload_by_person(spark, source_dir, year=None, term=None, include_partial=False):
+    """The period's loads per person: roster names linked by registration numbers."""
+    registers, y, t = _period(spark, source_dir, year, term, include_partial)
+    return rost.workload_by_person(registers, read_roster(spark, source_dir), y, t, include_partial)
+
+
 def teacher_identity_clusters(spark, source_dir) -> DataFrame:
     """Roster names grouped into persons by shared registration numbers."""
     return rost.teacher_identity_clusters(read_roster(spark, source_dir))

@@ -15,6 +15,7 @@ from teachload.operators.allocation import period_totals
 from teachload.operators.components import min_number_components
 from teachload.operators.roster import clean_roster_names, first_rows, placements
 from teachload.plans import sqlparts as sp
+from teachload.schema import UNITS_PER_CLASS
 
 ROSTER_ATTRIBUTES = ("registration", "campus", "sector", "posting", "regime")
 
@@ -103,6 +104,36 @@ def teacher_identity_clusters(roster: DataFrame) -> DataFrame:
     )
 
 
+def workload_by_person(
+    registers: DataFrame, roster: DataFrame, year: int, term: int, include_partial: bool = False
+) -> DataFrame:
+    """The period's loads summed per person rather than per exact name.
+
+    A person is a connected group of roster names sharing registration
+    numbers (``teacher_identity_clusters``); names of the period that belong
+    to no such group are left out (they stand alone in the workload report).
+    One row per person: ``person_id`` (least registration), how many of its
+    names carry load, the smallest of them, and the summed load.
+    """
+    persons = teacher_identity_clusters(roster).select("teacher", "person_id")
+    totals = period_totals(registers, year, term, include_partial)
+    return (
+        totals.join(persons, "teacher")
+        .groupBy("person_id")
+        .agg(
+            F.count(F.lit(1)).alias("names"),
+            F.min("teacher").alias("first_name"),
+            F.sum("load_units").alias("_u"),
+        )
+        .select(
+            "person_id",
+            "names",
+            "first_name",
+            (F.col("_u") / F.lit(float(UNITS_PER_CLASS))).alias("weekly_load"),
+        )
+    )
+
+
 # ---------------------------------------------------------------- SQL of the results
 
 
@@ -140,8 +171,9 @@ SELECT f.teacher, f.campus, f.sector, f.posting FROM first_roster f
 WHERE f.teacher NOT IN (SELECT teacher FROM totals)"""
 
 
-def teacher_identity_clusters_sql() -> str:
-    return f"""WITH RECURSIVE {_clean_roster_sql()},
+def _clusters_ctes() -> str:
+    """``lab(teacher, person_id)``: each linked roster name and its least registration."""
+    return f"""{_clean_roster_sql()},
 e AS (
   SELECT DISTINCT teacher, registration AS reg FROM roster
   WHERE teacher IS NOT NULL AND registration IS NOT NULL
@@ -152,7 +184,11 @@ reach(teacher, reg) AS (
   SELECT r.teacher, e2.reg FROM reach r
   JOIN e e1 ON e1.reg = r.reg JOIN e e2 ON e2.teacher = e1.teacher
 ),
-lab AS (SELECT teacher, min(reg) AS person_id FROM reach GROUP BY teacher)
+lab AS (SELECT teacher, min(reg) AS person_id FROM reach GROUP BY teacher)"""
+
+
+def teacher_identity_clusters_sql() -> str:
+    return f"""WITH RECURSIVE {_clusters_ctes()}
 SELECT teacher, person_id, count(*) OVER (PARTITION BY person_id) AS names_in_person FROM lab"""
 
 
@@ -175,3 +211,25 @@ WHERE t.teacher NOT IN (SELECT teacher FROM names)"""
 
 
 UNMATCHED_TEACHERS_SQL = unmatched_teachers_sql()
+
+
+def workload_by_person_sql(year=None, term=None, include_partial=False) -> str:
+    ctes = ",\n".join(
+        [
+            _clusters_ctes(),
+            sp.cleaned_registers_cte(include_partial),
+            sp.period_params_cte(year, term),
+            sp.period_rows_cte(),
+            sp.shares_cte(),
+            sp.assignments_cte(),
+            sp.totals_cte(),
+        ]
+    )
+    return f"""WITH RECURSIVE {ctes}
+SELECT l.person_id, count(*) AS names, min(t.teacher) AS first_name,
+       sum(t.load_units) / {sp.UNITS} AS weekly_load
+FROM totals t JOIN lab l ON t.teacher = l.teacher
+GROUP BY l.person_id"""
+
+
+WORKLOAD_BY_PERSON_SQL = workload_by_person_sql()

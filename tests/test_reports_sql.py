@@ -28,7 +28,7 @@ REPORTS = [
                "repeated_slot_registers", "unstaffed_registers", "staffing_profile",
                "course_load_totals", "teacher_course_counts", "name_variant_groups"]),
     (roster, ["roster_first_rows", "roster_conflicts", "idle_roster_teachers",
-              "unmatched_teachers", "teacher_identity_clusters"]),
+              "unmatched_teachers", "teacher_identity_clusters", "workload_by_person"]),
     (ingest, ["conform_registers", "conform_roster", "latest_exports", "current_registers",
               "current_roster", "workload_report_current", "workbook_validation",
               "landing_delay_report", "late_period_rows", "register_changes_between_exports",
