@@ -297,6 +297,11 @@ def period_catalog(spark, source_dir, include_partial=False) -> DataFrame:
     return hist.period_catalog(read_registers(spark, source_dir), include_partial)
 
 
+def load_change_all_periods(spark, source_dir, include_partial=False) -> DataFrame:
+    """Each teacher's load change from every period to the next one."""
+    return hist.load_change_all_periods(read_registers(spark, source_dir), include_partial)
+
+
 def load_change_between_periods(
     spark, source_dir, period_from=None, period_to=None, include_partial=False
 ) -> DataFrame:

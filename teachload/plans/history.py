@@ -240,6 +240,58 @@ def load_change_between_periods(
     )
 
 
+def load_change_all_periods(registers: DataFrame, include_partial: bool = False) -> DataFrame:
+    """Each teacher's load change from every period to the next one, in one pass.
+
+    Periods are ordered by (year, term); each consecutive pair is compared
+    like ``load_change_between_periods``. Every per-period total is tagged,
+    through the small broadcast table of pairs, as the ``from`` side of the
+    pair starting at its period and the ``to`` side of the pair ending there,
+    and one aggregate per (pair, teacher) gives both loads.
+    """
+    periods = small_period_table(kept_registers(registers, include_partial))
+    order = Window.orderBy("academic_year", "term")
+    pairs = periods.select(
+        F.col("academic_year").alias("from_year"),
+        F.col("term").alias("from_term"),
+        F.lead("academic_year").over(order).alias("to_year"),
+        F.lead("term").over(order).alias("to_term"),
+    ).where(F.col("to_year").isNotNull())
+    pair = ["from_year", "from_term", "to_year", "to_term"]
+    sides = F.broadcast(
+        pairs.select(
+            *pair,
+            F.inline(
+                F.array(
+                    F.struct(F.col("from_year").alias("academic_year"), F.col("from_term").alias("term"), F.lit(True).alias("is_from")),
+                    F.struct(F.col("to_year").alias("academic_year"), F.col("to_term").alias("term"), F.lit(False).alias("is_from")),
+                )
+            ),
+        )
+    )
+    totals = all_period_totals(registers, include_partial, periods)
+    tagged = totals.join(sides, list(PERIOD_KEYS))
+    agg = tagged.groupBy(*pair, "teacher").agg(
+        F.count_if("is_from").alias("_n1"),
+        F.count_if(~F.col("is_from")).alias("_n2"),
+        F.sum(F.when(F.col("is_from"), F.col("load_units"))).alias("_u1"),
+        F.sum(F.when(~F.col("is_from"), F.col("load_units"))).alias("_u2"),
+    )
+    load_from = F.when(F.col("_n1") > 0, F.col("_u1") / F.lit(U))
+    load_to = F.when(F.col("_n2") > 0, F.col("_u2") / F.lit(U))
+    return agg.select(
+        *pair,
+        "teacher",
+        load_from.alias("load_from"),
+        load_to.alias("load_to"),
+        (F.coalesce(load_to, F.lit(0.0)) - F.coalesce(load_from, F.lit(0.0))).alias("delta"),
+        F.when((F.col("_n1") > 0) & (F.col("_n2") > 0), F.lit("both"))
+        .when(F.col("_n2") > 0, F.lit("new"))
+        .otherwise(F.lit("gone"))
+        .alias("status"),
+    )
+
+
 # ---------------------------------------------------------------- SQL of the results
 
 
@@ -389,4 +441,38 @@ CAMPUS_CAPACITY_ALL_PERIODS_SQL = campus_capacity_all_periods_sql()
 OVERLOAD_HISTORY_SQL = overload_history_sql()
 ROSTER_COVERAGE_SQL = roster_coverage_sql()
 PERIOD_CATALOG_SQL = period_catalog_sql()
+def load_change_all_periods_sql(include_partial: bool = False) -> str:
+    U_ = sp.UNITS
+    return f"""WITH {all_period_ctes(include_partial)},
+pairs AS (
+  SELECT * FROM (
+    SELECT academic_year AS from_year, term AS from_term,
+           lead(academic_year) OVER (ORDER BY academic_year, term) AS to_year,
+           lead(term) OVER (ORDER BY academic_year, term) AS to_term
+    FROM periods)
+  WHERE to_year IS NOT NULL
+),
+tagged AS (
+  SELECT p.*, t.teacher, t.load_units, true AS is_from FROM pairs p
+  JOIN totals t ON t.academic_year = p.from_year AND t.term = p.from_term
+  UNION ALL
+  SELECT p.*, t.teacher, t.load_units, false AS is_from FROM pairs p
+  JOIN totals t ON t.academic_year = p.to_year AND t.term = p.to_term
+),
+agg AS (
+  SELECT from_year, from_term, to_year, to_term, teacher,
+         count(*) FILTER (WHERE is_from) AS n1, count(*) FILTER (WHERE NOT is_from) AS n2,
+         sum(load_units) FILTER (WHERE is_from) AS u1, sum(load_units) FILTER (WHERE NOT is_from) AS u2
+  FROM tagged GROUP BY from_year, from_term, to_year, to_term, teacher
+)
+SELECT from_year, from_term, to_year, to_term, teacher,
+       CASE WHEN n1 > 0 THEN u1 / {U_} END AS load_from,
+       CASE WHEN n2 > 0 THEN u2 / {U_} END AS load_to,
+       coalesce(CASE WHEN n2 > 0 THEN u2 / {U_} END, 0.0)
+         - coalesce(CASE WHEN n1 > 0 THEN u1 / {U_} END, 0.0) AS delta,
+       CASE WHEN n1 > 0 AND n2 > 0 THEN 'both' WHEN n2 > 0 THEN 'new' ELSE 'gone' END AS status
+FROM agg"""
+
+
 LOAD_CHANGE_BETWEEN_PERIODS_SQL = load_change_between_periods_sql()
+LOAD_CHANGE_ALL_PERIODS_SQL = load_change_all_periods_sql()

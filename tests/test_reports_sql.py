@@ -23,7 +23,7 @@ REPORTS = [
                 "sector_posting_workload", "capacity_by_regime"]),
     (history, ["workload_all_periods", "period_overview", "campus_capacity_all_periods",
                "overload_history", "roster_coverage", "period_catalog",
-               "load_change_between_periods"]),
+               "load_change_between_periods", "load_change_all_periods"]),
     (quality, ["flag_value_profile", "modality_variants", "register_quality_report",
                "repeated_slot_registers", "unstaffed_registers", "staffing_profile",
                "course_load_totals", "teacher_course_counts", "name_variant_groups"]),
