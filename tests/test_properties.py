@@ -210,3 +210,42 @@ def test_all_periods_match_brute_force(spark, rows):
     assert set(got) == set(want)
     for key, load in want.items():
         assert got[key] == pytest.approx(load, rel=1e-12, abs=1e-12)
+
+
+workload_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["CAMPUS-A", "CAMPUS-B", None]),
+        st.sampled_from(["UA1", "UA2", None]),
+        st.integers(min_value=-4, max_value=60).map(lambda h: h / 2),
+    ),
+    min_size=0,
+    max_size=20,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    rows=workload_rows,
+    campuses=st.sampled_from([(), ("CAMPUS-A",), ("CAMPUS-A", "CAMPUS-B")]),
+    load_range=st.sampled_from([None, (0.0, 12.0), (8.0, 16.0), (20.0, 40.0)]),
+)
+def test_capacity_summary_matches_brute_force(spark, rows, campuses, load_range):
+    # Made-up workload rows: one per teacher, loads in half classes.
+    data = [(f"T{i}", c, s, "P", w, w * 60) for i, (c, s, w) in enumerate(rows)]
+    workload = spark.createDataFrame(
+        data, "teacher string, campus string, sector string, posting string, weekly_load double, load_units double"
+    )
+    got = cap.capacity_summary(workload, list(campuses), load_range=load_range).first().asDict()
+    loads = [w for _, _, w in rows]
+    sel = [
+        w for c, _, w in rows
+        if (not campuses or c in campuses) and (load_range is None or load_range[0] <= w <= load_range[1])
+    ]
+    n, s = len(loads), len(sel)
+    assert got["teacher_count"] == n and got["selected"] == s
+    assert got["mean_load"] == (pytest.approx(sum(loads) / n) if n else None)
+    assert got["selected_pct"] == pytest.approx(100 * s / n if n else 0.0)
+    assert got["sel_mean_load"] == pytest.approx(sum(sel) / s if s else 0.0)
+    assert got["gap_12_total"] == pytest.approx(sum(w - 12 for w in sel), abs=1e-9)
+    assert got["gap_20_mean"] == pytest.approx(sum(w - 20 for w in sel) / s if s else 0.0, abs=1e-9)
+    assert got["courses_4"] == pytest.approx(-sum(w - 12 for w in sel) / 4, abs=1e-9)
