@@ -249,3 +249,17 @@ def test_capacity_summary_matches_brute_force(spark, rows, campuses, load_range)
     assert got["gap_12_total"] == pytest.approx(sum(w - 12 for w in sel), abs=1e-9)
     assert got["gap_20_mean"] == pytest.approx(sum(w - 20 for w in sel) / s if s else 0.0, abs=1e-9)
     assert got["courses_4"] == pytest.approx(-sum(w - 12 for w in sel) / 4, abs=1e-9)
+
+
+def test_rollup_levels_add_up(spark, source_dir):
+    rows = jobs.capacity_rollup(spark, source_dir).collect()
+    by_level = defaultdict(list)
+    for r in rows:
+        by_level[r["level"]].append(r)
+    assert len(by_level[0]) == 1
+    total = by_level[0][0]
+    for level in (1, 2, 3):
+        assert sum(r["teachers"] for r in by_level[level]) == total["teachers"]
+        assert sum(r["below_12"] for r in by_level[level]) == total["below_12"]
+        assert sum(r["total_load"] for r in by_level[level]) == pytest.approx(total["total_load"])
+    assert total["teachers"] == jobs.workload_report(spark, source_dir).count()
