@@ -33,8 +33,8 @@ TABLE_ROWS = 1_000_000
 
 
 def features(word: str) -> list[int]:
-    """The buckets of a lower-case word's features."""
-    parts = ["=" + word] + [f"{n}^{word[:n]}" for n in (4, 5, 6) if len(word) >= n]
+    """The buckets of a lower-case word's features: itself and, if it goes on, its beginnings."""
+    parts = ["=" + word] + [f"{n}^{word[:n]}" for n in (4, 5, 6) if len(word) >= n + 2]
     found = [xxhash.xxh32_intdigest(p.encode()) % (BUCKETS - 1) + 1 for p in parts]
     return found + [0] * (4 - len(found))
 
