@@ -55,10 +55,13 @@ class Shard:
         hashes = [run_hashes(w, phrase)[at] for w, at in zip(self.words, noted)]
         every = np.concatenate([*hashes, np.zeros(0, np.uint64)])
         recurring = np.setdiff1d(every, lone_phrases)
+        hits = [np.isin(own, recurring) for own in hashes]
+        #: Documents without a recurring phrase of their own have no recurring window.
+        self.streamed = [bool(hit.any()) for hit in hits]
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
         added = set()
-        for words, at, own in zip(self.words, noted, hashes):
-            for start, h in zip(at[np.isin(own, recurring)].tolist(), own[np.isin(own, recurring)].tolist()):
+        for words, at, own, hit in zip(self.words, noted, hashes, hits):
+            for start, h in zip(at[hit].tolist(), own[hit].tolist()):
                 if h not in added:
                     added.add(h)
                     self.automaton.add_word(self._codes(words[start : start + phrase]))
@@ -71,7 +74,7 @@ class Shard:
     def candidates(self, i: int) -> np.ndarray:
         """The windows of document ``i`` that hold a recurring phrase, by start."""
         words = self.words[i]
-        if len(words) < self.window or not len(self.automaton):
+        if not self.streamed[i]:
             return np.zeros(0, np.int64)
         ends = [end for end, _ in self.automaton.iter(self._codes(words))]
         found = np.zeros(len(words) + 1, np.int64)

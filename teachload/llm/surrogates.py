@@ -44,29 +44,46 @@ SYLLABLES = {
     "cyrillic": ["бал", "вер", "гор", "дан", "зор", "кал", "лам", "мир", "нор", "пол", "рад", "сол", "тар", "чер"],
 }
 _NAME = r"[^\W\d_a-zа-я][^\W\d_]+"
-PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
-    "access_key": r"\b(?:AKIA|ASIA)[A-Z0-9]{16}\b",
-    "secret": r"(?i:(?<=token)|(?<=password)|(?<=secret)|(?<=api_key))\s?[=:]\s?[\"']?[A-Za-z0-9+/_-]{8,}",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)",
-    "card": r"(?<!\d)(?:\d{4}[ -]?){3}\d{3,4}(?!\d)",
-    "ssn": r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]?\d{3,4}(?!\d)",
+_TITLE = {g: re.compile(rf"(?:{'|'.join(t)})\b\.?\s(?P<e>{_NAME}(?:\s{_NAME})?)") for g, t in TITLES.items()}
+#: Kinds by a character their texts must hold, and their patterns; the entity is group e.
+MARKED = {
+    "email": ("@", re.compile(r"(?<![\w.+-])(?P<e>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)")),
+    "secret": (
+        "=:",
+        re.compile(r"(?i:token|password|secret|api_key)\s?[=:]\s?[\"']?(?P<e>[A-Za-z0-9+/_-]{8,})"),
+    ),
+    "access_key": ("A", re.compile(r"(?P<e>A[KS]IA[A-Z0-9]{16})\b")),
+    "iban": ("0123456789", re.compile(r"(?P<e>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b")),
 }
-#: What a text with an entity has at least; tells most texts apart without Python.
-HINT = r"@|\d[ .)-]{0,2}\d[\d .()-]{5}|AKIA|ASIA|[A-Z]{2}\d{2}|(?i:token|password|secret|api_key)|" + "|".join(
-    rf"\b{t}\b" for titles in TITLES.values() for t in titles
+#: Digits with what may stand between them; NUMERIC is looked for only inside.
+NUMBERS = re.compile(r"[+(\d][\d .()-]{6,}")
+_OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+NUMERIC = re.compile(
+    rf"(?P<ip>(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d))"
+    r"|(?P<card>(?<!\d)(?:\d{4}[ -]?){3}\d{3,4}(?!\d))"
+    r"|(?P<ssn>(?<!\d)\d{3}-\d{2}-\d{4}(?!\d))"
+    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]+\d{3,4}[ .-]?\d{3,4}(?!\d))"
 )
-
-
-def _finder() -> re.Pattern:
-    """One pattern for all kinds, each in a group of its name; names by gender."""
-    kinds = [f"(?P<{k}>{p})" for k, p in PATTERNS.items()]
-    for gender, titles in TITLES.items():
-        behind = "|".join(rf"(?<=\b{t}\s)|(?<=\b{t}\.\s)" for t in titles)
-        kinds.append(f"(?P<name_{gender}>(?:{behind}){_NAME}(?:\\s{_NAME})?)")
-    return re.compile("|".join(kinds))
+#: Texts without any of these have no entities; Spark's own functions tell.
+HINTS = ("[0-9@=:]", r"[FHMSГг](?:r|s|rs|iss|me|adame|onsieur|rau|err|eñor|eñora|ra|осподин|оспожа|-н|-жа)\b[. ]")
+
+
+def find_entities(text: str) -> list[tuple[int, int, str]]:
+    """``start, end, kind`` of each entity, in order and without overlaps."""
+    found = []
+    for kind, (marks, pattern) in MARKED.items():
+        if any(mark in text for mark in marks):
+            found += [(*m.span("e"), kind) for m in pattern.finditer(text)]
+    for run in NUMBERS.finditer(text):
+        found += [(*m.span(), m.lastgroup) for m in NUMERIC.finditer(text, *run.span())]
+    for gender, pattern in _TITLE.items():
+        found += [(*m.span("e"), f"name_{gender}") for m in pattern.finditer(text)]
+    kept, end = [], 0
+    for entity in sorted(found, key=lambda e: (e[0], -e[1])):
+        if entity[0] >= end:
+            kept.append(entity)
+            end = entity[1]
+    return kept
 
 
 def canonical(kind: str, found: str) -> str:
@@ -75,8 +92,6 @@ def canonical(kind: str, found: str) -> str:
         return re.sub(r"\D", "", found)
     if kind == "iban":
         return found.replace(" ", "")
-    if kind == "secret":
-        return re.sub(r"^\s?[=:]\s?[\"']?", "", found)
     if kind == "email" or kind.startswith("name"):
         return " ".join(found.casefold().split())
     return found
@@ -142,8 +157,6 @@ def in_form_of(kind: str, found: str, surrogate: str) -> str:
     if kind in ("phone", "card", "ssn", "iban"):
         rest = iter(surrogate)
         return "".join(next(rest, "") if c.isalnum() else c for c in found)
-    if kind == "secret":
-        return found[: len(found) - len(surrogate)] + surrogate
     if kind.startswith("name"):
         return surrogate.upper() if found.isupper() else surrogate.title()
     return surrogate
@@ -153,12 +166,11 @@ def _entities(docs: DataFrame) -> DataFrame:
     """``row_key, kind, value``: the distinct entities of each row."""
 
     def run(batches):
-        finder = _finder()
         for batch in batches:
             rows = [
                 (key, kind, value)
                 for key, text in zip(batch["row_key"], batch["text"])
-                for kind, value in {(m.lastgroup, canonical(m.lastgroup, m[0])) for m in finder.finditer(text)}
+                for kind, value in {(k, canonical(k, text[a:b])) for a, b, k in find_entities(text)}
             ]
             yield pd.DataFrame(rows, columns=["row_key", "kind", "value"])
 
@@ -200,7 +212,7 @@ def replace_entities(
     """
     columns = [c for c in docs.columns if c != count_col]
     text = F.col(text_col)
-    hinted = F.coalesce(text.rlike(HINT), F.lit(False))
+    hinted = F.coalesce(text.rlike(HINTS[0]) | text.rlike(HINTS[1]), F.lit(False))
     plain = docs.where(~hinted).select(*columns, F.lit(0).alias(count_col))
     marked = docs.where(hinted).select(
         F.struct(*columns).alias("row"), text.alias("text"), F.xxhash64(text).alias("row_key")
@@ -213,15 +225,18 @@ def replace_entities(
 
     @F.pandas_udf("struct<text:string,n:int>")
     def rewritten(text: pd.Series, table: pd.Series) -> pd.DataFrame:
-        finder, out = _finder(), []
+        out = []
         for whole, rows in zip(text, table):
-            known = {tuple(x[:2]): x[2] for x in (r.split("\x1f") for r in (rows if rows is not None else []))}
-
-            def surrogate(m, known=known):
-                kind = m.lastgroup
-                return in_form_of(kind, m[0], known[kind, canonical(kind, m[0])])
-
-            out.append(finder.subn(surrogate, whole) if known else (whole, 0))
+            if rows is None:
+                out.append((whole, 0))
+                continue
+            known = {tuple(r[:2]): r[2] for r in (row.split("\x1f") for row in rows)}
+            parts, at, entities = [], 0, find_entities(whole)
+            for start, end, kind in entities:
+                found = whole[start:end]
+                parts += [whole[at:start], in_form_of(kind, found, known[kind, canonical(kind, found)])]
+                at = end
+            out.append(("".join([*parts, whole[at:]]), len(entities)))
         return pd.DataFrame(out, columns=["text", "n"])
 
     changed = marked.join(by_row, "row_key", "left").withColumn("new", rewritten("text", "table"))
