@@ -55,8 +55,8 @@ class ChunkTable:
         new = list({chunk for chunks in cut for chunk in chunks if chunk not in self.ids})
         # The processor puts a marker before each text, which stands for the first space here.
         self.ids.update(zip(new, self.processor.encode([c[1:] for c in new], num_threads=1)))
-        if " " in self.ids:
-            self.ids[" "] = [self.processor.piece_to_id(MARK)]
+        # An empty text would get no marker at all.
+        self.ids.update((c, [self.processor.piece_to_id(MARK)]) for c in new if len(c) == 1)
         ids = self.ids
         return [[i for chunk in chunks for i in ids[chunk]] for chunks in cut]
 

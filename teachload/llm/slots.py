@@ -82,7 +82,7 @@ def shard_records(
 ) -> DataFrame:
     """``id, size, text_crc32, shard, slot, virtual_slot``: a place for every record.
 
-    ``size`` is the text's bytes plus ``overhead``; a null text has none. Shards
+    ``size`` is the text's bytes plus ``overhead``; a null text counts as empty. Shards
     come out near equal in bytes. Records with equal texts share a virtual slot
     and so a shard, unless together they outweigh half a shard: there are fewer
     such texts than twice the shards, and their records spread by id. ``slot``
@@ -90,11 +90,11 @@ def shard_records(
     start from; without one the slots are first dealt out in turn. The edited map
     is stored as ``version``.
     """
-    text = F.col(text_col)
+    text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
         F.col(id_col).alias("id"),
-        (F.coalesce(F.octet_length(text), F.lit(0)) + F.lit(overhead)).cast("long").alias("size"),
-        F.crc32(F.coalesce(text, F.lit("")).cast("binary")).alias("text_crc32"),
+        (F.octet_length(text) + F.lit(overhead)).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
         F.xxhash64(text).alias("content"),
     )
     rows = write_table(rows, "record_sizes")
