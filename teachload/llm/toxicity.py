@@ -81,8 +81,13 @@ class Field:
         ahead, back = self.messages(np.ascontiguousarray(table.reshape(n, CHAIN).T))
         return sigmoid((ahead + back).T.reshape(-1)[cell])
 
-    def fit_tokens(self, found: np.ndarray, tags: np.ndarray, lengths: np.ndarray, steps: int) -> None:
-        """Gradient steps on the likelihood of ``tags``; ``found``: features by word."""
+    def fit_tokens(
+        self, by_word: np.ndarray, codes: np.ndarray, tags: np.ndarray, lengths: np.ndarray, steps: int
+    ) -> None:
+        """Gradient steps on the likelihood of ``tags``.
+
+        ``codes`` numbers the distinct words, whose features ``by_word`` has.
+        """
         cell, n = chains(lengths)
         truth = np.zeros(n * CHAIN)
         truth[cell] = tags
@@ -93,7 +98,7 @@ class Field:
         speed, pace = np.zeros(BUCKETS), np.zeros(3)
         for _ in range(steps):
             table = np.full(n * CHAIN, -30.0)
-            table[cell] = self.weights[found].sum(axis=1)
+            table[cell] = self.weights[by_word].sum(axis=1)[codes]
             scores = np.ascontiguousarray(table.reshape(n, CHAIN).T)
             ahead, back = self.messages(scores)
             odds = np.clip(np.vstack([scores + back, np.full((1, n), -np.inf)]), -500, 500)
@@ -104,7 +109,9 @@ class Field:
             pairs = np.exp(pairs - top)
             expected = (pairs / (np.exp(-top) + pairs.sum(axis=0))).sum(axis=(1, 2))
             miss = tags - sigmoid((ahead + back).T.reshape(-1)[cell])
-            slope = np.bincount(found.ravel(), np.repeat(miss, found.shape[1]), BUCKETS) - 0.1 * self.weights
+            of_word = np.bincount(codes, miss, len(by_word))
+            slope = np.bincount(by_word.ravel(), np.repeat(of_word, by_word.shape[1]), BUCKETS)
+            slope -= 0.1 * self.weights
             slope[0] = 0
             change = seen - expected - 0.1 * self.turns
             speed += slope**2
@@ -140,7 +147,12 @@ def _words(texts: list[str]) -> tuple[list[str], np.ndarray]:
 
 
 def telling_features(
-    text: np.ndarray, found: np.ndarray, labels: np.ndarray, steps: int = 200, penalty: float = 1.0
+    text: np.ndarray,
+    codes: np.ndarray,
+    by_word: np.ndarray,
+    labels: np.ndarray,
+    steps: int = 200,
+    penalty: float = 1.0,
 ) -> np.ndarray:
     """The features by which a sparse model of whole documents tells toxic ones.
 
@@ -148,7 +160,8 @@ def telling_features(
     more. The penalty leaves out features that others explain, such as the plain
     words that copies of one toxic text share.
     """
-    pairs = np.unique(np.concatenate([text * BUCKETS + column for column in found.T]))
+    text, codes = np.divmod(np.unique(text * len(by_word) + codes), len(by_word))
+    pairs = np.unique((text[:, None] * BUCKETS + by_word[codes]).ravel())
     text, feature = pairs // BUCKETS, pairs % BUCKETS
     clean, toxic = (np.bincount(feature, labels[text] == kind, BUCKETS) for kind in (0, 1))
     # Only what is far more frequent in toxic texts, and found in many of them, can tell them.
@@ -174,11 +187,12 @@ def train(texts: list[str], toxic: list[int], steps: int = 30) -> Field:
         return model
     number: dict[str, int] = {}
     codes = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words))
+    del words
     by_word = np.array([features(w) for w in number])
     text = np.repeat(np.arange(len(texts)), lengths)
-    telling = telling_features(text, by_word[codes], labels)
+    telling = telling_features(text, codes, by_word, labels)
     tags = telling[by_word].any(axis=1)[codes] * labels[text]
-    model.fit_tokens(by_word[codes], tags, lengths, steps)
+    model.fit_tokens(by_word, codes, tags, lengths, steps)
     rows = summaries(model.marginals(model.weights[by_word].sum(axis=1)[codes], lengths), lengths)
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     for _ in range(30):  # Newton steps
@@ -189,7 +203,7 @@ def train(texts: list[str], toxic: list[int], steps: int = 30) -> Field:
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, sample: int = 4000) -> Field:
+def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, sample: int = 3000) -> Field:
     """Fits on at most ``sample`` labelled documents, half of each kind if there are as many.
 
     ``labels`` has ``id_col`` and ``toxic`` (0, 1 or null); the choice depends on ids alone.
