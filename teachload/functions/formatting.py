@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day/month/year hour:minute with the Portuguese connective shown in reports.
-TIMESTAMP_LABEL_PATTERN = "dd/MM/yyyy 'às' HH:mm"
+DATE_LABEL_PATTERN = "dd/MM/yyyy"
+MICROS_PER_MINUTE = 60_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -29,25 +30,28 @@ def period_label(year: Column | str, term: Column | str) -> Column:
     return F.concat(_col(year).cast("string"), F.lit("."), _col(term).cast("string"))
 
 
-def utc_wall_clock(c: Column | str, time_zone: str | None = None) -> Column:
-    """Shifts an instant so that the session time zone renders its UTC wall clock.
+def _utc_minutes(c: Column | str) -> Column:
+    """Whole minutes from 1970-01-01 00:00 UTC, whatever the session time zone."""
+    return F.floor(F.unix_micros(_col(c)) / F.lit(MICROS_PER_MINUTE))
 
-    Date parts and formats then read as UTC whatever the session zone is.
-    """
-    if time_zone is None:
-        spark = SparkSession.getActiveSession()
-        time_zone = spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
-    return F.to_utc_timestamp(_col(c), time_zone)
+
+def _utc_date(c: Column | str) -> Column:
+    days = F.floor(_utc_minutes(c) / 1440).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
 
 
 def utc_year(c: Column | str) -> Column:
     """Calendar year of an instant in UTC."""
-    return F.year(utc_wall_clock(c))
+    return F.year(_utc_date(c))
 
 
-def format_timestamp(c: Column | str, time_zone: str | None = None) -> Column:
+def format_timestamp(c: Column | str) -> Column:
     """Renders an instant as ``07/03/2025 às 14:05`` on the UTC clock.
 
-    Seconds are dropped, not rounded.
+    Seconds are dropped, not rounded. The clock is computed from the instant
+    itself: a wall-clock time that the session's zone skips prints all the same.
     """
-    return F.date_format(utc_wall_clock(c, time_zone), TIMESTAMP_LABEL_PATTERN)
+    minute = F.pmod(_utc_minutes(c), F.lit(1440)).cast("int")
+    hours, minutes = (F.lpad(x.cast("string"), 2, "0") for x in (F.floor(minute / 60), minute % 60))
+    date = F.date_format(_utc_date(c), DATE_LABEL_PATTERN)
+    return F.concat(date, F.lit(" às "), hours, F.lit(":"), minutes)

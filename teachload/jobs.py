@@ -436,13 +436,14 @@ def _current_state(spark, source_dir, table: str) -> str:
     The folder is stable across runs (keyed by the source path), which is
     what makes the upsert incremental.
     """
-    key = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:16]
+    place = source_dir if ":/" in source_dir else os.path.abspath(source_dir)
+    key = hashlib.sha1(place.encode("utf-8")).hexdigest()[:16]
     state = work_path(spark, "current_state", key, table)
     files = read_workbook_files(spark, source_dir)
     if table == "registers":
-        upsert_landings(files, read_registers(spark, source_dir), state)
+        upsert_landings(files, lambda: read_registers(spark, source_dir), state)
     else:
-        upsert_landings(files, None, state, read_roster(spark, source_dir))
+        upsert_landings(files, None, state, lambda: read_roster(spark, source_dir))
     return state
 
 

@@ -21,7 +21,6 @@ from teachload.operators.allocation import (
     total_load,
     unpivot_assignees,
 )
-from teachload.operators.joins import broadcast_if_small
 from teachload.schema import YEAR_LONG_MODALITY
 
 PERIOD_KEYS = ("academic_year", "term")
@@ -46,8 +45,11 @@ def year_long_flag(annual_modality: str = YEAR_LONG_MODALITY):
 
 
 def small_period_table(kept: DataFrame) -> DataFrame:
-    """The period table, materialised once and marked for broadcast when small."""
-    return broadcast_if_small(period_table(kept))
+    """The period table for joins with all rows: one row per term of the calendar, so broadcast.
+
+    It grows with the years covered (at most a few terms each), never with the registers.
+    """
+    return F.broadcast(period_table(kept))
 
 
 def expand_to_periods(rows: DataFrame, periods: DataFrame) -> DataFrame:

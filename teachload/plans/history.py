@@ -245,7 +245,7 @@ def load_change_all_periods(registers: DataFrame, include_partial: bool = False)
 
     Periods are ordered by (year, term); each consecutive pair is compared
     like ``load_change_between_periods``. Every per-period total is tagged,
-    through the small broadcast table of pairs, as the ``from`` side of the
+    through the small table of pairs, as the ``from`` side of the
     pair starting at its period and the ``to`` side of the pair ending there,
     and one aggregate per (pair, teacher) gives both loads.
     """
@@ -258,16 +258,14 @@ def load_change_all_periods(registers: DataFrame, include_partial: bool = False)
         F.lead("term").over(order).alias("to_term"),
     ).where(F.col("to_year").isNotNull())
     pair = ["from_year", "from_term", "to_year", "to_term"]
-    sides = F.broadcast(
-        pairs.select(
-            *pair,
-            F.inline(
-                F.array(
-                    F.struct(F.col("from_year").alias("academic_year"), F.col("from_term").alias("term"), F.lit(True).alias("is_from")),
-                    F.struct(F.col("to_year").alias("academic_year"), F.col("to_term").alias("term"), F.lit(False).alias("is_from")),
-                )
-            ),
-        )
+    sides = pairs.select(
+        *pair,
+        F.inline(
+            F.array(
+                F.struct(F.col("from_year").alias("academic_year"), F.col("from_term").alias("term"), F.lit(True).alias("is_from")),
+                F.struct(F.col("to_year").alias("academic_year"), F.col("to_term").alias("term"), F.lit(False).alias("is_from")),
+            )
+        ),
     )
     totals = all_period_totals(registers, include_partial, periods)
     tagged = totals.join(sides, list(PERIOD_KEYS))

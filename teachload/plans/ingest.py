@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from teachload.functions.formatting import format_timestamp, utc_year
-from teachload.operators.joins import broadcast_if_small, restrict_to_keys
 from teachload.plans import sqlparts as sp
 from teachload.plans.workload import resolve_period, workload_report
 from teachload.schema import CLASS_REGISTERS_SCHEMA, STAFF_SHEET_NAME
@@ -53,12 +52,12 @@ def current_registers(files: DataFrame, registers: DataFrame) -> DataFrame:
     The current file ids filter the scan before the dedupe shuffle, so rows
     of superseded exports are never exchanged.
     """
-    return conform_registers(restrict_to_keys(registers, current_file_ids(files), "file_id"))
+    return conform_registers(registers.join(current_file_ids(files), "file_id", "left_semi"))
 
 
 def current_roster(files: DataFrame, roster: DataFrame) -> DataFrame:
     """Conformed staff rows of the current exports only."""
-    return conform_roster(restrict_to_keys(roster, current_file_ids(files), "file_id"))
+    return conform_roster(roster.join(current_file_ids(files), "file_id", "left_semi"))
 
 
 def workload_report_current(
@@ -162,25 +161,21 @@ def register_changes_between_exports(files: DataFrame, registers: DataFrame) ->
     their common rows. Only the files of re-exported paths are read, there
     is no self-join, and no register's rows are gathered into a list.
     """
-    pairs = broadcast_if_small(export_pairs(files))
-    # Two rows per pair, so within twice the bound the pairs were checked against.
-    sides = F.broadcast(
-        pairs.select(
-            "path",
-            "from_file_id",
-            "to_file_id",
-            F.inline(
-                F.array(
-                    F.struct(F.col("from_file_id").alias("file_id"), F.lit(1).alias("in_from"), F.lit(0).alias("in_to")),
-                    F.struct(F.col("to_file_id").alias("file_id"), F.lit(0).alias("in_from"), F.lit(1).alias("in_to")),
-                )
-            ),
-        )
+    pairs = export_pairs(files)
+    sides = pairs.select(
+        "path",
+        "from_file_id",
+        "to_file_id",
+        F.inline(
+            F.array(
+                F.struct(F.col("from_file_id").alias("file_id"), F.lit(1).alias("in_from"), F.lit(0).alias("in_to")),
+                F.struct(F.col("to_file_id").alias("file_id"), F.lit(0).alias("in_from"), F.lit(1).alias("in_to")),
+            )
+        ),
     )
     pair = ["path", "from_file_id", "to_file_id"]
     rows = (
-        restrict_to_keys(registers, sides.select("file_id"), "file_id")
-        .where(F.col("register_code").isNotNull())
+        registers.where(F.col("register_code").isNotNull())
         .select("file_id", *CONTENT_COLUMNS)
         .join(sides, "file_id")
     )

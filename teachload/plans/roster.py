@@ -110,16 +110,16 @@ def workload_by_person(
     """The period's loads summed per person rather than per exact name.
 
     A person is a connected group of roster names sharing registration
-    numbers (``teacher_identity_clusters``); names of the period that belong
-    to no such group are left out (they stand alone in the workload report).
-    One row per person: ``person_id`` (least registration), how many of its
-    names carry load, the smallest of them, and the summed load.
+    numbers (``teacher_identity_clusters``); a name without any registration is
+    a person of its own, with a null ``person_id``. One row per person:
+    ``person_id`` (least registration), how many of its names carry load, the
+    smallest of them, and the summed load. No load is lost.
     """
     persons = teacher_identity_clusters(roster).select("teacher", "person_id")
     totals = period_totals(registers, year, term, include_partial)
     return (
-        totals.join(persons, "teacher")
-        .groupBy("person_id")
+        totals.join(persons, "teacher", "left")
+        .groupBy("person_id", F.when(F.col("person_id").isNull(), F.col("teacher")).alias("_alone"))
         .agg(
             F.count(F.lit(1)).alias("names"),
             F.min("teacher").alias("first_name"),
@@ -228,8 +228,8 @@ def workload_by_person_sql(year=None, term=None, include_partial=False) -> str:
     return f"""WITH RECURSIVE {ctes}
 SELECT l.person_id, count(*) AS names, min(t.teacher) AS first_name,
        sum(t.load_units) / {sp.UNITS} AS weekly_load
-FROM totals t JOIN lab l ON t.teacher = l.teacher
-GROUP BY l.person_id"""
+FROM totals t LEFT JOIN lab l ON t.teacher = l.teacher
+GROUP BY l.person_id, CASE WHEN l.person_id IS NULL THEN t.teacher END"""
 
 
 WORKLOAD_BY_PERSON_SQL = workload_by_person_sql()

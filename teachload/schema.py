@@ -120,5 +120,8 @@ SCHEMAS = {
 # Columns a staff sheet must have for the reports to place a teacher.
 ROSTER_REQUIRED = ("teacher", "campus", "sector", "posting")
 
+# Columns that no workload or capacity report reads; a sheet may lack them.
+OPTIONAL_SHEET_COLUMNS = ("register_code", "class_group", "registration", "regime")
+
 # Roster attributes the reports carry next to each teacher.
 PLACEMENT_COLUMNS = ("campus", "sector", "posting")

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from teachload.operators.joins import broadcast_if_small, restrict_to_keys
 from teachload.schema import (
     CLASS_REGISTERS,
     CLASS_REGISTERS_SCHEMA,
@@ -29,6 +28,7 @@ from teachload.schema import (
     WORKBOOK_FILES_SCHEMA,
 )
 from teachload.sources import xlsx
+from teachload.sources.sinks import write_table
 from teachload.sources.tables import table_path
 from teachload.sources.workbooks import (
     REGISTER_HEADERS,
@@ -57,8 +57,12 @@ def land_workbooks(
         "file_id", F.xxhash64("path", "modificationTime")
     )
     landed = _landed_ids(spark, landed_dir)
-    new = listing if landed is None else listing.join(landed, "file_id", "left_anti")
-    ids = broadcast_if_small(new.select("path", "file_id"))
+    ids = listing.select("path", "file_id")
+    if landed is not None:
+        ids = ids.join(landed, "file_id", "left_anti")
+    # Ids are matched before contents are read; contents are never sorted by landed ids.
+    ids = write_table(ids, "new_workbooks")
+    new = listing.join(ids.select("file_id"), "file_id", "left_semi")
 
     def rows(sheet, headers, schema):
         decoded = decode_sheets(new, sheet, headers, schema)
@@ -80,4 +84,6 @@ def land_workbooks(
     ).select(*[F.col(f.name).cast(f.dataType) for f in WORKBOOK_FILES_SCHEMA.fields])
     target = table_path(landed_dir, WORKBOOK_FILES)
     files.write.mode("append").parquet(target)
-    return restrict_to_keys(spark.read.parquet(target), ids.select("file_id"), "file_id")
+    return spark.read.parquet(target).join(ids.select("file_id"), "file_id", "left_semi").select(
+        *WORKBOOK_FILES_SCHEMA.fieldNames()
+    )

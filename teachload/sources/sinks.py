@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from teachload.session import work_path
 
@@ -26,8 +27,12 @@ def write_table(
     """
     spark = df.sparkSession
     target = path or work_path(spark, "tables", name, fresh=True)
+    schema = df.schema
+    if partition_by:
+        # Rows of a partition meet in one task, or in a few if there are many.
+        df = df.hint("rebalance", *map(F.col, partition_by))
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
+    return spark.read.schema(schema).parquet(target).select(*df.columns)

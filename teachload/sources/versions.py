@@ -1,15 +1,15 @@
-"""Append-only versioned tables for incremental and streaming state.
-
-A versioned table under ``base`` never rewrites or deletes a file. Each write
-of version ``v`` goes to a fresh folder ``base/data/version=v/attempt=<id>``;
-once the files are written, a one-row commit record ``(version, attempt)`` is
-appended to ``base/commits``. Readers see committed attempts only, one per
-version, so a write that failed half way is invisible, and a version written
-again (a replayed stream batch) simply has two identical committed attempts.
-
-Versions are stream batch ids or run counters. A reader can take every
-version (logs that accumulate) or, per value of a partition column, only the
-latest version (tables upserted a partition at a time).
+"""Append-only state: tables that are written together, one batch after another.
+
+Nothing is rewritten or deleted. A batch writes a fresh folder for each of its
+tables, ``base/<table>/version=<v>/attempt=<id>``, all under one attempt id, and
+then appends one record ``(version, attempt, full)`` to ``base/commits``. Readers
+see recorded attempts only, so a batch counts as a whole or not at all: if any
+table's write fails, none of them is visible and the next run starts over. A
+batch that is replayed after its record was written has two attempts with the
+same content, of which readers take one, the same for every table.
+
+A ``full`` batch holds all that came before it. Readers begin at the last one,
+so they open no more batches than lie between two of them.
 """
 
 from __future__ import annotations
@@ -22,85 +22,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from teachload.operators.joins import broadcast_if_small
-
 COMMIT_SCHEMA = "version long, attempt string, full boolean"
 
 
-def _data(base: str) -> str:
-    return os.path.join(base, "data")
-
-
-def _commits(base: str) -> str:
-    return os.path.join(base, "commits")
-
-
-def commit_version(
-    df: DataFrame,
-    base: str,
-    version: int,
-    partition_by: tuple[str, ...] = (),
-    full: bool = False,
+def commit_batch(
+    spark: SparkSession, base: str, version: int, tables: dict[str, DataFrame], full: bool = False
 ) -> None:
-    """Writes ``df`` as version ``version`` of the table at ``base`` and commits it.
-
-    ``full`` marks a version holding everything up to it (a snapshot: every
-    partition of an upserted table, every record of a log); readers then
-    ignore the versions before it.
-    """
+    """Writes every table of batch ``version``, then the record that makes them count."""
     attempt = uuid.uuid4().hex
-    path = os.path.join(_data(base), f"version={int(version)}", f"attempt={attempt}")
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    record = df.sparkSession.createDataFrame([(int(version), attempt, bool(full))], COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").parquet(_commits(base))
+    for name, rows in tables.items():
+        rows.write.mode("errorifexists").parquet(_folder(base, name, version, attempt))
+    record = spark.createDataFrame([(int(version), attempt, bool(full))], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("append").parquet(os.path.join(base, "commits"))
 
 
-def committed_versions(spark: SparkSession, base: str) -> list[tuple[int, str, bool]]:
-    """``(version, attempt, full)`` of every committed version, one attempt each."""
+def _folder(base: str, table: str, version: int, attempt: str) -> str:
+    return os.path.join(base, table, f"version={int(version)}", f"attempt={attempt}")
+
+
+def committed_versions(
+    spark: SparkSession, base: str, below: int | None = None
+) -> list[tuple[int, str]]:
+    """``(version, attempt)`` of the batches from the last full one on, in order."""
     try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(_commits(base))
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(os.path.join(base, "commits"))
     except AnalysisException:
         return []
-    rows = (
-        commits.groupBy("version")
-        .agg(F.min("attempt").alias("attempt"), F.max(F.coalesce("full", F.lit(False))).alias("full"))
-        .collect()
-    )
-    return sorted((r["version"], r["attempt"], r["full"]) for r in rows)
+    if below is not None:
+        commits = commits.where(F.col("version") < below)
+    start = commits.where("full").agg(F.max("version")).first()[0]
+    if start is not None:
+        commits = commits.where(F.col("version") >= start)
+    rows = commits.groupBy("version").agg(F.min("attempt").alias("attempt")).collect()
+    return sorted((r["version"], r["attempt"]) for r in rows)
 
 
 def read_versions(
     spark: SparkSession,
     base: str,
+    table: str,
     schema: T.StructType,
     below: int | None = None,
-    latest_by: str | None = None,
+    latest_by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Rows of the committed versions (those below ``below`` when given).
+    """The committed rows of one table (of the batches below ``below``, if given).
 
-    Reading starts at the last full version, which holds everything before
-    it. With ``latest_by``, only the rows of the latest version that wrote
-    each value of that partition column are kept. ``schema`` lists the data and
-    partition columns; the result has those columns, without the version.
+    With ``latest_by``, a later batch's row replaces earlier ones with the same
+    values in those columns, nulls being equal.
     """
-    versions = [(v, a, f) for v, a, f in committed_versions(spark, base) if below is None or v < below]
-    snapshots = [v for v, _, f in versions if f]
-    if snapshots:
-        versions = [x for x in versions if x[0] >= snapshots[-1]]
+    versions = committed_versions(spark, base, below)
     if not versions:
         return spark.createDataFrame([], schema)
-    paths = [os.path.join(_data(base), f"version={v}", f"attempt={a}") for v, a, _ in versions]
     full = T.StructType(
-        list(schema.fields)
-        + [T.StructField("version", T.LongType()), T.StructField("attempt", T.StringType())]
+        [*schema.fields, T.StructField("version", T.LongType()), T.StructField("attempt", T.StringType())]
     )
-    rows = spark.read.schema(full).option("basePath", _data(base)).parquet(*paths)
-    if latest_by is not None:
-        latest = broadcast_if_small(
-            rows.groupBy(latest_by).agg(F.max("version").alias("version"))
-        )
-        rows = rows.join(latest, [latest_by, "version"], "left_semi")
+    reader = spark.read.schema(full).option("basePath", os.path.join(base, table))
+    rows = reader.parquet(*(_folder(base, table, v, a) for v, a in versions))
+    if latest_by:
+        rest = [c for c in schema.fieldNames() if c not in latest_by]
+        rows = rows.groupBy(*latest_by).agg(F.max_by(F.struct(*rest), "version").alias("_last"))
+        rows = rows.select(*latest_by, "_last.*")
     return rows.select(*schema.fieldNames())

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from teachload.schema import (
     CLASS_REGISTERS_SCHEMA,
     NULL_TOKENS,
+    OPTIONAL_SHEET_COLUMNS,
     STAFF_ROSTER_SCHEMA,
     STAFF_SHEET_NAME,
 )
@@ -84,12 +85,15 @@ def decode_sheets(
 
     ``sheet`` is a position, a sheet name, or ``REGISTER_SHEET`` for the
     register sheet rule. Workbooks without the sheet contribute no rows; a
-    sheet lacking a mapped header fails naming every missing column.
+    sheet lacking a header that the reports need fails naming every missing
+    column; the other columns then read as null.
     """
     out_schema = _data_schema(schema)
     kinds = {f.name: f.dataType.simpleString() for f in out_schema.fields[2:]}
     target = None if sheet == REGISTER_SHEET else sheet
-    decode = xlsx.make_decoder(target, header_map, kinds, frozenset(NULL_TOKENS), STAFF_SHEET_NAME)
+    decode = xlsx.make_decoder(
+        target, header_map, kinds, frozenset(NULL_TOKENS), STAFF_SHEET_NAME, OPTIONAL_SHEET_COLUMNS
+    )
     return files.select("path", "content").mapInPandas(decode, out_schema)
 
 

@@ -119,9 +119,12 @@ def iter_sheet_rows(
             part = found[0]
         strings = shared_strings(archive)
         with archive.open(part) as stream:
+            row_no = 0
             for _, elem in ET.iterparse(stream, events=("end",)):
                 if elem.tag != f"{MAIN}row":
                     continue
+                # A row without a number follows the one before it.
+                row_no = int(elem.get("r") or row_no + 1)
                 values: dict[int, object] = {}
                 next_col = 0
                 for cell in elem.iter(f"{MAIN}c"):
@@ -130,7 +133,7 @@ def iter_sheet_rows(
                     values[col] = _cell_value(cell, strings)
                     next_col = col + 1
                 width = max(values) + 1 if values else 0
-                yield int(elem.get("r")), [values.get(i) for i in range(width)]
+                yield row_no, [values.get(i) for i in range(width)]
                 elem.clear()
 
 
@@ -223,13 +226,15 @@ def make_decoder(
     kinds: dict[str, str],
     tokens: frozenset,
     skip_sheet: str | None = None,
+    optional: tuple[str, ...] = (),
     chunk_rows: int = 50_000,
 ):
     """A ``mapInPandas`` function from ``path, content`` batches to typed rows.
 
     ``sheet`` is a position or a name; ``None`` means the first sheet whose
     name is not ``skip_sheet``. Workbooks without the sheet yield no rows; a
-    sheet lacking a mapped header raises, naming every missing column. Rows
+    sheet lacking a mapped header raises, naming every missing column, unless
+    the column is ``optional`` and so reads as null. Rows
     leave in frames of at most ``chunk_rows``.
     """
     columns = ["source_file", "row_no", *kinds]
@@ -262,6 +267,7 @@ def make_decoder(
                     missing, rows = iter_records(content, target, header_map, kinds, tokens)
                 except SheetNotFound:
                     continue
+                missing = [c for c in missing if c not in optional]
                 if missing:
                     raise ValueError(f"{path}: missing required column(s): {', '.join(missing)}")
                 chunk = []

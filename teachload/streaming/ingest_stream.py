@@ -3,54 +3,48 @@
 The landing log (one record per landed workbook export, as in
 ``workbook_files``) is read as a file stream. Each micro-batch:
 
-1. records its landing records as version ``<batch id>`` of
-   ``<state>/ingested``;
-2. works out the current export of every path from all records ingested so
-   far (greatest modification time, then landing time, then file id), so an
-   export landing after a newer one of its path changes nothing;
-3. conforms the register rows (and, when given, the staff rows) of exports
-   that just became current and records them as version ``<batch id>`` of
-   ``<state>/segments`` (``<state>/staff_segments``), partitioned by file id.
-
-State tables are append-only versions (``teachload.sources.versions``):
-nothing is rewritten or deleted, a half-written batch is invisible, and a
-replayed batch commits identical content again. The current tables are the
-segments of current exports. With the stream's checkpoint recording which
-batches completed, stopping and restarting at any point re-reads nothing
-twice and loses nothing.
+1. works out the current export of every path from all landings so far
+   (greatest modification time, then landing time, then file id), so an export
+   landing after a newer one of its path changes nothing;
+2. reads the register rows (and, when asked for, the staff rows) of the exports
+   that just became current from the landed tables as they are now, and conforms
+   them;
+3. commits the landings and those rows as one batch
+   (``teachload.sources.versions``), so a landing counts as ingested only once its
+   rows are in place.
+
+The current tables are the committed rows of current exports. Now and then a
+batch commits the whole state and leaves out superseded exports. With the
+stream's checkpoint recording which batches completed, stopping and restarting
+at any point re-reads nothing twice and loses nothing.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from teachload.operators.joins import broadcast_if_small, restrict_to_keys
 from teachload.plans.ingest import EXPORT_ORDER
 from teachload.schema import CLASS_REGISTERS_SCHEMA, STAFF_ROSTER_SCHEMA, WORKBOOK_FILES_SCHEMA
 from teachload.sources.conform import conform_registers, conform_roster
-from teachload.sources.versions import commit_version, committed_versions, read_versions
+from teachload.sources.versions import commit_batch, committed_versions, read_versions
 
 LANDING_COLUMNS = ("file_id", "path", "modified_at", "landed_at")
 
 
-def _paths(state_dir: str) -> dict[str, str]:
-    return {
-        "checkpoint": os.path.join(state_dir, "checkpoint"),
-        "ingested": os.path.join(state_dir, "ingested"),
-        "segments": os.path.join(state_dir, "segments"),
-        "staff_segments": os.path.join(state_dir, "staff_segments"),
-    }
-
-
 LANDING_SCHEMA = T.StructType([WORKBOOK_FILES_SCHEMA[c] for c in LANDING_COLUMNS])
+LANDINGS, REGISTERS, STAFF = "landings", "registers", "staff"
+
+#: A function that reads a landed table; called anew for each batch.
+Reader = Callable[[], DataFrame]
 
-# Every this many batches the landing log is committed whole, so each batch
-# reads at most that many log versions.
+# Every this many batches the state is committed whole, so a reader opens at
+# most that many.
 SNAPSHOT_EVERY = 50
 
 
@@ -63,49 +57,51 @@ def current_exports(landings: DataFrame) -> DataFrame:
 def apply_landings(
     batch: DataFrame,
     batch_id: int,
-    registers: DataFrame | None,
+    registers: Reader | None,
     state_dir: str,
-    roster: DataFrame | None = None,
+    roster: Reader | None = None,
 ) -> None:
     """Applies one batch of landing records (see the module notes)."""
     spark = batch.sparkSession
-    paths = _paths(state_dir)
     landings = batch.select(*LANDING_COLUMNS)
+    earlier = read_versions(spark, state_dir, LANDINGS, LANDING_SCHEMA, below=batch_id)
+    everything = earlier.unionByName(landings)
+    now = current_exports(everything)
+    fresh = now.join(current_exports(earlier), ["path", "file_id"], "left_anti").select("file_id")
     snapshot = batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0
-    if snapshot:
-        earlier = read_versions(spark, paths["ingested"], LANDING_SCHEMA, below=batch_id)
-        landings = earlier.unionByName(landings)
-    commit_version(landings, paths["ingested"], batch_id, full=snapshot)
-    now = current_exports(read_versions(spark, paths["ingested"], LANDING_SCHEMA, below=batch_id + 1))
-    before = current_exports(read_versions(spark, paths["ingested"], LANDING_SCHEMA, below=batch_id))
-    fresh = broadcast_if_small(now.join(before, ["path", "file_id"], "left_anti").select("file_id"))
-    if registers is not None:
-        rows = conform_registers(restrict_to_keys(registers, fresh, "file_id"))
-        commit_version(rows, paths["segments"], batch_id, ("file_id",))
-    if roster is not None:
-        staff = conform_roster(restrict_to_keys(roster, fresh, "file_id"))
-        commit_version(staff, paths["staff_segments"], batch_id, ("file_id",))
+    tables = {LANDINGS: everything if snapshot else landings}
+    for name, read, conform, schema in (
+        (REGISTERS, registers, conform_registers, CLASS_REGISTERS_SCHEMA),
+        (STAFF, roster, conform_roster, STAFF_ROSTER_SCHEMA),
+    ):
+        if read is None:
+            continue
+        rows = conform(read().join(fresh, "file_id", "left_semi")).select(*schema.fieldNames())
+        if snapshot:
+            kept = read_versions(spark, state_dir, name, schema, below=batch_id)
+            kept = kept.join(now.select("file_id"), "file_id", "left_semi")
+            rows = rows.unionByName(kept.select(*schema.fieldNames()))
+        # A workbook's rows share a file or a few, which readers then find by file id.
+        tables[name] = rows.hint("rebalance", F.col("file_id"))
+    commit_batch(spark, state_dir, batch_id, tables, snapshot)
 
 
 def upsert_landings(
     files: DataFrame,
-    registers: DataFrame | None,
+    registers: Reader | None,
     state_dir: str,
-    roster: DataFrame | None = None,
+    roster: Reader | None = None,
 ) -> int:
     """Applies, as one batch, every landing of ``files`` not yet ingested.
 
-    The ingested file ids recorded in the state make a re-run a no-op, and
-    an export older than the applied one of its path changes nothing.
-    Returns the number of landings applied.
+    The file ids committed in the state make a re-run a no-op, and an export
+    older than the applied one of its path changes nothing. Returns the number
+    of landings applied.
     """
     spark = files.sparkSession
-    base = _paths(state_dir)["ingested"]
-    versions = committed_versions(spark, base)
-    new = files.select(*LANDING_COLUMNS)
-    if versions:
-        ingested = read_versions(spark, base, LANDING_SCHEMA).select("file_id").distinct()
-        new = new.join(ingested, "file_id", "left_anti")
+    versions = committed_versions(spark, state_dir)
+    ingested = read_versions(spark, state_dir, LANDINGS, LANDING_SCHEMA).select("file_id")
+    new = files.select(*LANDING_COLUMNS).join(ingested, "file_id", "left_anti")
     count = new.count()
     if count:
         apply_landings(new, versions[-1][0] + 1 if versions else 0, registers, state_dir, roster)
@@ -115,16 +111,17 @@ def upsert_landings(
 def start_register_ingest(
     spark: SparkSession,
     landing_dir: str,
-    registers: DataFrame,
+    registers: Reader,
     state_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-    roster: DataFrame | None = None,
+    roster: Reader | None = None,
 ) -> StreamingQuery:
     """Starts the ingest stream over the landing-log folder ``landing_dir``.
 
-    ``registers`` (and optionally ``roster``) are the tables of landed rows,
-    looked up by file id as each workbook lands. With ``available_now`` the stream processes what
+    ``registers`` (and optionally ``roster``) are functions that read the table
+    of landed rows. Each batch calls them, and so finds rows that landed after
+    the stream began; a workbook's rows must land before its record. With ``available_now`` the stream processes what
     has landed and stops; otherwise it keeps polling.
     """
     landings = (
@@ -136,25 +133,25 @@ def start_register_ingest(
         landings.writeStream.foreachBatch(
             lambda df, batch_id: apply_landings(df, batch_id, registers, state_dir, roster)
         )
-        .option("checkpointLocation", _paths(state_dir)["checkpoint"])
+        .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def _current_table(spark: SparkSession, state_dir: str, segments: str, schema) -> DataFrame:
-    paths = _paths(state_dir)
-    ids = current_exports(read_versions(spark, paths["ingested"], LANDING_SCHEMA)).select("file_id")
-    rows = read_versions(spark, paths[segments], schema)
-    return restrict_to_keys(rows, ids, "file_id").select(*schema.fieldNames())
+def _current_table(spark: SparkSession, state_dir: str, name: str, schema) -> DataFrame:
+    landings = read_versions(spark, state_dir, LANDINGS, LANDING_SCHEMA)
+    rows = read_versions(spark, state_dir, name, schema)
+    ids = current_exports(landings).select("file_id")
+    return rows.join(ids, "file_id", "left_semi").select(*schema.fieldNames())
 
 
 def current_register_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained table: conformed register rows of each path's current export."""
-    return _current_table(spark, state_dir, "segments", CLASS_REGISTERS_SCHEMA)
+    return _current_table(spark, state_dir, REGISTERS, CLASS_REGISTERS_SCHEMA)
 
 
 def current_roster_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Conformed staff rows of each path's current export (when staff rows are ingested)."""
-    return _current_table(spark, state_dir, "staff_segments", STAFF_ROSTER_SCHEMA)
+    return _current_table(spark, state_dir, STAFF, STAFF_ROSTER_SCHEMA)

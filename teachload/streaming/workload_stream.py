@@ -13,14 +13,11 @@ A stateful streaming aggregate sums the exact share units per key; its state
 lives in the stream checkpoint, so a restart resumes without losing or
 recounting rows, and no watermark is set because late rows of any period are
 accepted. In update mode each micro-batch hands over the keys whose sums
-changed; the partials of the touched academic years (earlier values with
-the changed keys replaced) are committed as a new version of a partials
-table, the loads of those years are recomputed from them (expanding
-year-long sums over the year's periods) and committed as a new version of
-the result table. Both are append-only versioned tables read as "latest
-version per academic year" (``teachload.sources.versions``): an upsert by
-period and teacher, a year at a time, that never rewrites a file, and a
-replayed batch commits the same values again.
+changed, and only these are appended to the state table
+(``teachload.sources.versions``). The table of loads is read from the latest sum
+of each key: year-long sums are spread over their year's periods and teachers
+are placed. A late row so costs a few rows, whatever the size of its year, and
+a replayed batch commits the same values again.
 """
 
 from __future__ import annotations
@@ -32,12 +29,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from teachload.operators.joins import broadcast_if_small
 from teachload.operators.periods import kept_registers, year_long_flag
 from teachload.operators.allocation import assignee_count
 from teachload.operators.roster import enrich_with_roster
 from teachload.schema import SLOT_COLUMNS, UNITS_PER_CLASS
-from teachload.sources.versions import commit_version, read_versions
+from teachload.sources.versions import commit_batch, read_versions
 
 PARTIAL_KEYS = ("academic_year", "term", "year_long", "teacher")
 RESULT_COLUMNS = ("academic_year", "term", "teacher", "campus", "sector", "posting", "weekly_load")
@@ -53,12 +49,7 @@ PARTIALS_SCHEMA = T.StructType(
 )
 
 
-def _paths(state_dir: str) -> dict[str, str]:
-    return {
-        "checkpoint": os.path.join(state_dir, "checkpoint"),
-        "partials": os.path.join(state_dir, "partials"),
-        "result": os.path.join(state_dir, "result"),
-    }
+SUMS = "sums"
 
 
 def contributions(registers: DataFrame, include_partial: bool = False) -> DataFrame:
@@ -105,7 +96,8 @@ def loads_from_partials(partials: DataFrame, roster: DataFrame) -> DataFrame:
     """Per-period teacher loads from summed partials, with roster placement."""
     periods = partials.where(F.col("teacher").isNull()).select("academic_year", "term").distinct()
     shares = partials.where(F.col("teacher").isNotNull())
-    p = broadcast_if_small(periods.select(F.col("academic_year").alias("_y"), F.col("term").alias("_t")))
+    # One row per term of the calendar.
+    p = F.broadcast(periods.select(F.col("academic_year").alias("_y"), F.col("term").alias("_t")))
     cond = (F.col("academic_year") == F.col("_y")) & (
         F.col("year_long") | (F.col("term") == F.col("_t"))
     )
@@ -118,51 +110,30 @@ def loads_from_partials(partials: DataFrame, roster: DataFrame) -> DataFrame:
     return enrich_with_roster(totals, roster).select(*RESULT_COLUMNS)
 
 
-# Every this many batches the partials are committed whole, so readers of the
-# latest version per year never go back further than one snapshot.
+# Every this many batches all sums are committed, so a reader opens at most
+# that many batches.
 SNAPSHOT_EVERY = 50
 
 
-def apply_updates(
-    updates: DataFrame, batch_id: int, roster: DataFrame, state_dir: str
-) -> None:
-    """Upserts one micro-batch of changed sums, then recomputes the touched years."""
+def apply_updates(updates: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Commits one micro-batch of changed sums."""
     spark = updates.sparkSession
-    paths = _paths(state_dir)
-    updates = updates.select(*PARTIALS_SCHEMA.fieldNames()).persist()
-    years = broadcast_if_small(updates.select("academic_year").distinct())
+    rows = updates.select(*PARTIALS_SCHEMA.fieldNames())
     snapshot = batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0
-    old = read_versions(
-        spark, paths["partials"], PARTIALS_SCHEMA, below=batch_id, latest_by="academic_year"
-    )
-    if not snapshot:
-        old = old.join(years, "academic_year", "left_semi")
-    unchanged = _unchanged(old, updates).select(*PARTIALS_SCHEMA.fieldNames())
-    commit_version(
-        unchanged.unionByName(updates), paths["partials"], batch_id, ("academic_year",), snapshot
-    )
-    touched = read_versions(
-        spark, paths["partials"], PARTIALS_SCHEMA, below=batch_id + 1, latest_by="academic_year"
-    )
-    if not snapshot:
-        touched = touched.join(years, "academic_year", "left_semi")
-    loads = loads_from_partials(touched, roster).select(*RESULT_SCHEMA.fieldNames())
-    commit_version(loads, paths["result"], batch_id, ("academic_year",), snapshot)
-    updates.unpersist()
+    if snapshot:
+        same = [F.col(f"o.{k}").eqNullSafe(F.col(f"u.{k}")) for k in PARTIAL_KEYS]
+        unchanged = _sums(spark, state_dir, batch_id).alias("o").join(rows.alias("u"), same, "left_anti")
+        rows = rows.unionByName(unchanged)
+    commit_batch(spark, state_dir, batch_id, {SUMS: rows}, snapshot)
 
 
-def _unchanged(old: DataFrame, updates: DataFrame) -> DataFrame:
-    """Rows of ``old`` whose key is not among the updates (keys compared null-safely)."""
-    o = old.alias("o")
-    u = updates.select(*PARTIAL_KEYS).alias("u")
-    cond = [F.col(f"o.{k}").eqNullSafe(F.col(f"u.{k}")) for k in PARTIAL_KEYS]
-    return o.join(u, cond, "left_anti")
+def _sums(spark: SparkSession, state_dir: str, below: int | None = None) -> DataFrame:
+    return read_versions(spark, state_dir, SUMS, PARTIALS_SCHEMA, below, latest_by=PARTIAL_KEYS)
 
 
 def start_workload_stream(
     spark: SparkSession,
     registers_stream: DataFrame,
-    roster: DataFrame,
     state_dir: str,
     include_partial: bool = False,
     available_now: bool = True,
@@ -175,28 +146,14 @@ def start_workload_stream(
     )
     writer = (
         sums.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: apply_updates(df, batch_id, roster, state_dir))
-        .option("checkpointLocation", _paths(state_dir)["checkpoint"])
+        .foreachBatch(lambda df, batch_id: apply_updates(df, batch_id, state_dir))
+        .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("term", T.IntegerType()),
-        T.StructField("teacher", T.StringType()),
-        T.StructField("campus", T.StringType()),
-        T.StructField("sector", T.StringType()),
-        T.StructField("posting", T.StringType()),
-        T.StructField("weekly_load", T.DoubleType()),
-        T.StructField("academic_year", T.IntegerType()),
-    ]
-)
-
-
-def workload_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The maintained per-period loads: the latest version of each academic year."""
-    table = read_versions(spark, _paths(state_dir)["result"], RESULT_SCHEMA, latest_by="academic_year")
-    return table.select(*RESULT_COLUMNS)
+def workload_table(spark: SparkSession, roster: DataFrame, state_dir: str) -> DataFrame:
+    """The loads of every period and teacher as of the last batch."""
+    return loads_from_partials(_sums(spark, state_dir), roster)

@@ -48,11 +48,11 @@ def test_ingest_keeps_the_newest_export_through_a_restart(spark):
     schema = WORKBOOK_FILES_SCHEMA
     for part in ([files[0], files[1]], [files[2]]):
         spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(landing)
-        start_register_ingest(spark, landing, registers, state).awaitTermination()
+        start_register_ingest(spark, landing, lambda: registers, state).awaitTermination()
     spark.createDataFrame([files[3]], schema).coalesce(1).write.mode("append").parquet(landing)
-    start_register_ingest(spark, landing, registers, state).awaitTermination()
+    start_register_ingest(spark, landing, lambda: registers, state).awaitTermination()
     # A restart with nothing new changes nothing.
-    start_register_ingest(spark, landing, registers, state).awaitTermination()
+    start_register_ingest(spark, landing, lambda: registers, state).awaitTermination()
 
     rows = sorted(
         (r["file_id"], r["row_no"], r["weekly_classes"], r["teacher_1"])
@@ -81,9 +81,9 @@ def test_workload_stream_accepts_late_rows_and_restarts(spark):
     for part in (first, late):
         spark.createDataFrame(part, CLASS_REGISTERS_SCHEMA).write.mode("append").parquet(source)
         stream = spark.readStream.schema(CLASS_REGISTERS_SCHEMA).parquet(source)
-        start_workload_stream(spark, stream, roster, state).awaitTermination()
+        start_workload_stream(spark, stream, state).awaitTermination()
 
-    got = sorted(tuple(r) for r in workload_table(spark, state).collect())
+    got = sorted(tuple(r) for r in workload_table(spark, roster, state).collect())
     everything = spark.createDataFrame(first + late, CLASS_REGISTERS_SCHEMA)
     want = sorted(
         tuple(r)
@@ -131,9 +131,9 @@ def test_batch_upsert_records_ingested_files(spark):
         STAFF_ROSTER_SCHEMA,
     )
     schema = WORKBOOK_FILES_SCHEMA
-    assert upsert_landings(spark.createDataFrame(files[:2], schema), registers, state, roster) == 2
-    assert upsert_landings(spark.createDataFrame(files[:2], schema), registers, state, roster) == 0
-    assert upsert_landings(spark.createDataFrame(files, schema), registers, state, roster) == 1
+    assert upsert_landings(spark.createDataFrame(files[:2], schema), lambda: registers, state, lambda: roster) == 2
+    assert upsert_landings(spark.createDataFrame(files[:2], schema), lambda: registers, state, lambda: roster) == 0
+    assert upsert_landings(spark.createDataFrame(files, schema), lambda: registers, state, lambda: roster) == 1
     rows = [(r["file_id"], r["weekly_classes"]) for r in current_register_table(spark, state).collect()]
     assert rows == [(3, 6.0)]
     staff = [(r["file_id"], r["campus"]) for r in current_roster_table(spark, state).collect()]
@@ -158,8 +158,8 @@ def test_workload_stream_snapshots_keep_the_same_result(spark, monkeypatch):
     for part in parts:
         spark.createDataFrame(part, CLASS_REGISTERS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
     stream = spark.readStream.schema(CLASS_REGISTERS_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
-    ws.start_workload_stream(spark, stream, roster, state).awaitTermination()
-    got = sorted(tuple(r) for r in ws.workload_table(spark, state).collect())
+    ws.start_workload_stream(spark, stream, state).awaitTermination()
+    got = sorted(tuple(r) for r in ws.workload_table(spark, roster, state).collect())
     everything = spark.createDataFrame([r for p in parts for r in p], CLASS_REGISTERS_SCHEMA)
     want = sorted(tuple(r) for r in hist.workload_all_periods(everything, roster).drop("load_units").collect())
     assert got == want
@@ -184,6 +184,65 @@ def test_ingest_log_snapshots_keep_the_same_table(spark, monkeypatch):
     )
     for f in files:
         spark.createDataFrame([f], WORKBOOK_FILES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-    ist.start_register_ingest(spark, landing, registers, state).awaitTermination()
+    ist.start_register_ingest(spark, landing, lambda: registers, state).awaitTermination()
     rows = sorted((r["file_id"], r["weekly_classes"]) for r in ist.current_register_table(spark, state).collect())
     assert rows == [(4, 4.0), (5, 5.0)]
+
+
+def test_landings_of_a_failed_batch_are_applied_by_the_next_run(spark):
+    import pytest
+
+    from teachload.streaming.ingest_stream import current_roster_table, upsert_landings
+
+    state = tempfile.mkdtemp(prefix="failed-")
+    files = spark.createDataFrame(
+        [(1, "a.xlsx", ts(1), ts(1, 1), 10, []), (2, "b.xlsx", ts(2), ts(2, 1), 10, [])], WORKBOOK_FILES_SCHEMA
+    )
+    registers = spark.createDataFrame(
+        [register(1, 2, "X", 4.0, "Ana"), register(2, 2, "Y", 6.0, "Bia")], CLASS_REGISTERS_SCHEMA
+    )
+    roster = spark.createDataFrame(
+        [(1, 2, 7, "Ana", "C1", "S1", "P1", "DE"), (2, 2, 8, "Bia", "C2", "S1", "P1", "DE")], STAFF_ROSTER_SCHEMA
+    )
+    # The staff rows can't be written at first: an error made up for the test.
+    broken = roster.withColumn("regime", F.raise_error(F.lit("made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up"):
+        upsert_landings(files.where("file_id = 1"), lambda: registers, state, lambda: broken)
+    assert upsert_landings(files, lambda: registers, state, lambda: roster) == 2
+    assert sorted(r["teacher_1"] for r in current_register_table(spark, state).collect()) == ["Ana", "Bia"]
+    assert sorted(r["teacher"] for r in current_roster_table(spark, state).collect()) == ["Ana", "Bia"]
+
+
+def test_running_ingest_finds_rows_that_land_later(spark):
+    run = tempfile.mkdtemp(prefix="running-")
+    landing, table, state = (os.path.join(run, x) for x in ("landing", "registers", "state"))
+
+    def land(file_id, path, day, weekly):
+        row = register(file_id, 2, "X", weekly, "Ana")
+        spark.createDataFrame([row], CLASS_REGISTERS_SCHEMA).coalesce(1).write.mode("append").parquet(table)
+        log = spark.createDataFrame([(file_id, path, ts(day), ts(day, 1), 10, [])], WORKBOOK_FILES_SCHEMA)
+        log.coalesce(1).write.mode("append").parquet(landing)
+
+    land(1, "a.xlsx", 1, 1.0)
+    query = start_register_ingest(spark, landing, lambda: spark.read.parquet(table), state, available_now=False)
+    try:
+        query.processAllAvailable()
+        land(2, "b.xlsx", 2, 2.0)
+        land(3, "a.xlsx", 3, 3.0)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted((r["file_id"], r["weekly_classes"]) for r in current_register_table(spark, state).collect())
+    assert got == [(2, 2.0), (3, 3.0)]
+
+
+def test_a_late_row_commits_only_its_own_sums(spark):
+    run = tempfile.mkdtemp(prefix="late-")
+    source, state = os.path.join(run, "source"), os.path.join(run, "state")
+    parts = [[register(1, i, "A", 4.0, f"T{i}") for i in range(2, 40)], [register(1, 99, "B", 2.0, "T2")]]
+    for part in parts:
+        spark.createDataFrame(part, CLASS_REGISTERS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(CLASS_REGISTERS_SCHEMA).parquet(source)
+        start_workload_stream(spark, stream, state).awaitTermination()
+    sizes = spark.read.parquet(os.path.join(state, "sums")).groupBy("version").count().orderBy("version")
+    assert [r["count"] for r in sizes.collect() if r["count"]] == [39, 2]

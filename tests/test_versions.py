@@ -1,45 +1,43 @@
-"""Append-only versioned tables: commits, replays, latest version per partition."""
+"""Batches of append-only state: all tables or none, latest rows, bounded reads."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from teachload.sources.versions import commit_version, committed_versions, read_versions
-
-SCHEMA = T.StructType(
-    [T.StructField("teacher", T.StringType()), T.StructField("load", T.DoubleType()),
-     T.StructField("year", T.IntegerType())]
-)
-
-
-def test_versions_are_append_only_and_read_latest_per_year(spark):
-    base = os.path.join(tempfile.mkdtemp(prefix="versions-"), "table")
-    v0 = spark.createDataFrame([("Ana", 1.0, 2024), ("Bia", 2.0, 2025)], SCHEMA)
-    commit_version(v0, base, 0, ("year",))
-    v1 = spark.createDataFrame([("Ana", 3.0, 2025)], SCHEMA)
-    commit_version(v1, base, 1, ("year",))
-    commit_version(v1, base, 1, ("year",))  # a replayed batch commits the same values again
-    # A write that never committed stays invisible.
-    v1.write.parquet(os.path.join(base, "data", "version=2", "attempt=unfinished"))
-
-    assert [v for v, _, _ in committed_versions(spark, base)] == [0, 1]
-    every = sorted(tuple(r) for r in read_versions(spark, base, SCHEMA).collect())
-    assert every == [("Ana", 1.0, 2024), ("Ana", 3.0, 2025), ("Bia", 2.0, 2025)]
-    latest = sorted(tuple(r) for r in read_versions(spark, base, SCHEMA, latest_by="year").collect())
-    assert latest == [("Ana", 1.0, 2024), ("Ana", 3.0, 2025)]
-    before = sorted(tuple(r) for r in read_versions(spark, base, SCHEMA, below=1, latest_by="year").collect())
-    assert before == [("Ana", 1.0, 2024), ("Bia", 2.0, 2025)]
-    assert read_versions(spark, os.path.join(base, "missing"), SCHEMA).count() == 0
-
-
-def test_full_versions_bound_what_latest_readers_read(spark):
-    base = os.path.join(tempfile.mkdtemp(prefix="versions-"), "table")
-    commit_version(spark.createDataFrame([("Ana", 1.0, 2024)], SCHEMA), base, 0, ("year",))
-    snapshot = spark.createDataFrame([("Ana", 2.0, 2024), ("Bia", 5.0, 2025)], SCHEMA)
-    commit_version(snapshot, base, 1, ("year",), full=True)
-    commit_version(spark.createDataFrame([("Bia", 6.0, 2025)], SCHEMA), base, 2, ("year",))
-    latest = sorted(tuple(r) for r in read_versions(spark, base, SCHEMA, latest_by="year").collect())
-    assert latest == [("Ana", 2.0, 2024), ("Bia", 6.0, 2025)]
+from teachload.sources.versions import commit_batch, committed_versions, read_versions
+
+SCHEMA = T.StructType([T.StructField("teacher", T.StringType()), T.StructField("load", T.DoubleType())])
+
+
+def rows(df) -> list:
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_later_rows_replace_earlier_ones(spark):
+    base = os.path.join(tempfile.mkdtemp(prefix="versions-"), "state")
+    table = lambda *r: {"loads": spark.createDataFrame(list(r), SCHEMA)}
+    assert read_versions(spark, base, "loads", SCHEMA).count() == 0
+    commit_batch(spark, base, 0, table(("Ana", 1.0), (None, 2.0)))
+    commit_batch(spark, base, 1, table(("Ana", 3.0)))
+    commit_batch(spark, base, 1, table(("Ana", 3.0)))  # a replayed batch
+    assert len(rows(read_versions(spark, base, "loads", SCHEMA))) == 3
+    assert rows(read_versions(spark, base, "loads", SCHEMA, latest_by=("teacher",))) == [("Ana", 3.0), (None, 2.0)]
+    assert rows(read_versions(spark, base, "loads", SCHEMA, below=1)) == [("Ana", 1.0), (None, 2.0)]
+    commit_batch(spark, base, 2, table(("Bia", 5.0)), full=True)
+    commit_batch(spark, base, 3, table(("Cid", 6.0)))
+    assert [v for v, _ in committed_versions(spark, base)] == [2, 3]
+    assert rows(read_versions(spark, base, "loads", SCHEMA)) == [("Bia", 5.0), ("Cid", 6.0)]
+
+
+def test_a_failed_write_leaves_no_trace(spark):
+    base = os.path.join(tempfile.mkdtemp(prefix="versions-"), "state")
+    good = spark.createDataFrame([("Ana", 1.0)], SCHEMA)
+    broken = good.withColumn("load", F.raise_error(F.lit("made up for the test")).cast("double"))
+    with pytest.raises(Exception, match="made up"):
+        commit_batch(spark, base, 0, {"a": good, "b": broken})
+    assert committed_versions(spark, base) == [] and read_versions(spark, base, "a", SCHEMA).count() == 0
