@@ -23,10 +23,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from teachload.plans import capacity as cap
+from teachload.plans import demand
 from teachload.plans import history as hist
 from teachload.plans import ingest as ing
 from teachload.plans import quality as qual
 from teachload.plans import roster as rost
+from teachload.plans import uploads as up
 from teachload.plans import workload as wl
 from teachload.session import work_path
 from teachload.sources.sinks import write_table
@@ -513,6 +515,43 @@ def file_timestamp_labels(spark, source_dir) -> DataFrame:
     return ing.file_timestamp_labels(read_workbook_files(spark, source_dir))
 
 
+# ---------------------------------------------------------------- demand and regimes
+
+
+def unassigned_demand(spark, source_dir, include_partial=False) -> DataFrame:
+    """Weekly classes still without a teacher, by period and workbook path."""
+    files, registers = read_workbook_files(spark, source_dir), read_registers(spark, source_dir)
+    return demand.unassigned_demand(files, registers, include_partial)
+
+
+def regime_capacity(spark, source_dir) -> DataFrame:
+    """Every teacher's load in every period against what their work regime owes."""
+    baselines = spark.read.parquet(f"{source_dir}/regime_baselines.parquet")
+    return demand.regime_capacity(
+        read_registers(spark, source_dir), read_roster(spark, source_dir), baselines
+    )
+
+
+# ---------------------------------------------------------------- uploaded workbooks
+
+
+def workbook_sheet_scan(spark, source_dir) -> DataFrame:
+    """Typed register and staff rows of every uploaded workbook, or why it has none."""
+    return up.scan_uploads(spark.read.parquet(f"{source_dir}/workbook_uploads.parquet"))
+
+
+def rejected_workbooks(spark, source_dir) -> DataFrame:
+    """Uploaded workbooks that can't be used, each with its reason."""
+    return up.rejected_workbooks(workbook_sheet_scan(spark, source_dir))
+
+
+def workload_from_workbooks(spark, source_dir) -> DataFrame:
+    """Each uploaded workbook's teacher loads; rejected workbooks are written as a table."""
+    scanned = write_table(workbook_sheet_scan(spark, source_dir), "uploaded_sheets")
+    write_table(up.rejected_workbooks(scanned), "rejected_workbooks")
+    return up.workload_from_workbooks(scanned)
+
+
 # ---------------------------------------------------------------- workbooks
 
 
