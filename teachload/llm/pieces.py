@@ -20,7 +20,7 @@ MARK = "▁"
 #: A run of spaces or markers with the text up to the next.
 CHUNK = re.compile(f"[ {MARK}]+[^ {MARK}]*")
 #: Distinct marked words a task remembers before it starts a new table.
-TABLE_ROWS = 500_000
+TABLE_ROWS = 200_000
 
 
 def load_model(path: str) -> bytes:

@@ -24,7 +24,7 @@ PATTERN = (
     r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Distinct pre-tokens a task remembers before it starts a new table.
-TABLE_ROWS = 1_000_000
+TABLE_ROWS = 400_000
 
 
 def _check(config: dict) -> None:

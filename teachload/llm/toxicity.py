@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 CHAIN = 64
 BUCKETS = 1 << 18
 WORD = re.compile(r"[^\W_]+")
-TABLE_ROWS = 1_000_000
+TABLE_ROWS = 400_000
 
 
 def features(word: str) -> list[int]:
@@ -203,7 +203,7 @@ def train(texts: list[str], toxic: list[int], steps: int = 30) -> Field:
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, sample: int = 3000) -> Field:
+def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, sample: int = 2000) -> Field:
     """Fits on at most ``sample`` labelled documents, half of each kind if there are as many.
 
     ``labels`` has ``id_col`` and ``toxic`` (0, 1 or null); the choice depends on ids alone.
