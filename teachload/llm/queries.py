@@ -110,10 +110,10 @@ def _held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Scores from a model fitted on the labels that aren't held out."""
+def toxicity_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Scores by ``key`` from a model fitted on the labels that aren't held out."""
     known = labels.where(~_held_out())
-    return toxicity.score_texts(docs, toxicity.fit(docs, known, "doc_id", "text"))
+    return toxicity.score_texts(docs, toxicity.fit(docs, known, "doc_id", "text"), id_col=key)
 
 
 def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
