@@ -14,18 +14,34 @@ from teachload.llm import mixing, pieces, queries, simhash, surrogates
 from teachload.sources.sinks import write_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Each document as ``row``, with a ``key`` that only rows with equal id and text share.
+
+    Ids alone would not do: they may be null, or stand for several texts.
+    """
+    key = F.xxhash64("doc_id", "text").alias("key")
+    return docs.select(F.struct("*").alias("row"), "doc_id", "text", key)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents below the toxicity limit."""
-    scored = queries.toxicity_scores(docs, queries.read(spark, source_dir, "labels"))
-    rejected = scored.where(F.col("score") >= queries.TOXIC).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rows = _keyed(docs)
+    scored = queries.toxicity_scores(rows, queries.read(spark, source_dir, "labels"), key="key")
+    rejected = scored.where(F.col("score") >= queries.TOXIC).select("key")
+    return rows.join(rejected, "key", "left_anti").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=4, limit=4)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group of near-duplicates.
+
+    A null id comes after all others. Of repeated rows one stays.
+    """
+    rows = _keyed(docs)
+    groups = simhash.near_duplicates(rows, shingle=4, limit=4, id_col="key")
+    members = rows.select("key", "doc_id").distinct().join(groups.select("key", "component_id").distinct(), "key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.key")
+    return rows.select("key", "row").dropDuplicates(["key"]).join(kept, "key", "left_semi").select("row.*")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
