@@ -50,7 +50,7 @@ MARKED = {
     "email": ("@", re.compile(r"(?<![\w.+-])(?P<e>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)")),
     "secret": (
         "=:",
-        re.compile(r"(?i:token|password|secret|api_key)\s?[=:]\s?[\"']?(?P<e>[A-Za-z0-9+/_-]{8,})"),
+        re.compile(r"(?i:token|password|secret|api_key)\s?[=:]\s?[\"']?(?P<e>(?=[+/_-]*[A-Za-z0-9])[A-Za-z0-9+/_-]{8,})"),
     ),
     "access_key": ("A", re.compile(r"(?P<e>A[KS]IA[A-Z0-9]{16})\b")),
     "iban": ("0123456789", re.compile(r"(?P<e>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b")),
@@ -106,15 +106,22 @@ def _draws(key: str, kind: str, value: str, attempt: int):
         block += 1
 
 
+def _pool(c: str) -> str:
+    """What may stand for ``c``: digits of its script, letters of its case, or only itself."""
+    if c.isdecimal():
+        return "".join(chr(ord(c) - int(c) + i) for i in range(10))
+    if c.isalpha():
+        return string.ascii_uppercase if c.isupper() else string.ascii_lowercase
+    return c
+
+
 def _shaped(value: str, draws) -> str:
     """Letters for letters and digits for digits; hexadecimal stays hexadecimal."""
     hexadecimal = len(value) >= 16 and re.fullmatch(r"[0-9a-f]+", value)
     out = []
     for c in value:
         number = next(draws) * 256 + next(draws)
-        pool = "0123456789abcdef" if hexadecimal else next(
-            (p for p in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if c in p), c
-        )
+        pool = "0123456789abcdef" if hexadecimal else _pool(c)
         out.append(pool[number % len(pool)])
     return "".join(out)
 
@@ -126,17 +133,21 @@ def _check_digit(digits: str) -> str:
 
 
 def draw(key: str, kind: str, value: str, attempt: int) -> str:
-    """The surrogate of a canonical entity, itself in canonical form."""
+    """The surrogate of a canonical entity, itself in canonical form.
+
+    Kinds of free length grow with the attempt, so that there are always enough surrogates.
+    """
     draws = _draws(key, kind, value, attempt)
+    more = "0" * (attempt // 4)
     if kind == "email":
         name = _shaped(value.split("@")[0], draws)
-        return f"{name}@post{_shaped('000', draws)}.example.org"
+        return f"{name}@post{_shaped('000' + more, draws)}.example.org"
     if kind == "ip":
         return ".".join(str(next(draws) % 223 + 1 if i == 0 else next(draws)) for i in range(4))
     if kind == "card":
         body = value[0] + _shaped(value[1:-1], draws)
         valid = _check_digit(value[:-1]) == value[-1]
-        return body + (_check_digit(body) if valid else _shaped("0", draws))
+        return body + (_check_digit(body) if valid else _shaped(value[-1], draws))
     if kind == "access_key":
         return value[:4] + _shaped(value[4:], draws)
     if kind == "iban":
@@ -149,7 +160,7 @@ def draw(key: str, kind: str, value: str, attempt: int) -> str:
         pick = lambda pool: pool[(next(draws) * 256 + next(draws)) % len(pool)]
         family = "".join(pick(SYLLABLES[script]) for _ in range(3 + attempt // 4))
         return f"{pick(given)} {family}".casefold() if " " in value else family
-    return _shaped(value, draws)
+    return _shaped(value + more if kind == "secret" else value, draws)
 
 
 def in_form_of(kind: str, found: str, surrogate: str) -> str:
