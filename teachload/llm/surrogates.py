@@ -2,9 +2,12 @@
 
 1. Patterns find the entities of each text. Spellings of one entity (a phone
    number with and without brackets, a name in capitals) share one canonical form.
+   A name is known by a form of address; the same text's other mentions of the
+   full name or the family name are then found too. A given name alone is not.
 2. Each distinct entity of the corpus gets a surrogate drawn by a keyed hash:
    digits for digits, letters for letters, a card number with a valid check
-   digit, a name of the same gender and script.
+   digit, a name of the same gender and script. Given and family names are drawn
+   apart, so that "Anna Novak" and "Mrs Novak" still share a family name.
 3. Surrogates that two entities drew, or that are themselves entities of the
    corpus, are drawn again until there are none. So distinct entities stay
    distinct, and one entity has the same surrogate in every document.
@@ -45,6 +48,8 @@ SYLLABLES = {
 }
 _NAME = r"[^\W\d_a-zа-я][^\W\d_]+"
 _TITLE = {g: re.compile(rf"(?:{'|'.join([*t, *map(str.upper, t)])})\b\.?\s(?P<e>{_NAME}(?:\s{_NAME})?)") for g, t in TITLES.items()}
+#: A word that may be part of a name.
+NAME_WORD = re.compile(rf"(?<![^\W\d_]){_NAME}")
 #: Kinds by a character their texts must hold, and their patterns; the entity is group e.
 MARKED = {
     "email": ("@", re.compile(r"(?<![\w.+-])(?P<e>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)")),
@@ -83,7 +88,27 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
         if entity[0] >= end:
             kept.append(entity)
             end = entity[1]
-    return kept
+    return sorted(kept + _mentions(text, kept))
+
+
+def _mentions(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Where names among the entities ``found`` occur again between them, in full or by family name."""
+    names = {canonical(kind, text[a:b]): kind for a, b, kind in found if kind.startswith("name")}
+    families = {name.split()[-1] for name in names}
+    out = []
+    if not names:
+        return out
+    for start, end in zip([0, *(b for _, b, _ in found)], [*(a for a, _, _ in found), len(text)]):
+        before = None
+        for word in NAME_WORD.finditer(text, start, end):
+            if word.group().casefold() in families:
+                full = before is not None and canonical("name", text[before : word.end()])
+                if full in names:
+                    out.append((before, word.end(), names[full]))
+                else:
+                    out.append((*word.span(), "name"))
+            before = word.start()
+    return out
 
 
 def canonical(kind: str, found: str) -> str:
@@ -97,6 +122,13 @@ def canonical(kind: str, found: str) -> str:
     return found
 
 
+def name_parts(kind: str, value: str) -> list[tuple[str, str]]:
+    """What surrogates are drawn for: a full name, for its given name, and the family name."""
+    if not kind.startswith("name"):
+        return [(kind, value)]
+    return [(kind, value)] * (" " in value) + [("name", value.split()[-1])]
+
+
 def _draws(key: str, kind: str, value: str, attempt: int):
     """An endless stream of numbers fixed by the key, the entity and the attempt."""
     block = 0
@@ -136,6 +168,8 @@ def draw(key: str, kind: str, value: str, attempt: int) -> str:
     """The surrogate of a canonical entity, itself in canonical form.
 
     Kinds of free length grow with the attempt, so that there are always enough surrogates.
+    A full name gets another given name here and keeps its family name, which has a
+    surrogate of its own: so given names need to differ only within a family.
     """
     draws = _draws(key, kind, value, attempt)
     more = "0" * (attempt // 4)
@@ -156,10 +190,11 @@ def draw(key: str, kind: str, value: str, attempt: int) -> str:
         return value[:-10] + _shaped(value[-10:], draws)
     if kind.startswith("name"):
         script = "cyrillic" if re.search("[а-яё]", value) else "latin"
-        given = GIVEN[script, kind[-1]]
         pick = lambda pool: pool[(next(draws) * 256 + next(draws)) % len(pool)]
-        family = "".join(pick(SYLLABLES[script]) for _ in range(3 + attempt // 4))
-        return f"{pick(given)} {family}".casefold() if " " in value else family
+        if " " not in value:
+            return "".join(pick(SYLLABLES[script]) for _ in range(3 + attempt // 4))
+        given = "-".join(pick(GIVEN[script, kind[-1]]) for _ in range(1 + attempt // 2))
+        return f"{given.casefold()} {value.split()[-1]}"
     return _shaped(value + more if kind == "secret" else value, draws)
 
 
@@ -181,7 +216,9 @@ def _entities(docs: DataFrame) -> DataFrame:
             rows = [
                 (key, kind, value)
                 for key, text in zip(batch["row_key"], batch["text"])
-                for kind, value in {(k, canonical(k, text[a:b])) for a, b, k in find_entities(text)}
+                for kind, value in {
+                    part for a, b, k in find_entities(text) for part in name_parts(k, canonical(k, text[a:b]))
+                }
             ]
             yield pd.DataFrame(rows, columns=["row_key", "kind", "value"])
 
@@ -245,7 +282,8 @@ def replace_entities(
             parts, at, entities = [], 0, find_entities(whole)
             for start, end, kind in entities:
                 found = whole[start:end]
-                parts += [whole[at:start], in_form_of(kind, found, known[kind, canonical(kind, found)])]
+                new = " ".join(known[part].split()[0] for part in name_parts(kind, canonical(kind, found)))
+                parts += [whole[at:start], in_form_of(kind, found, new)]
                 at = end
             out.append(("".join([*parts, whole[at:]]), len(entities)))
         return pd.DataFrame(out, columns=["text", "n"])
