@@ -47,7 +47,8 @@ SYLLABLES = {
     "cyrillic": ["бал", "вер", "гор", "дан", "зор", "кал", "лам", "мир", "нор", "пол", "рад", "сол", "тар", "чер"],
 }
 _NAME = r"[^\W\d_a-zа-я][^\W\d_]+"
-_TITLE = {g: re.compile(rf"(?:{'|'.join([*t, *map(str.upper, t)])})\b\.?\s(?P<e>{_NAME}(?:\s{_NAME})?)") for g, t in TITLES.items()}
+_FORMS = {g: "|".join([*t, *map(str.upper, t)]) for g, t in TITLES.items()}
+_TITLE = {g: re.compile(rf"(?:{t})\b\.?\s(?P<e>{_NAME}(?:\s{_NAME})?)") for g, t in _FORMS.items()}
 #: A word that may be part of a name.
 NAME_WORD = re.compile(rf"(?<![^\W\d_]){_NAME}")
 #: Kinds by a character their texts must hold, and their patterns; the entity is group e.
@@ -70,7 +71,7 @@ NUMERIC = re.compile(
     r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]+\d{3,4}[ .-]?\d{3,4}(?!\d))"
 )
 #: Texts without any of these have no entities; Spark's own functions tell.
-HINTS = ("[0-9@=:]", r"[FHMSГг](?i:r|s|rs|iss|me|adame|onsieur|rau|err|eñor|eñora|ra|осподин|оспожа|-н|-жа)\b[. ]")
+HINTS = (r"[\p{Nd}@=:]", "|".join(_FORMS.values()))
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
