@@ -213,6 +213,9 @@ def near_duplicates(
     """
     marked = write_table(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
     nodes = marked.groupBy("fp").agg(F.min("id").alias("least"))
+    # In order of the least id, null last; never null itself, and different for each fingerprint.
+    number = F.struct(F.col("least").isNull().alias("none"), F.coalesce("least", F.lit(0)).alias("id"), "fp")
+    nodes = nodes.withColumn("number", number)
     n, both = bit_counts(nodes)
     links = near_links(nodes, plan_search(n, both, limit), limit) if n > 1 else None
     if links is None:
@@ -222,13 +225,13 @@ def near_duplicates(
         ends = links.select(F.col("a").alias("fp"), F.col("b").alias("hub")).unionByName(
             links.select(F.col("b").alias("fp"), F.col("b").alias("hub")).distinct()
         )
-        hubs = nodes.select(F.col("fp").alias("hub"), F.col("least").alias("number"))
+        hubs = nodes.select(F.col("fp").alias("hub"), "number")
         edges = ends.join(hubs, "hub").select("fp", "number").unionByName(
-            ends.select("fp").distinct().join(nodes, "fp").select("fp", F.col("least").alias("number"))
+            ends.select("fp").distinct().join(nodes, "fp").select("fp", "number")
         )
         found = min_number_components(edges, "fp", "number")
         groups = nodes.join(found, "fp", "left").select(
-            "fp", F.coalesce("label", "least").alias("component_id")
+            "fp", F.coalesce(F.when(~F.col("label.none"), F.col("label.id")), "least").alias("component_id")
         )
     return marked.join(groups, "fp").select(
         F.col("id").alias(id_col),
