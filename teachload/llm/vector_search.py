@@ -31,6 +31,12 @@ def _table(vectors: pd.Series) -> np.ndarray:
     return out
 
 
+def _distinct(rows: pd.DataFrame) -> pd.DataFrame:
+    """One of each set of rows with equal id and vector."""
+    seen = pd.Series([(i, np.asarray(v).tobytes()) for i, v in zip(rows["id"], rows["v"])], rows.index, dtype=object)
+    return rows[~seen.duplicated()]
+
+
 def best_in_block(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.DataFrame:
     """The ``k`` best candidates of one block for each query of another."""
     block = block.sort_values("id")
@@ -44,7 +50,7 @@ def best_in_block(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.Data
         elif len(rows) and len(wanted):
             scores[np.ix_(rows, wanted)] += weights[rows, term, None] * asked[wanted, term]
     out = []
-    for query, own in zip(queries["id"], scores.T):
+    for query, asked_as, own in zip(queries["id"], queries["asked"], scores.T):
         own, names = np.ascontiguousarray(own)[ids != query], ids[ids != query]
         if len(own) > k:
             least = np.partition(own, len(own) - k)[len(own) - k]
@@ -52,7 +58,7 @@ def best_in_block(queries: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.Data
             pick = np.concatenate([above, level[: k - len(above)]])
         else:
             pick = np.arange(len(own))
-        out.append(pd.DataFrame({"query_id": query, "vec_id": names[pick], "score": own[pick]}))
+        out.append(pd.DataFrame({"query_id": query, "asked": asked_as, "vec_id": names[pick], "score": own[pick]}))
     return pd.concat(out, ignore_index=True)
 
 
@@ -67,7 +73,8 @@ def top_k(
 
     Both inputs have ``id`` (long) and ``v`` (whole numbers, see
     ``whole_numbers``); rows with a null in either take no part. A query never
-    finds rows with its own id. Ties go to the smaller id. Missing components
+    finds rows with its own id. Rows with equal id and vector count once on either
+    side; a query id with several vectors gets ``k`` rows for each. Ties go to the smaller id. Missing components
     count as zero, and scores are 64-bit. An empty table on either side gives
     no rows.
     """
@@ -80,16 +87,17 @@ def top_k(
             other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(m - 1).cast("long")))
         )
 
+    queries = queries.withColumn("asked", F.xxhash64("v"))
     left = dealt(queries, "qb", deep, "cb", wide).groupBy("qb", "cb")
     right = dealt(candidates, "cb", wide, "qb", deep).groupBy("qb", "cb")
 
     def search(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if q.empty or c.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        return best_in_block(q, c, k)
+            return pd.DataFrame({"query_id": [], "asked": [], "vec_id": [], "score": []}, dtype="int64")
+        return best_in_block(_distinct(q), _distinct(c), k)
 
-    found = left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score long")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = left.cogroup(right).applyInPandas(search, "query_id long, asked long, vec_id long, score long")
+    order = Window.partitionBy("query_id", "asked").orderBy(F.desc("score"), "vec_id")
     return (
         found.withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= k)

@@ -101,3 +101,17 @@ def test_top_k_matches_brute_force(spark, block, query_block):
     got = vector_search.top_k(whole, whole.where("id % 5 = 0"), 4, block, query_block).collect()
     assert {tuple(r) for r in got} == want and len(got) == len(want)
     assert vector_search.top_k(whole.limit(0), whole, 4).collect() == []
+
+
+def test_repeated_vectors_take_one_place(spark):
+    pick = random.Random(6)
+    table = {i: [pick.randrange(-9, 9) for _ in range(4)] for i in range(40)}
+    rows = [*table.items(), *((i, table[i]) for i in range(0, 40, 4)), (0, [1, 2, 3, 4])]
+    df = spark.createDataFrame(rows, "id long, v array<long>")
+    want = []
+    for q, asked in [*((i, table[i]) for i in range(0, 40, 10)), (0, [1, 2, 3, 4])]:
+        pairs = {(i, tuple(v)) for i, v in rows if i != q}
+        scores = sorted((-sum(a * b for a, b in zip(asked, v)), i) for i, v in pairs)
+        want += [(q, n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
+    got = vector_search.top_k(df, df.where("id % 10 = 0"), 5, 7, 3).collect()
+    assert sorted(map(tuple, got)) == sorted(want)
