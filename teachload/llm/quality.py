@@ -1,14 +1,15 @@
 """Quality rules whose cutoffs carry a guarantee against rejecting good documents.
 
-Each rule rejects a document if one of its rates lies at or above a cutoff. A
-labelled holdout says, for each stratum, rule and cutoff, how many good
-documents would go. An exact binomial test decides whether that proves a false
-rejection rate of at most ``risk``. Cutoffs are tried from the mildest on and
-the first one that fails ends the search, so a rule needs no correction for its
-many cutoffs; the error level is shared among all strata and rules (Bonferroni),
-and so is the risk among a stratum's rules. Then, with a confidence of
-``1 - error``, no stratum loses more than ``risk`` of its good documents. A rule
-that can't be certified rejects nothing.
+Each rule rejects a document if one of its rates lies at or above a cutoff. The
+cutoffs of all rules are tightened together, in one sequence fixed beforehand. A
+labelled holdout says, for each stratum and step, how many good documents any of
+the rules would reject. An exact binomial test decides whether that proves a false
+rejection rate of at most ``risk``. Steps are tried from the mildest on and the
+first one that fails ends the search, so there is no correction for many steps or
+rules; only the error level is shared among the strata (Bonferroni). Then, with a
+confidence of ``1 - error``, no stratum loses more than ``risk`` of its good
+documents. A stratum with too few good labels for any proof (under 217 for four
+strata, 2% risk and 5% error) rejects nothing.
 """
 
 from __future__ import annotations
@@ -19,17 +20,17 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: White space between words.
 SPACES = " \t\n\v\f\r"
 SYMBOLS = re.compile(r"[#*$%&|<>]")
 CAPITALS = re.compile(r"[A-ZÀ-ÖØ-Þ]")
-#: The rates that rules look at, each from 0 to 1.
-RULES = ("symbol_rate", "repeat_rate", "line_rate", "capital_rate", "top_word_rate")
-#: Cutoffs are multiples of one in so many.
-GRID = 200
+#: The rates that rules look at, each from 0 to 1, and a value of each that is high for prose.
+RULES = {"symbol_rate": 0.1, "repeat_rate": 0.5, "line_rate": 0.5, "capital_rate": 0.5, "top_word_rate": 0.25}
+#: At step s each cutoff is s / STEPS times the rule's high value; the mildest step is GRID.
+GRID, STEPS = 200, 20
 
 FIELDS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -99,7 +100,7 @@ def at_most(k: int, n: int, rate: float) -> float:
 def certified_cutoff(rejected: list[int], n: int, risk: float, error: float) -> int | None:
     """The lowest grid step proven to reject at most ``risk`` of the good documents.
 
-    ``rejected[c]`` of ``n`` good documents have a rate of at least c / GRID.
+    ``rejected[s]`` of ``n`` good documents are rejected at step s.
     """
     best = None
     for step in range(GRID, 0, -1):
@@ -109,40 +110,36 @@ def certified_cutoff(rejected: list[int], n: int, risk: float, error: float) ->
     return best
 
 
+def rejecting_step() -> Column:
+    """The mildest step at which a rule rejects a measured row; 0 if none does."""
+    steps = [F.floor(F.col(rule) / high * STEPS) for rule, high in RULES.items()]
+    return F.least(F.greatest(*steps), F.lit(GRID)).cast("int")
+
+
 def fit_cutoffs(
     measured: DataFrame, labels: DataFrame, risk: float = 0.02, error: float = 0.05
-) -> dict[str | None, dict[str, float]]:
-    """For each stratum the certified cutoffs by rule.
+) -> dict[str | None, int]:
+    """The certified step of each stratum that has one.
 
     ``labels`` has ``id, good`` (1 for a good document). All labelled documents
-    count; only their numbers by stratum, rule and grid step are gathered.
+    count; only their numbers by stratum and step are gathered.
     """
     good = measured.join(labels.where("good = 1").select("id").distinct(), "id")
-    step = lambda rule: F.struct(F.lit(rule).alias("rule"), F.floor(F.col(rule) * GRID).cast("int").alias("step"))
-    rows = (
-        good.select("stratum", F.explode(F.array(*map(step, RULES))).alias("x"))
-        .groupBy("stratum", "x.rule", "x.step")
-        .count()
-        .collect()
-    )
     histogram: dict = {}
-    for stratum, rule, at, n in rows:
-        histogram.setdefault((stratum, rule), [0] * (GRID + 1))[at] += n
-    out: dict = {}
-    for (stratum, rule), counts in histogram.items():
+    for stratum, at, n in good.groupBy("stratum", rejecting_step().alias("step")).count().collect():
+        histogram.setdefault(stratum, [0] * (GRID + 1))[at] += n
+    out = {}
+    for stratum, counts in histogram.items():
         rejected = np.cumsum(counts[::-1])[::-1].tolist()
-        cutoff = certified_cutoff(rejected, sum(counts), risk / len(RULES), error / len(histogram))
-        if cutoff is not None:
-            out.setdefault(stratum, {})[rule] = cutoff / GRID
+        step = certified_cutoff(rejected, sum(counts), risk, error / len(histogram))
+        if step is not None:
+            out[stratum] = step
     return out
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: dict) -> DataFrame:
     """Adds ``rejected``: whether one of the row's rates reaches its stratum's cutoff."""
     rejected = F.lit(False)
-    for stratum, rules in cutoffs.items():
-        hit = F.lit(False)
-        for rule, cutoff in rules.items():
-            hit = hit | (F.floor(F.col(rule) * GRID) >= round(cutoff * GRID))
-        rejected = rejected | (F.col("stratum").eqNullSafe(stratum) & hit)
+    for stratum, step in cutoffs.items():
+        rejected = rejected | (F.col("stratum").eqNullSafe(stratum) & (rejecting_step() >= step))
     return measured.withColumn("rejected", rejected)
