@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from teachload.llm import (
+    lexical_search,
     mixing,
     phrases,
     pieces,
+    prefix_trie,
     quality,
     simhash,
     slots,
@@ -22,6 +24,7 @@ from teachload.llm import (
     token_counts,
     toxicity,
     vector_search,
+    warc,
 )
 from teachload.sources.sinks import write_table
 
@@ -176,3 +179,31 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("vec_id").alias("id"), vector_search.whole_numbers(F.col("embedding")).alias("v")
     )
     return vector_search.top_k(vectors, vectors.where("id % 50 = 0"), k=5)
+
+
+def conversation_prefixes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct prefix of conversations that start like the first of their hundred."""
+    own = F.col("conv_id")
+    head = F.crc32(own.cast("string").cast("binary")) % 6
+    return prefix_trie.prefix_trie(read(spark, source_dir, "conversations"), own - own % 100, head)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each page as its record in a web archive tells it; gaps in the archives are written as a table."""
+    pages = warc.mark_revisits(read(spark, source_dir, "pages"), "page_id", "url", F.col("html"))
+    found = write_table(warc.read_archives(warc.write_archives(pages), payloads=False), "archive_records")
+    write_table(found.where("problem is not null").select("path", "start", "end", "problem"), "archive_gaps")
+    return found.where("problem is null").select(
+        F.col("id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 documents that share most with each benchmark item, rare words counting more."""
+    docs = read(spark, source_dir, "documents")
+    index = write_table(lexical_search.build_index(docs), "word_index")
+    return lexical_search.search(docs, index, read(spark, source_dir, "benchmark"), k=10)
