@@ -36,9 +36,12 @@ def test_only_the_damaged_record_is_lost(compressed):
     pick = random.Random(1)
     for i in range(12):
         rest = [j for j in range(12) if j != i]
-        at = pick.randrange(len(parts[i]) // 2, len(parts[i]) - 8)
+        # No checksum covers the header of a plain record, so only its block is touched.
+        body = 20 if compressed else parts[i].index(b"\r\n\r\n") + 4
+        at = pick.randrange(body, len(parts[i]) - 8)
         flipped = parts[i][:at] + bytes([parts[i][at] ^ 1]) + parts[i][at + 1 :]
         assert read(b"".join([*parts[:i], flipped, *parts[i + 1 :]])) == (rest, [(starts[i], starts[i + 1])])
+        at = pick.randrange(20, len(parts[i]) - 8)
         cut = b"".join([*parts[:i], parts[i][:at], *parts[i + 1 :]])
         assert read(cut) == (rest, [(starts[i], starts[i] + at)])
 
