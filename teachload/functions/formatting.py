@@ -45,6 +45,12 @@ def utc_year(c: Column | str) -> Column:
     return F.year(_utc_date(c))
 
 
+def utc_half_year(c: Column | str) -> Column:
+    """Half-years since year 0 in UTC: twice the year, and one more from July on."""
+    date = _utc_date(c)
+    return F.year(date) * 2 + (F.month(date) > 6).cast("int")
+
+
 def format_timestamp(c: Column | str) -> Column:
     """Renders an instant as ``07/03/2025 às 14:05`` on the UTC clock.
 

@@ -26,8 +26,10 @@ from teachload.plans import capacity as cap
 from teachload.plans import demand
 from teachload.plans import history as hist
 from teachload.plans import ingest as ing
+from teachload.plans import placements as plc
 from teachload.plans import quality as qual
 from teachload.plans import roster as rost
+from teachload.plans import staffing as staff
 from teachload.plans import uploads as up
 from teachload.plans import workload as wl
 from teachload.session import work_path
@@ -402,6 +404,11 @@ def unmatched_teachers(spark, source_dir, year=None, term=None, include_partial=
     return rost.unmatched_teachers(registers, read_roster(spark, source_dir), y, t, include_partial)
 
 
+def teacher_name_matches(spark, source_dir) -> DataFrame:
+    """Register names on no staff sheet, each with the staff member it most likely means."""
+    return rost.teacher_name_matches(read_registers(spark, source_dir), read_roster(spark, source_dir))
+
+
 def workload_by_person(spark, source_dir, year=None, term=None, include_partial=False):
     """The period's loads per person: roster names linked by registration numbers."""
     registers, y, t = _period(spark, source_dir, year, term, include_partial)
@@ -413,6 +420,23 @@ def teacher_identity_clusters(spark, source_dir) -> DataFrame:
     return rost.teacher_identity_clusters(read_roster(spark, source_dir))
 
 
+# ---------------------------------------------------------------- placements over time
+
+
+def placement_history(spark, source_dir) -> DataFrame:
+    """Each person's campus, sector, posting and regime over time, in versions."""
+    return plc.placement_history(read_workbook_files(spark, source_dir), read_roster(spark, source_dir))
+
+
+def workload_past_placement(spark, source_dir) -> DataFrame:
+    """Every period's loads with the placement that each teacher had then."""
+    return plc.workload_past_placement(
+        read_workbook_files(spark, source_dir),
+        read_registers(spark, source_dir),
+        read_roster(spark, source_dir),
+    )
+
+
 # ---------------------------------------------------------------- ingest and landing log
 
 
@@ -532,6 +556,18 @@ def regime_capacity(spark, source_dir) -> DataFrame:
     )
 
 
+def _current_period(spark, source_dir, year, term):
+    """The current registers, written once for all that reads them, and the period."""
+    files, registers = read_workbook_files(spark, source_dir), read_registers(spark, source_dir)
+    current = write_table(ing.current_registers(files, registers), "current_registers")
+    return current, *wl.resolve_period(current, year, term)
+
+
+def staffing_candidates(spark, source_dir, year=None, term=None, k=5) -> DataFrame:
+    """For each course with open classes, the teachers who taught it and have the most room."""
+    return staff.staffing_candidates(*_current_period(spark, source_dir, year, term), k)
+
+
 # ---------------------------------------------------------------- uploaded workbooks
 
 

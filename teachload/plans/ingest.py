@@ -280,6 +280,17 @@ def current_registers_sql() -> str:
 SELECT * FROM ({conform_registers_sql()}) WHERE file_id IN (SELECT file_id FROM latest)"""
 
 
+def current_registers_cte() -> str:
+    """``cur_registers``: what the reports over current exports read for ``class_registers``."""
+    rows = f"SELECT * FROM ({conform_registers_sql()}) WHERE file_id IN (SELECT file_id FROM latest)"
+    return f"{LATEST_SQL},\ncur_registers AS ({rows})"
+
+
+def over_current(ctes: str) -> str:
+    """SQL over ``class_registers``, made to read the current rows, which it defines first."""
+    return f"{current_registers_cte()},\n" + ctes.replace("FROM class_registers", "FROM cur_registers")
+
+
 def current_roster_sql() -> str:
     return f"""WITH {LATEST_SQL}
 SELECT * FROM ({conform_roster_sql()}) WHERE file_id IN (SELECT file_id FROM latest)"""

@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from teachload.functions.text import fold_name
+from teachload.functions.text import blank_to_null, fold_name
 from teachload.operators.allocation import period_totals
 from teachload.operators.components import min_number_components
+from teachload.operators.near_names import near_pairs
 from teachload.operators.roster import clean_roster_names, first_rows, placements
 from teachload.plans import sqlparts as sp
-from teachload.schema import UNITS_PER_CLASS
+from teachload.schema import SLOT_COLUMNS, UNITS_PER_CLASS
 
 ROSTER_ATTRIBUTES = ("registration", "campus", "sector", "posting", "regime")
 
@@ -90,6 +91,44 @@ def unmatched_teachers(
     )
 
 
+def teacher_name_matches(registers: DataFrame, roster: DataFrame) -> DataFrame:
+    """For each register name that is on no staff sheet, the staff member it most likely means.
+
+    A cell may hold notes in brackets, which are left out, and several names with a slash
+    between them, each of which is a ``part``. Parts and staff names are folded and compared
+    up to two typing errors. ``match`` is the smallest staff text at the least distance, and
+    ``candidates`` the number of folded staff names there.
+    """
+    known = clean_roster_names(roster).select("teacher").distinct()
+    cells = registers.select(F.explode(F.array(*SLOT_COLUMNS)).alias("teacher")).distinct()
+    names = cells.withColumn("teacher", blank_to_null("teacher")).where("teacher is not null")
+    bare = F.regexp_replace("teacher", r"\([^)]*(?:\)|\z)", "")
+    parts = (
+        names.join(known, "teacher", "left_anti")
+        .select("teacher", F.posexplode(F.split(bare, "/")).alias("pos", "text"))
+        .withColumn("folded", fold_name("text"))
+        .where("folded != ''")
+        .withColumn("part", F.row_number().over(Window.partitionBy("teacher").orderBy("pos")))
+    )
+    staff = known.withColumn("staff", fold_name("teacher")).where("staff != ''")
+    staff = staff.groupBy("staff").agg(F.min("teacher").alias("match"))
+    near = near_pairs(parts.select("folded").distinct(), staff, "folded", "staff")
+    closest = (
+        near.join(staff, "staff")
+        .groupBy("folded", "distance")
+        .agg(F.count("*").alias("candidates"), F.min("match").alias("match"))
+        .groupBy("folded")
+        .agg(F.min(F.struct("distance", "candidates", "match")).alias("found"))
+    )
+    return parts.join(closest, "folded", "left").select(
+        "teacher",
+        "part",
+        "found.distance",
+        F.coalesce("found.candidates", F.lit(0)).alias("candidates"),
+        "found.match",
+    )
+
+
 def teacher_identity_clusters(roster: DataFrame) -> DataFrame:
     """Roster names grouped into persons through shared registration numbers."""
     edges = (
@@ -233,3 +272,36 @@ GROUP BY l.person_id, CASE WHEN l.person_id IS NULL THEN t.teacher END"""
 
 
 WORKLOAD_BY_PERSON_SQL = workload_by_person_sql()
+
+
+def teacher_name_matches_sql() -> str:
+    cells = " UNION ".join(f"SELECT {sp.blank(s)} AS teacher FROM class_registers" for s in SLOT_COLUMNS)
+    return f"""WITH known AS (
+  SELECT DISTINCT {sp.blank('teacher')} AS teacher FROM staff_roster WHERE {sp.blank('teacher')} IS NOT NULL
+),
+names AS (SELECT * FROM ({cells}) WHERE teacher IS NOT NULL AND teacher NOT IN (SELECT teacher FROM known)),
+pieces AS (
+  SELECT teacher, unnest(string_split(regexp_replace(teacher, '\\([^)]*(\\)|$)', '', 'g'), '/')) AS text,
+         generate_subscripts(string_split(regexp_replace(teacher, '\\([^)]*(\\)|$)', '', 'g'), '/'), 1) AS pos
+  FROM names
+),
+folded AS (SELECT teacher, pos, {sp.fold('text')} AS f FROM pieces),
+parts AS (
+  SELECT teacher, CAST(row_number() OVER (PARTITION BY teacher ORDER BY pos) AS INTEGER) AS part, f
+  FROM folded WHERE f <> ''
+),
+staff AS (SELECT {sp.fold('teacher')} AS s, min(teacher) AS text FROM known GROUP BY 1 HAVING s <> ''),
+near AS (
+  SELECT p.f, s.s, s.text, levenshtein(p.f, s.s) AS d FROM (SELECT DISTINCT f FROM parts) p JOIN staff s
+  ON abs(length(p.f) - length(s.s)) <= 2 WHERE levenshtein(p.f, s.s) <= 2
+),
+best AS (SELECT f, min(d) AS d FROM near GROUP BY f),
+found AS (
+  SELECT n.f, n.d, count(*) AS candidates, min(n.text) AS match FROM near n JOIN best b ON n.f = b.f AND n.d = b.d
+  GROUP BY n.f, n.d
+)
+SELECT p.teacher, p.part, CAST(x.d AS INTEGER) AS distance, coalesce(x.candidates, 0) AS candidates, x.match
+FROM parts p LEFT JOIN found x ON p.f = x.f"""
+
+
+TEACHER_NAME_MATCHES_SQL = teacher_name_matches_sql()
