@@ -52,12 +52,15 @@ PARTIALS_SCHEMA = T.StructType(
 SUMS = "sums"
 
 
-def contributions(registers: DataFrame, include_partial: bool = False) -> DataFrame:
+def contributions(
+    registers: DataFrame, include_partial: bool = False, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Period markers and slot shares of register rows (batch or streaming).
 
     Columns ``academic_year, term, year_long, teacher, units``; markers have
     a null teacher, year-long shares a null term. Each row yields its marker
-    and shares from one array, so the stream is read once per batch.
+    and shares from one array, so the stream is read once per batch. Columns
+    named in ``keep`` come first.
     """
     kept = (
         kept_registers(registers, include_partial)
@@ -86,14 +89,14 @@ def contributions(registers: DataFrame, include_partial: bool = False) -> DataFr
         for s in SLOT_COLUMNS
     ]
     return (
-        kept.select("academic_year", F.inline(F.array(marker, *shares)))
+        kept.select(*keep, "academic_year", F.inline(F.array(marker, *shares)))
         .where(F.col("keep"))
         .drop("keep")
     )
 
 
-def loads_from_partials(partials: DataFrame, roster: DataFrame) -> DataFrame:
-    """Per-period teacher loads from summed partials, with roster placement."""
+def period_loads(partials: DataFrame) -> DataFrame:
+    """``academic_year, term, teacher, load_units, weekly_load`` from summed partials."""
     periods = partials.where(F.col("teacher").isNull()).select("academic_year", "term").distinct()
     shares = partials.where(F.col("teacher").isNotNull())
     # One row per term of the calendar.
@@ -101,13 +104,17 @@ def loads_from_partials(partials: DataFrame, roster: DataFrame) -> DataFrame:
     cond = (F.col("academic_year") == F.col("_y")) & (
         F.col("year_long") | (F.col("term") == F.col("_t"))
     )
-    totals = (
+    return (
         shares.join(p, cond)
         .groupBy(F.col("_y").alias("academic_year"), F.col("_t").alias("term"), "teacher")
         .agg(F.coalesce(F.sum("units"), F.lit(0.0)).alias("load_units"))
         .withColumn("weekly_load", F.col("load_units") / F.lit(float(UNITS_PER_CLASS)))
     )
-    return enrich_with_roster(totals, roster).select(*RESULT_COLUMNS)
+
+
+def loads_from_partials(partials: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per-period teacher loads from summed partials, with roster placement."""
+    return enrich_with_roster(period_loads(partials), roster).select(*RESULT_COLUMNS)
 
 
 # Every this many batches all sums are committed, so a reader opens at most
