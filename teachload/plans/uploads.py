@@ -8,6 +8,9 @@ column, give no rows and stop no other; ``rejected_workbooks`` says why.
 from __future__ import annotations
 
 import sys
+from collections import deque
+from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -42,32 +45,44 @@ SHEET_ROWS = (
 )
 
 
-def decode_workbook(content: bytes) -> tuple[list[dict], str | None]:
-    """The typed rows of both sheets, or none and the reason."""
-    rows, lacking = [], []
+def open_workbook(content: bytes) -> tuple[Iterator[dict], str | None]:
+    """The typed rows of both sheets, read as they are asked for, or why there are none."""
+    sheets, lacking = [], []
     for sheet, target, headers, kinds in (
         (REGISTERS, 0, REGISTER_HEADERS, REGISTER_KINDS),
         (STAFF, STAFF_SHEET_NAME, STAFF_HEADERS, STAFF_KINDS),
     ):
         try:
-            found, missing = xlsx.decode_rows(content, target, headers, kinds, frozenset(NULL_TOKENS))
+            missing, found = xlsx.iter_records(content, target, headers, kinds, frozenset(NULL_TOKENS))
         except xlsx.SheetNotFound:
             lacking.append(f"no sheet for {sheet}")
             continue
-        except Exception as error:  # a broken file fails in any part of its decoding
-            return [], f"unreadable: {type(error).__name__}"
         missing = [h for h, c in headers.items() if c in missing and c not in OPTIONAL_SHEET_COLUMNS]
         if missing:
             lacking.append(f"{sheet} without {', '.join(missing)}")
-        rows += [{"sheet": sheet, "row_no": n, **row} for n, row in found]
-    return ([], "; ".join(lacking)) if lacking else (rows, None)
+        sheets.append((sheet, found))
+    rows = ({"sheet": sheet, "row_no": n, **row} for sheet, found in sheets for n, row in found)
+    return rows, "; ".join(lacking) or None
 
 
-def scan_uploads(uploads: DataFrame) -> DataFrame:
+def rejection(content: bytes) -> str | None:
+    """Why a workbook gives no rows; null if it can be read to its end."""
+    try:
+        rows, reason = open_workbook(content)
+        if reason is None:
+            deque(rows, maxlen=0)
+        return reason
+    except Exception as error:  # a broken file fails in any part of its decoding
+        return f"unreadable: {type(error).__name__}"
+
+
+def scan_uploads(uploads: DataFrame, chunk_rows: int = 20_000) -> DataFrame:
     """Register and staff rows of every workbook with their file and sheet row number.
 
     ``uploads`` has ``upload_id, path, content``. A row of ``sheet`` "rejected"
-    stands for a workbook that gives no rows, with its ``reason``.
+    stands for a workbook that gives no rows, with its ``reason``. Workbooks are dealt
+    out a few to a task. Each is read through once to see that it is whole, and then
+    again for its rows, of which at most ``chunk_rows`` are held at a time.
     """
     types = {"string": object, "double": float, "int": "Int64", "bigint": "Int64", "long": "Int64"}
     kinds = {name: types[kind] for name, kind in map(str.split, SHEET_ROWS.split(", "))}
@@ -75,14 +90,15 @@ def scan_uploads(uploads: DataFrame) -> DataFrame:
     def scan(batches):
         for batch in batches:
             for upload_id, path, content in zip(batch["upload_id"], batch["path"], batch["content"]):
-                rows, reason = decode_workbook(content or b"")
-                if reason is not None:
-                    rows = [{"sheet": REJECTED, "reason": reason}]
-                frame = pd.DataFrame.from_records(rows, columns=list(kinds))
-                frame["upload_id"], frame["source_file"] = upload_id, path
-                yield frame.astype(kinds)
-
-    return uploads.select("upload_id", "path", "content").mapInPandas(scan, SHEET_ROWS)
+                reason = rejection(content or b"")
+                rows = open_workbook(content)[0] if reason is None else iter([{"sheet": REJECTED, "reason": reason}])
+                while chunk := list(islice(rows, chunk_rows)):
+                    frame = pd.DataFrame.from_records(chunk, columns=list(kinds))
+                    frame["upload_id"], frame["source_file"] = upload_id, path
+                    yield frame.astype(kinds)
+
+    tasks = min(uploads.count() // 4 + 1, 20_000)
+    return uploads.select("upload_id", "path", "content").repartition(tasks).mapInPandas(scan, SHEET_ROWS)
 
 
 def rejected_workbooks(scanned: DataFrame) -> DataFrame:

@@ -147,6 +147,10 @@ def sheet_names_series(contents: pd.Series) -> pd.Series:
     return contents.map(sheet_names)
 
 
+#: A plain decimal number; texts like ``inf`` or ``1_0`` are not numbers here.
+NUMBER = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*")
+
+
 def _convert(value, kind: str, tokens: frozenset):
     if value is None:
         return None
@@ -155,10 +159,9 @@ def _convert(value, kind: str, tokens: frozenset):
             return None
         if kind == "string":
             return value
-        try:
-            number = float(value)
-        except ValueError:
+        if not NUMBER.fullmatch(value):
             return None
+        number = float(value)
     elif isinstance(value, bool):
         if kind == "string":
             return "True" if value else "False"
@@ -185,11 +188,12 @@ def iter_records(
 
     ``header_map`` maps sheet headers to column names; ``kinds`` gives each
     column's type (``string``, ``int``, ``bigint`` or ``double``). Rows are
-    decoded as the sheet part is streamed, never held all at once.
+    decoded as the sheet part is streamed, never held all at once. Headers are
+    read from row 1 only: without it, every column is missing.
     """
     rows = iter_sheet_rows(content, sheet)
     header = next(rows, None)
-    if header is None:
+    if header is None or header[0] != 1:
         return sorted(kinds), iter(())
     positions = {}
     for i, h in enumerate(header[1]):

@@ -8,6 +8,7 @@ import zipfile
 
 from teachload.plans import demand, uploads
 from teachload.schema import CLASS_REGISTERS_SCHEMA, STAFF_ROSTER_SCHEMA, WORKBOOK_FILES_SCHEMA
+from teachload.sources import xlsx
 from teachload.sources.workbooks import REGISTER_HEADERS, STAFF_HEADERS
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -152,3 +153,29 @@ def test_no_load_is_lost_between_names_and_persons(spark):
     )
     got = sorted(map(tuple, workload_by_person(registers, roster, 2025, 1).collect()), key=str)
     assert got == [(7, 2, "ANA", 12.0), (None, 1, "Bia", 6.0), (None, 1, "Cid", 6.0)]
+
+
+def test_headers_count_in_row_1_only(spark):
+    """Made-up workbooks: one as it should be, one whose headers stand in row 3."""
+    needed = [h for h in REGISTER_HEADERS if h not in ("Código do Diário", "Turma")]
+    staff = [h for h in STAFF_HEADERS if h not in ("Matrícula", "Regime")]
+    row = [2025, 1, "Superior", "Não", "C", 4, "Ana", None, None, None, None, None]
+    whole = workbook(A=[needed, row], Docentes=[staff])
+    low = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(whole)) as old, zipfile.ZipFile(low, "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            new.writestr(name, text.replace("<row>", '<row r="3">', 1) if name.endswith("s1.xml") else text)
+    uploads_ = spark.createDataFrame(
+        [(1, "a", whole), (2, "a", low.getvalue())], "upload_id long, path string, content binary"
+    )
+    scanned = uploads.scan_uploads(uploads_, chunk_rows=1)
+    assert [r.upload_id for r in uploads.workload_from_workbooks(scanned).collect()] == [1]
+    (rejected,) = uploads.rejected_workbooks(scanned).collect()
+    assert rejected.upload_id == 2 and "registers without Ano Letivo" in rejected.reason
+
+
+def test_only_plain_numbers_are_numbers():
+    tokens = frozenset(["nan"])
+    texts = ["4", " 2.5 ", "-.5", "1e1", "1_0", "inf", "-Infinity", "nan", "٣", "4h", ""]
+    assert [xlsx._convert(t, "double", tokens) for t in texts] == [4.0, 2.5, -0.5, 10.0] + [None] * 7
