@@ -568,6 +568,11 @@ def staffing_candidates(spark, source_dir, year=None, term=None, k=5) -> DataFra
     return staff.staffing_candidates(*_current_period(spark, source_dir, year, term), k)
 
 
+def staffing_plan(spark, source_dir, year=None, term=None) -> DataFrame:
+    """Open registers handed to teachers who taught the course and have room for it."""
+    return staff.staffing_plan(*_current_period(spark, source_dir, year, term))
+
+
 # ---------------------------------------------------------------- uploaded workbooks
 
 

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from teachload.operators.allocation import exclude_flagged, period_totals, select_period
+from teachload.operators.numbering import number_rows
+from teachload.operators.packing import pack
 from teachload.plans import sqlparts as sp
 from teachload.plans.ingest import over_current
 from teachload.schema import DEFAULT_BASELINES, PLACEHOLDER_TEACHER, SLOT_COLUMNS
+from teachload.sources.sinks import write_table
 
 FULL_LOAD = DEFAULT_BASELINES[0]
+#: Classes are counted in millionths where they must add up exactly.
+MILLIONTHS = 1_000_000
 
 
 def open_registers(current: DataFrame, year: int, term: int) -> DataFrame:
@@ -59,6 +64,35 @@ def staffing_candidates(
     )
 
 
+def staffing_plan(current: DataFrame, year: int, term: int, full_load: float = FULL_LOAD) -> DataFrame:
+    """Every open register with classes, and the free teacher who takes all of them, if any.
+
+    Teachers take registers of courses they have taught, up to a full load. No register is
+    left while one of them has room for it, and at least half of the classes that the best
+    plan could cover are covered. Which of several equal registers of a course a teacher
+    gets does not matter, so teachers bid for numbers of them (see ``operators.packing``).
+    """
+    size = F.round(F.col("weekly_classes") * MILLIONTHS).cast("long")
+    registers = open_registers(current, year, term).where("weekly_classes > 0").select(
+        "file_id", "row_no", "course", "weekly_classes", size.alias("size")
+    )
+    registers = write_table(registers.withColumn("priority", F.xxhash64("file_id", "row_no")), "open_registers")
+    lots = registers.withColumnRenamed("course", "lot").where(f"lot is not null and size between 1 and {full_load * MILLIONTHS}")
+    room = F.round((full_load - F.round("weekly_load", 6)) * MILLIONTHS).cast("long")
+    people = free_teachers(current, year, term, full_load).select(F.col("teacher").alias("person"), room.alias("room"))
+    able = taught_courses(current).select(F.col("teacher").alias("person"), F.col("course").alias("lot"))
+    able = able.join(lots.select("lot").distinct(), "lot", "left_semi")
+    pieces = write_table(lots.groupBy("lot", "size").agg(F.count("*").alias("number")), "pieces")
+    held = pack(write_table(people, "people"), able, pieces)
+    units = held.select("lot", "size", "person", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("unit"))
+    units = write_table(units.withColumn("priority", F.xxhash64("person", "unit")), "taken_pieces")
+    takers = number_rows(units, ["lot", "size"], "priority").select("lot", "size", "position", "person")
+    given = number_rows(lots, ["lot", "size"], "priority").join(takers, ["lot", "size", "position"])
+    return registers.join(given.select("file_id", "row_no", "person"), ["file_id", "row_no"], "left").select(
+        "file_id", "row_no", "course", "weekly_classes", F.col("person").alias("teacher")
+    )
+
+
 # ---------------------------------------------------------------- SQL of the results
 
 
