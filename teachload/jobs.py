@@ -30,6 +30,7 @@ from teachload.plans import placements as plc
 from teachload.plans import quality as qual
 from teachload.plans import roster as rost
 from teachload.plans import staffing as staff
+from teachload.plans import summaries as summ
 from teachload.plans import uploads as up
 from teachload.plans import workload as wl
 from teachload.session import work_path
@@ -420,6 +421,26 @@ def teacher_identity_clusters(spark, source_dir) -> DataFrame:
     return rost.teacher_identity_clusters(read_roster(spark, source_dir))
 
 
+# ---------------------------------------------------------------- stored summaries
+
+
+def _stored_workload(spark, source_dir) -> DataFrame:
+    workload = hist.workload_all_periods(read_registers(spark, source_dir), read_roster(spark, source_dir))
+    return write_table(workload, "workload_all_periods")
+
+
+def load_distribution_store(spark, source_dir, probabilities=summ.QUANTILES) -> DataFrame:
+    """Load quantiles by year and campus, answered from a stored table of sketches."""
+    workload = hist.workload_all_periods(read_registers(spark, source_dir), read_roster(spark, source_dir))
+    return summ.load_distribution(write_table(summ.load_sketches(workload), "load_sketches"), probabilities)
+
+
+def facet_counts(spark, source_dir, campuses=(), sectors=(), postings=()) -> DataFrame:
+    """How many teachers each choice of a campus, sector or posting would leave, per period."""
+    bitmaps = write_table(summ.facet_bitmaps(_stored_workload(spark, source_dir)), "facet_bitmaps")
+    return summ.facet_counts(bitmaps, campuses, sectors, postings)
+
+
 # ---------------------------------------------------------------- placements over time
 
 
