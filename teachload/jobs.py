@@ -22,6 +22,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from teachload.plans import accounting as acc
 from teachload.plans import capacity as cap
 from teachload.plans import demand
 from teachload.plans import history as hist
@@ -477,15 +478,16 @@ def latest_exports(spark, source_dir) -> DataFrame:
     return ing.latest_exports(read_workbook_files(spark, source_dir))
 
 
-def _current_state(spark, source_dir, table: str) -> str:
-    """Brings the current ``table`` of one source up to date; returns its state folder.
-
-    The folder is stable across runs (keyed by the source path), which is
-    what makes the upsert incremental.
-    """
+def _state_folder(spark, source_dir, kind: str, name: str) -> str:
+    """A folder that later runs over the same source find again."""
     place = source_dir if ":/" in source_dir else os.path.abspath(source_dir)
     key = hashlib.sha1(place.encode("utf-8")).hexdigest()[:16]
-    state = work_path(spark, "current_state", key, table)
+    return work_path(spark, kind, key, name)
+
+
+def _current_state(spark, source_dir, table: str) -> str:
+    """Brings the current ``table`` of one source up to date; returns its state folder."""
+    state = _state_folder(spark, source_dir, "current_state", table)
     files = read_workbook_files(spark, source_dir)
     if table == "registers":
         upsert_landings(files, lambda: read_registers(spark, source_dir), state)
@@ -560,6 +562,19 @@ def file_timestamp_labels(spark, source_dir) -> DataFrame:
     return ing.file_timestamp_labels(read_workbook_files(spark, source_dir))
 
 
+def register_row_fates(spark, source_dir) -> DataFrame:
+    """Per workbook, how many landed register rows count, and why the others don't."""
+    return acc.register_row_fates(read_workbook_files(spark, source_dir), read_registers(spark, source_dir))
+
+
+def publish_reports(spark, source_dir) -> DataFrame:
+    """Publishes every period's workload and the quarantined rows; returns the control totals."""
+    files = read_workbook_files(spark, source_dir)
+    published = _state_folder(spark, source_dir, "published", "reports")
+    current = write_table(current_registers(spark, source_dir), "current_registers")
+    return acc.publish_reports(spark, files, current, current_roster(spark, source_dir), published)
+
+
 # ---------------------------------------------------------------- demand and regimes
 
 

@@ -9,7 +9,17 @@ from __future__ import annotations
 import pytest
 
 from teachload import jobs
-from teachload.plans import capacity, history, ingest, quality, roster, workload
+from teachload.plans import (
+    accounting,
+    capacity,
+    history,
+    ingest,
+    placements,
+    quality,
+    roster,
+    staffing,
+    workload,
+)
 
 from compare import assert_same_rows, duck_for
 
@@ -28,7 +38,11 @@ REPORTS = [
                "repeated_slot_registers", "unstaffed_registers", "staffing_profile",
                "course_load_totals", "teacher_course_counts", "name_variant_groups"]),
     (roster, ["roster_first_rows", "roster_conflicts", "idle_roster_teachers",
-              "unmatched_teachers", "teacher_identity_clusters", "workload_by_person"]),
+              "unmatched_teachers", "teacher_identity_clusters", "workload_by_person",
+              "teacher_name_matches"]),
+    (placements, ["placement_history", "workload_past_placement"]),
+    (staffing, ["staffing_candidates"]),
+    (accounting, ["register_row_fates", "publish_reports"]),
     (ingest, ["conform_registers", "conform_roster", "latest_exports", "current_registers",
               "current_roster", "workload_report_current", "workbook_validation",
               "landing_delay_report", "late_period_rows", "register_changes_between_exports",
