@@ -17,8 +17,6 @@ them under the session's shared work folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +32,7 @@ from teachload.plans import staffing as staff
 from teachload.plans import summaries as summ
 from teachload.plans import uploads as up
 from teachload.plans import workload as wl
-from teachload.session import work_path
+from teachload.session import source_state_path
 from teachload.sources.sinks import write_table
 from teachload.streaming.ingest_stream import (
     current_register_table,
@@ -478,16 +476,9 @@ def latest_exports(spark, source_dir) -> DataFrame:
     return ing.latest_exports(read_workbook_files(spark, source_dir))
 
 
-def _state_folder(spark, source_dir, kind: str, name: str) -> str:
-    """A folder that later runs over the same source find again."""
-    place = source_dir if ":/" in source_dir else os.path.abspath(source_dir)
-    key = hashlib.sha1(place.encode("utf-8")).hexdigest()[:16]
-    return work_path(spark, kind, key, name)
-
-
 def _current_state(spark, source_dir, table: str) -> str:
     """Brings the current ``table`` of one source up to date; returns its state folder."""
-    state = _state_folder(spark, source_dir, "current_state", table)
+    state = source_state_path(spark, source_dir, "current_state", table)
     files = read_workbook_files(spark, source_dir)
     if table == "registers":
         upsert_landings(files, lambda: read_registers(spark, source_dir), state)
@@ -570,7 +561,7 @@ def register_row_fates(spark, source_dir) -> DataFrame:
 def publish_reports(spark, source_dir) -> DataFrame:
     """Publishes every period's workload and the quarantined rows; returns the control totals."""
     files = read_workbook_files(spark, source_dir)
-    published = _state_folder(spark, source_dir, "published", "reports")
+    published = source_state_path(spark, source_dir, "published", "reports")
     current = write_table(current_registers(spark, source_dir), "current_registers")
     return acc.publish_reports(spark, files, current, current_roster(spark, source_dir), published)
 

@@ -8,6 +8,7 @@ an error, because a machine-local folder would not survive a lost executor.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -76,3 +77,9 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     if fresh:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
+
+
+def source_state_path(spark: SparkSession, source_dir: str, *parts: str) -> str:
+    """A path under the work folder that later runs over the same source find again."""
+    place = source_dir if ":/" in source_dir else os.path.abspath(source_dir)
+    return work_path(spark, parts[0], hashlib.sha1(place.encode("utf-8")).hexdigest()[:16], *parts[1:])
