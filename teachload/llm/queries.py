@@ -7,6 +7,7 @@ row for each document (or query vector). Digests stand for long results.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from teachload.llm import (
     vector_search,
     warc,
 )
+from teachload.session import source_state_path
 from teachload.sources.sinks import write_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -103,10 +105,19 @@ def piece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def personal_data(spark: SparkSession, source_dir: str, key: str = "corpus") -> DataFrame:
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret that surrogates are drawn with, from the session's settings.
+
+    Without ``spark.teachload.surrogateKey`` each run draws a new one, so that nobody can
+    find an original by trying names; surrogates then agree within a run only.
+    """
+    return spark.conf.get("spark.teachload.surrogateKey", None) or secrets.token_hex(32)
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's text with surrogates for personal data, and their number."""
     docs = read(spark, source_dir, "documents").select("doc_id", "text")
-    return surrogates.replace_entities(docs, key)
+    return surrogates.replace_entities(docs, surrogate_key(spark))
 
 
 def _held_out(doc_id: str = "doc_id") -> Column:
@@ -160,7 +171,8 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """A shard of 40 and a place in it for each document, shards near equal in bytes."""
-    placed = slots.shard_records(read(spark, source_dir, "documents"), shards=40)
+    maps = source_state_path(spark, source_dir, "slot_maps", "documents")
+    placed = slots.shard_records(read(spark, source_dir, "documents"), shards=40, maps=maps)
     return placed.select(
         "doc_id",
         "size",

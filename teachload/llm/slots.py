@@ -9,22 +9,28 @@ caller; records are placed by built-in functions alone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from teachload.operators.numbering import number_rows
+from teachload.session import work_path
 from teachload.sources.sinks import write_table
+from teachload.sources.versions import commit_batch, committed_versions, read_versions
 
 SLOTS = 4096
+SLOT_MAP = "slot_map"
+MAP_SCHEMA = T.StructType([T.StructField("virtual_slot", T.IntegerType()), T.StructField("shard", T.IntegerType())])
 
 
 def rebalance(loads: list[int], shard_of: list[int], shards: int) -> list[int]:
     """The slot-to-shard map after moving slots from full shards to empty ones.
 
-    Slots leave a shard, smallest last, while it holds more than its share of
-    the bytes, and go, largest first, to the shard with the fewest. Slots of
+    Slots leave a shard, smallest last, while it holds over 0.5% more than its share
+    of the bytes, and go, largest first, to the shard with the fewest. Slots of
     shards that no longer exist move as well. The rest keep their shard.
     """
-    share = sum(loads) / shards
+    most = 1.005 * sum(loads) / shards
     held = [[] for _ in range(shards)]
     loose = []
     for slot in sorted(range(len(loads)), key=lambda s: (-loads[s], s)):
@@ -34,7 +40,7 @@ def rebalance(loads: list[int], shard_of: list[int], shards: int) -> list[int]:
         bytes_ = 0
         kept = []
         for slot in slots:
-            if bytes_ + loads[slot] <= share or not kept:
+            if bytes_ + loads[slot] <= most or not kept:
                 kept.append(slot)
                 bytes_ += loads[slot]
             else:
@@ -49,21 +55,21 @@ def rebalance(loads: list[int], shard_of: list[int], shards: int) -> list[int]:
     return out
 
 
-def save_map(spark, shard_of: list[int], version: int, path: str | None = None) -> DataFrame:
-    """Writes one version of the slot-to-shard map: ``version, virtual_slot, shard``."""
+def save_map(spark: SparkSession, shard_of: list[int], maps: str) -> int:
+    """Appends the slot-to-shard map to those stored in the folder ``maps``; returns its version."""
+    done = committed_versions(spark, maps)
+    version = done[-1][0] + 1 if done else 1
     table = spark.range(len(shard_of)).select(
-        F.lit(version).alias("version"),
-        F.col("id").cast("int").alias("virtual_slot"),
-        _lookup(shard_of, F.col("id"), "int").alias("shard"),
+        F.col("id").cast("int").alias("virtual_slot"), _lookup(shard_of, F.col("id"), "int").alias("shard")
     )
-    return write_table(table.coalesce(1), "slot_map", path=path)
+    commit_batch(spark, maps, version, {SLOT_MAP: table.coalesce(1)}, full=True)
+    return version
 
 
-def load_map(versions: DataFrame) -> list[int]:
-    """The newest version of a stored map; it has one row for each slot."""
-    newest = versions.agg(F.max("version")).first()[0]
-    rows = versions.where(F.col("version") == newest).orderBy("virtual_slot").collect()
-    return [row["shard"] for row in rows]
+def load_map(spark: SparkSession, maps: str) -> list[int] | None:
+    """The newest map stored in the folder ``maps``, which has one row for each slot; none if it is new."""
+    rows = read_versions(spark, maps, SLOT_MAP, MAP_SCHEMA).orderBy("virtual_slot").collect()
+    return [row["shard"] for row in rows] or None
 
 
 def _lookup(values: list[int], index: Column, kind: str) -> Column:
@@ -77,18 +83,19 @@ def shard_records(
     text_col: str = "text",
     overhead: int = 16,
     slots: int = SLOTS,
-    shard_of: list[int] | None = None,
-    version: int = 1,
+    maps: str | None = None,
 ) -> DataFrame:
     """``id, size, text_crc32, shard, slot, virtual_slot``: a place for every record.
 
     ``size`` is the text's bytes plus ``overhead``; a null text counts as empty. Shards
     come out near equal in bytes. Records with equal texts share a virtual slot
-    and so a shard, unless together they outweigh half a shard: there are fewer
-    such texts than twice the shards, and their records spread by id. ``slot``
-    is a record's place in its shard, counted from 0. ``shard_of`` is the map to
-    start from; without one the slots are first dealt out in turn. The edited map
-    is stored as ``version``.
+    and so a shard, unless together they outweigh a whole one: there are fewer
+    such texts than shards, and their records spread by id. ``slot`` is a
+    record's place in its shard, counted from 0.
+
+    ``maps`` is the folder of stored slot-to-shard maps. The newest one is edited, so that
+    few records move, and stored as the next version if anything changed. In a new folder
+    (or without one) the slots are first dealt out in turn.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(
@@ -103,7 +110,7 @@ def shard_records(
         row["content"]
         for row in rows.groupBy("content")
         .agg(F.sum("size").alias("size"))
-        .where(F.col("size") * (2 * shards) > total)
+        .where(F.col("size") * shards > total)
         .collect()
     ]
     spread = F.when(F.col("content").isin(heavy), F.xxhash64("id")) if heavy else F.lit(0).cast("long")
@@ -113,18 +120,25 @@ def shard_records(
     loads, counts = [0] * slots, [0] * slots
     for row in placed.groupBy("virtual_slot").agg(F.sum("size"), F.count("*")).collect():
         loads[row[0]], counts[row[0]] = row[1], row[2]
-    shard_of = rebalance(loads, shard_of or [s % shards for s in range(slots)], shards)
-    save_map(docs.sparkSession, shard_of, version)
+    spark = docs.sparkSession
+    maps = maps or work_path(spark, "slot_maps", fresh=True)
+    known = load_map(spark, maps)
+    if known is None or len(known) != slots:
+        known = [s % shards for s in range(slots)]
+        save_map(spark, shard_of := rebalance(loads, known, shards), maps)
+    elif (shard_of := rebalance(loads, known, shards)) != known:
+        save_map(spark, shard_of, maps)
     before, first = [0] * slots, [0] * shards
     for slot, shard in enumerate(shard_of):
         before[slot] = first[shard]
         first[shard] += counts[slot]
-    order = Window.partitionBy("virtual_slot").orderBy("id", "text_crc32", "size")
+    # A slot may hold a third of all records, all with the same short text.
+    placed = number_rows(placed.withColumn("order", F.xxhash64("id", "content")), ["virtual_slot"], "order")
     return placed.select(
         F.col("id").alias(id_col),
         "size",
         "text_crc32",
         _lookup(shard_of, F.col("virtual_slot"), "int").alias("shard"),
-        (_lookup(before, F.col("virtual_slot"), "long") + F.row_number().over(order) - 1).alias("slot"),
+        (_lookup(before, F.col("virtual_slot"), "long") + F.col("position") - 1).alias("slot"),
         "virtual_slot",
     )

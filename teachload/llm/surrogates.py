@@ -33,6 +33,7 @@ from teachload.sources.sinks import write_table
 TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "г-жа"],
     "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "г-н"],
+    "n": ["Dr", "Prof", "Доктор"],
 }
 #: Given names by script and gender.
 GIVEN = {
@@ -46,9 +47,11 @@ SYLLABLES = {
     "latin": ["ba", "den", "fel", "gor", "hal", "kel", "lan", "mar", "nor", "pel", "ros", "sten", "tor", "vel", "win", "zan"],
     "cyrillic": ["бал", "вер", "гор", "дан", "зор", "кал", "лам", "мир", "нор", "пол", "рад", "сол", "тар", "чер"],
 }
-_NAME = r"[^\W\d_a-zа-я][^\W\d_]+"
+#: A capital letter and more, with an apostrophe after the first or hyphens inside: O'Brien, Smith-Jones.
+_NAME = r"[^\W\d_a-zа-я]['’]?[^\W\d_]+(?:-[^\W\d_]+)*"
+_PARTICLES = r"(?:\s(?:da|de|del|della|den|der|di|do|dos|la|van|von))*"
 _FORMS = {g: "|".join([*t, *map(str.upper, t)]) for g, t in TITLES.items()}
-_TITLE = {g: re.compile(rf"(?:{t})\b\.?\s(?P<e>{_NAME}(?:\s{_NAME})?)") for g, t in _FORMS.items()}
+_TITLE = {g: re.compile(rf"(?:{t})\b\.?\s(?P<e>{_NAME}(?:{_PARTICLES}\s{_NAME}){{0,2}})") for g, t in _FORMS.items()}
 #: A word that may be part of a name.
 NAME_WORD = re.compile(rf"(?<![^\W\d_]){_NAME}")
 #: Kinds by a character their texts must hold, and their patterns; the entity is group e.
@@ -68,10 +71,13 @@ NUMERIC = re.compile(
     rf"(?P<ip>(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d))"
     r"|(?P<card>(?<!\d)(?:\d{4}[ -]?){3}\d{3,4}(?!\d))"
     r"|(?P<ssn>(?<!\d)\d{3}-\d{2}-\d{4}(?!\d))"
-    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]+\d{3,4}[ .-]?\d{3,4}(?!\d))"
+    r"|(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{2,4})[ .-]+\d{3,4}[ .-]?\d{3,4}(?!\d)"
+    r"|(?<![\w+])(?:0|\+\d{2}[ .-]?)\d(?:[ .-]\d{2}){4}(?!\d)|(?<![\w+])[2-9]\d{9}(?!\d))"
 )
-#: Texts without any of these have no entities; Spark's own functions tell.
-HINTS = (r"[\p{Nd}@=:]", "|".join(_FORMS.values()))
+#: Every entity has one of these characters, or one of these words before or in it.
+HINT_CHARACTERS = r"[\p{Nd}@=:]"
+_WORDS = {*(f for t in _FORMS.values() for f in t.split("|")), "AKIA", "ASIA"}
+HINT_WORDS = sorted(w for w in _WORDS if not any(other in w for other in _WORDS - {w}))
 
 
 def find_entities(text: str) -> list[tuple[int, int, str]]:
@@ -83,6 +89,8 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     for run in NUMBERS.finditer(text):
         found += [(*m.span(), m.lastgroup) for m in NUMERIC.finditer(text, *run.span())]
     for gender, pattern in _TITLE.items():
+        if not any(form in text for form in _FORMS[gender].split("|")):
+            continue
         found += [(*m.span("e"), f"name_{gender}") for m in pattern.finditer(text)]
     kept, end = [], 0
     for entity in sorted(found, key=lambda e: (e[0], -e[1])):
@@ -194,7 +202,8 @@ def draw(key: str, kind: str, value: str, attempt: int) -> str:
         pick = lambda pool: pool[(next(draws) * 256 + next(draws)) % len(pool)]
         if " " not in value:
             return "".join(pick(SYLLABLES[script]) for _ in range(3 + attempt // 4))
-        given = "-".join(pick(GIVEN[script, kind[-1]]) for _ in range(1 + attempt // 2))
+        genders = "fm" if kind[-1] == "n" else kind[-1]
+        given = "-".join(pick([n for g in genders for n in GIVEN[script, g]]) for _ in range(1 + attempt // 2))
         return f"{given.casefold()} {value.split()[-1]}"
     return _shaped(value + more if kind == "secret" else value, draws)
 
@@ -261,7 +270,10 @@ def replace_entities(
     """
     columns = [c for c in docs.columns if c != count_col]
     text = F.col(text_col)
-    hinted = F.coalesce(text.rlike(HINTS[0]) | text.rlike(HINTS[1]), F.lit(False))
+    hinted = text.rlike(HINT_CHARACTERS)
+    for word in HINT_WORDS:
+        hinted |= text.contains(word)
+    hinted = F.coalesce(hinted, F.lit(False))
     plain = docs.where(~hinted).select(*columns, F.lit(0).alias(count_col))
     marked = docs.where(hinted).select(
         F.struct(*columns).alias("row"), text.alias("text"), F.xxhash64(text).alias("row_key")

@@ -141,8 +141,17 @@ def summaries(marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return out
 
 
+def words_of(text: str) -> list[str]:
+    """Lower-case words, one for each word of the text as it stands.
+
+    A few letters become two when lower-cased, which would cut a word; then each is lower-cased alone.
+    """
+    lower = text.lower()
+    return WORD.findall(lower) if len(lower) == len(text) else [w.lower() for w in WORD.findall(text)]
+
+
 def _words(texts: list[str]) -> tuple[list[str], np.ndarray]:
-    found = [WORD.findall(t.lower()) for t in texts]
+    found = [words_of(t) for t in texts]
     return [w for words in found for w in words], np.array([len(w) for w in found], np.int64)
 
 

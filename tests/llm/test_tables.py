@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+import os
 import random
+import tempfile
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from teachload.llm import mixing, slots, vector_search
+from teachload.sources.versions import committed_versions
 
 
 def test_capped_shares_reshare_the_excess():
@@ -79,8 +82,32 @@ def test_rebalancing_moves_few_slots(spark):
     assert all(b == 10 for a, b in zip(first, grown) if a != b) or max(
         sum(n for n, s in zip(loads, grown) if s == i) for i in range(11)
     ) < 1.02 * sum(loads) / 11
-    versions = slots.save_map(spark, first, 1).unionByName(slots.save_map(spark, grown, 2))
-    assert slots.load_map(versions) == grown
+
+
+def test_a_later_run_edits_the_stored_map(spark):
+    maps = os.path.join(tempfile.mkdtemp(prefix="slot-maps-"), "maps")
+    pick = random.Random(3)
+    rows = [(i, "y" * pick.randrange(400)) for i in range(3000)]
+    place = lambda rows: {
+        r.doc_id: r.shard for r in slots.shard_records(spark.createDataFrame(rows, "doc_id long, text string"), 10, maps=maps).collect()
+    }
+    first = place(rows)
+    assert place(rows) == first and [v for v, _ in committed_versions(spark, maps)] == [1]
+    later = place(rows + [(3000 + i, "z" * 300) for i in range(300)] + [(9000, "q" * 9000)])
+    assert sum(later[i] != shard for i, shard in first.items()) < 600
+    assert [v for v, _ in committed_versions(spark, maps)] == [2]
+
+
+def test_equal_texts_stay_together_up_to_a_whole_shard(spark):
+    """Copies that fill 0.9 of a shard share one; empty texts are a third of all rows."""
+    rows = [(i, f"{i:0100d}") for i in range(1000)] + [(1000 + i, "c" * 1000) for i in range(12)] + [(2000 + i, "") for i in range(500)]
+    got = slots.shard_records(spark.createDataFrame(rows, "doc_id long, text string"), 10).collect()
+    assert len({r.shard for r in got if 1000 <= r.doc_id < 1012}) == 1
+    assert len({r.shard for r in got if r.doc_id >= 2000}) == 1
+    places = defaultdict(list)
+    for r in got:
+        places[r.shard].append(r.slot)
+    assert all(sorted(p) == list(range(len(p))) for p in places.values())
 
 
 @pytest.mark.parametrize("block,query_block", [(7, 3), (8192, 512)])
