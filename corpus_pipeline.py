@@ -14,6 +14,13 @@ from teachload.llm import mixing, pieces, queries, simhash, surrogates
 from teachload.sources.sinks import write_table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """Each document as ``row``, with a ``key`` that only rows with equal id and text share.
 
@@ -46,22 +53,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """All documents, with surrogates for personal data; ``n_chars`` follows the new text."""
-    replaced = surrogates.replace_entities(docs, key="corpus", count_col="n_replaced")
+    new = unused(docs, "n_replaced")
+    replaced = surrogates.replace_entities(docs, queries.surrogate_key(spark), count_col=new)
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as the mix reads them, each time as a row of its own."""
+    copies = unused(docs, "copies")
     mixed = mixing.with_copies(
         docs,
         F.array("source"),
         queries.word_count(),
         queries.source_quotas,
         [F.col("doc_id"), F.col("text")],
-        into="copies",
+        into=copies,
     )
-    times = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return mixed.where("copies > 0").select(*docs.columns, times.alias("copy")).drop("copy")
+    times = F.explode(F.sequence(F.lit(1), F.col(copies))).alias(copies)
+    return mixed.where(F.col(copies) > 0).select(F.struct(*docs.columns).alias("row"), times).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
