@@ -113,7 +113,8 @@ def shard_records(
         .where(F.col("size") * shards > total)
         .collect()
     ]
-    spread = F.when(F.col("content").isin(heavy), F.xxhash64("id")) if heavy else F.lit(0).cast("long")
+    # Other records keep their slot whatever texts are heavy.
+    spread = F.when(F.col("content").isin(heavy), F.xxhash64("id")).otherwise(F.lit(0).cast("long"))
     placed = rows.withColumn(
         "virtual_slot", F.pmod(F.xxhash64("content", spread), F.lit(slots)).cast("int")
     )
