@@ -62,3 +62,17 @@ def test_stages_take_an_empty_table(spark, labelled):
         docs = stage(spark, docs, labelled[0])
         assert docs.columns == [f.split()[0] for f in SCHEMA.split(", ")]
         assert docs.count() == 0
+
+
+def test_columns_named_like_a_stage_uses_them_keep_their_values(spark):
+    """Made-up rows with personal data and columns that stages might take for their own."""
+    schema = "doc_id long, text string, source string, n_chars long, copy string, copies string, n_replaced string"
+    rows = [(i, f"{plain(i)} Mrs Anna Novak", "ab"[i % 2], 0, f"a{i}", f"b{i}", f"c{i}") for i in range(40)]
+    docs = spark.createDataFrame(rows, schema)
+    for stage in (corpus_pipeline.replace_personal_data, corpus_pipeline.mix_sources):
+        out = stage(spark, docs, "")
+        assert out.columns == docs.columns
+        got = out.collect()
+        assert got and all((r.copy, r.copies, r.n_replaced) == (f"a{r.doc_id}", f"b{r.doc_id}", f"c{r.doc_id}") for r in got)
+    replaced = corpus_pipeline.replace_personal_data(spark, docs, "").collect()
+    assert len(replaced) == 40 and not [r for r in replaced if "Novak" in r.text or r.n_chars != len(r.text)]
