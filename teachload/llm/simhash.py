@@ -233,7 +233,8 @@ def near_duplicates(
         groups = nodes.join(found, "fp", "left").select(
             "fp", F.coalesce(F.when(~F.col("label.none"), F.col("label.id")), "least").alias("component_id")
         )
-    return marked.join(groups, "fp").select(
+    # Both sides are read from tables, so Spark can split a fingerprint that many copies share.
+    return marked.join(write_table(groups, "fingerprint_groups"), "fp").select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         "component_id",
