@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHAIN = 64
+#: Chains whose messages are in memory at once while the field is fitted.
+BLOCK = 2048
 BUCKETS = 1 << 18
 WORD = re.compile(r"[^\W_]+")
 TABLE_ROWS = 400_000
@@ -89,36 +91,44 @@ class Field:
         ``codes`` numbers the distinct words, whose features ``by_word`` has.
         """
         cell, n = chains(lengths)
-        truth = np.zeros(n * CHAIN)
-        truth[cell] = tags
-        truth = truth.reshape(n, CHAIN).T
-        padded = np.zeros((1, n))
-        before, after = np.vstack([padded, truth]), np.vstack([truth, padded])
-        seen = np.array([((1 - before) * after).sum(), (before * (1 - after)).sum(), (before * after).sum()])
+        edges = np.searchsorted(cell, np.arange(0, n + BLOCK, BLOCK) * CHAIN)
         speed, pace = np.zeros(BUCKETS), np.zeros(3)
         for _ in range(steps):
-            table = np.full(n * CHAIN, -30.0)
-            table[cell] = self.weights[by_word].sum(axis=1)[codes]
-            scores = np.ascontiguousarray(table.reshape(n, CHAIN).T)
-            ahead, back = self.messages(scores)
-            odds = np.clip(np.vstack([scores + back, np.full((1, n), -np.inf)]), -500, 500)
-            left = np.clip(np.vstack([np.full((1, n), -np.inf), ahead]), -500, 500)
-            enter, leave, stay = self.turns
-            pairs = np.stack([enter + odds, leave + left, stay + left + odds])
-            top = np.maximum(pairs.max(axis=0), 0)
-            pairs = np.exp(pairs - top)
-            expected = (pairs / (np.exp(-top) + pairs.sum(axis=0))).sum(axis=(1, 2))
-            miss = tags - sigmoid((ahead + back).T.reshape(-1)[cell])
-            of_word = np.bincount(codes, miss, len(by_word))
+            scores = self.weights[by_word].sum(axis=1)
+            of_word, change = np.zeros(len(by_word)), -0.1 * self.turns
+            for i, (start, end) in enumerate(zip(edges[:-1], edges[1:])):
+                at, own = cell[start:end] - i * BLOCK * CHAIN, codes[start:end]
+                miss, turned = self.shortfall(scores[own], tags[start:end], at, min(BLOCK, n - i * BLOCK))
+                of_word += np.bincount(own, miss, len(by_word))
+                change += turned
             slope = np.bincount(by_word.ravel(), np.repeat(of_word, by_word.shape[1]), BUCKETS)
             slope -= 0.1 * self.weights
             slope[0] = 0
-            change = seen - expected - 0.1 * self.turns
             speed += slope**2
             pace += change**2
             self.weights += 0.5 * slope / np.sqrt(speed + 1e-8)
             self.turns += 0.2 * change / np.sqrt(pace + 1e-8)
 
+    def shortfall(
+        self, scores: np.ndarray, tags: np.ndarray, cell: np.ndarray, n: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """``tags`` less what the field expects, for each word and for entering, leaving and staying."""
+        table, truth = np.full(n * CHAIN, -30.0), np.zeros(n * CHAIN)
+        table[cell], truth[cell] = scores, tags
+        scores, truth = (np.ascontiguousarray(x.reshape(n, CHAIN).T) for x in (table, truth))
+        clean, never = np.zeros((1, n)), np.full((1, n), -np.inf)
+        before, after = np.vstack([clean, truth]), np.vstack([truth, clean])
+        seen = np.array([((1 - before) * after).sum(), (before * (1 - after)).sum(), (before * after).sum()])
+        ahead, back = self.messages(scores)
+        odds = np.clip(np.vstack([scores + back, never]), -500, 500)
+        left = np.clip(np.vstack([never, ahead]), -500, 500)
+        enter, leave, stay = self.turns
+        pairs = np.stack([enter + odds, leave + left, stay + left + odds])
+        top = np.maximum(pairs.max(axis=0), 0)
+        pairs = np.exp(pairs - top)
+        expected = (pairs / (np.exp(-top) + pairs.sum(axis=0))).sum(axis=(1, 2))
+        return tags - sigmoid((ahead + back).T.reshape(-1)[cell]), seen - expected
+
     def score(self, marginals: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return sigmoid(summaries(marginals, lengths) @ self.document)
 
@@ -190,19 +200,23 @@ def telling_features(
 def train(texts: list[str], toxic: list[int], steps: int = 30) -> Field:
     """The field and the document model for texts labelled 0 or 1."""
     model, labels = Field(), np.array(toxic, float)
-    words, lengths = _words(texts)
-    if not words or labels.min() == labels.max():
+    number: dict[str, int] = {}
+    coded = [np.array([number.setdefault(w, len(number)) for w in words_of(t)], np.int64) for t in texts]
+    if not number or labels.min() == labels.max():
         model.document[0] = 6 * (labels.mean() - 0.5) if len(labels) else -3
         return model
-    number: dict[str, int] = {}
-    codes = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words))
-    del words
+    lengths, codes = np.array([len(c) for c in coded]), np.concatenate(coded)
     by_word = np.array([features(w) for w in number])
     text = np.repeat(np.arange(len(texts)), lengths)
     telling = telling_features(text, codes, by_word, labels)
     tags = telling[by_word].any(axis=1)[codes] * labels[text]
     model.fit_tokens(by_word, codes, tags, lengths, steps)
-    rows = summaries(model.marginals(model.weights[by_word].sum(axis=1)[codes], lengths), lengths)
+    scores = model.weights[by_word].sum(axis=1)
+    rows = []
+    for at in range(0, len(texts), 250):
+        part, n = np.concatenate(coded[at : at + 250]), lengths[at : at + 250]
+        rows.append(summaries(model.marginals(scores[part], n), n))
+    rows = np.vstack(rows)
     weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     for _ in range(30):  # Newton steps
         p = sigmoid(rows @ model.document)
@@ -212,7 +226,7 @@ def train(texts: list[str], toxic: list[int], steps: int = 30) -> Field:
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, sample: int = 2000) -> Field:
+def fit(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, sample: int = 4000) -> Field:
     """Fits on at most ``sample`` labelled documents, half of each kind if there are as many.
 
     ``labels`` has ``id_col`` and ``toxic`` (0, 1 or null); the choice depends on ids alone.
