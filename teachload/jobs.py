@@ -27,6 +27,7 @@ from teachload.plans import history as hist
 from teachload.plans import ingest as ing
 from teachload.plans import placements as plc
 from teachload.plans import quality as qual
+from teachload.plans import restatements as rest
 from teachload.plans import roster as rost
 from teachload.plans import staffing as staff
 from teachload.plans import summaries as summ
@@ -558,6 +559,12 @@ def register_row_fates(spark, source_dir) -> DataFrame:
     return acc.register_row_fates(read_workbook_files(spark, source_dir), read_registers(spark, source_dir))
 
 
+def load_restatements(spark, source_dir, include_partial=False) -> DataFrame:
+    """Which landed workbook changed which teacher's load, from what to what."""
+    files, registers = read_workbook_files(spark, source_dir), read_registers(spark, source_dir)
+    return rest.load_restatements(files, registers, include_partial)
+
+
 def publish_reports(spark, source_dir) -> DataFrame:
     """Publishes every period's workload and the quarantined rows; returns the control totals."""
     files = read_workbook_files(spark, source_dir)
