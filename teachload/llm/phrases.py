@@ -3,17 +3,16 @@
 A window is ``window`` consecutive words of one document. Every word covered
 by a window whose word sequence also starts anywhere else goes.
 
-1. *Confirm recurring phrases.* Of each window the short phrase with the least
+1. *Confirm recurring passages.* Of each window the short phrase with the least
    hash is noted; equal windows note the same phrase, so a window can only
    recur if its phrase does. Phrases noted once in the whole corpus are found
-   by one count with partial sums.
+   by one count with partial sums. Windows around the others are counted by hash
+   in the same way; those found more than once are the recurring passages.
 2. *Compile automata.* Documents are dealt into shards of about ``shard_bytes``
-   of text. A shard compiles the recurring phrases of its own documents into
-   one Aho-Corasick automaton over word codes, so no automaton grows with the
-   corpus and each document is streamed through exactly one.
-3. *Locate.* The automaton finds every occurrence of the phrases. Windows that
-   hold one are counted over the corpus by hash; those counted once are sent
-   back to their shard, and all others are cut from the texts.
+   of text. A shard compiles the recurring windows of its documents, each once,
+   into one Aho-Corasick automaton, so no automaton grows with the corpus.
+3. *Locate.* All documents of the shard are streamed through it, and the words
+   that its hits cover are cut.
 
 What travels is always the part that occurs once, found by counts that combine
 within each task first: a passage that fills a third of the corpus costs one
@@ -45,7 +44,7 @@ def noted_phrases(words: np.ndarray, window: int, phrase: int) -> np.ndarray:
 
 
 class Shard:
-    """The documents of one shard and the automaton of their recurring phrases."""
+    """The documents of one shard, and where their phrases recur in the corpus."""
 
     def __init__(self, texts, lone_phrases: np.ndarray, window: int, phrase: int) -> None:
         hasher = WordHasher()
@@ -53,38 +52,53 @@ class Shard:
         self.words = [hasher(t.encode()) for t in texts]
         noted = [noted_phrases(w, window, phrase) for w in self.words]
         hashes = [run_hashes(w, phrase)[at] for w, at in zip(self.words, noted)]
-        every = np.concatenate([*hashes, np.zeros(0, np.uint64)])
-        recurring = np.setdiff1d(every, lone_phrases)
-        hits = [np.isin(own, recurring) for own in hashes]
-        #: Documents without a recurring phrase of their own have no recurring window.
-        self.streamed = [bool(hit.any()) for hit in hits]
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-        added = set()
-        for words, at, own, hit in zip(self.words, noted, hashes, hits):
-            for start, h in zip(at[hit].tolist(), own[hit].tolist()):
-                if h not in added:
-                    added.add(h)
-                    self.automaton.add_word(self._codes(words[start : start + phrase]))
-        self.automaton.make_automaton()
-
-    @staticmethod
-    def _codes(words: np.ndarray) -> tuple:
-        return tuple((words >> np.uint64(33)).tolist())
+        recurring = np.setdiff1d(np.concatenate([*hashes, np.zeros(0, np.uint64)]), lone_phrases)
+        self.phrases = [at[np.isin(own, recurring)] for at, own in zip(noted, hashes)]
 
     def candidates(self, i: int) -> np.ndarray:
-        """The windows of document ``i`` that hold a recurring phrase, by start."""
-        words = self.words[i]
-        if not self.streamed[i]:
-            return np.zeros(0, np.int64)
-        ends = [end for end, _ in self.automaton.iter(self._codes(words))]
+        """The windows of document ``i`` around a recurring phrase, by start."""
+        words, at = self.words[i], self.phrases[i]
+        if not len(at):
+            return at
         found = np.zeros(len(words) + 1, np.int64)
-        found[np.array(ends, np.int64) - self.phrase + 2] = 1
+        found[at + 1] = 1
         upto = np.cumsum(found)
         inner = self.window - self.phrase + 1
         last = len(words) - self.window + 1
         return np.flatnonzero(upto[inner : inner + last] > upto[:last])
 
 
+class Passages:
+    """An automaton of windows that finds them anywhere in a document.
+
+    A letter is one byte of a word's hash: with few different letters each step of the search
+    is short. Hits are confirmed by the hash of their window.
+    """
+
+    def __init__(self, window: int) -> None:
+        self.window = window
+        self.known = np.zeros(0, np.uint64)
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
+
+    def add(self, words: np.ndarray, starts: np.ndarray) -> None:
+        """Adds the windows at ``starts``; one that is known already is passed over."""
+        hashes, first = np.unique(run_hashes(words, self.window)[starts], return_index=True)
+        letters = (words >> np.uint64(56)).tolist()
+        for at in starts[first[~np.isin(hashes, self.known)]].tolist():
+            self.automaton.add_word(tuple(letters[at : at + self.window]))
+        self.known = np.union1d(self.known, hashes)
+
+    def find(self, words: np.ndarray) -> np.ndarray:
+        """Where the added windows start in a document."""
+        if not len(self.automaton):
+            return np.zeros(0, np.int64)
+        if self.automaton.kind != ahocorasick.AHOCORASICK:
+            self.automaton.make_automaton()
+        letters = tuple((words >> np.uint64(56)).tolist())
+        starts = np.array([end for end, _ in self.automaton.iter(letters)], np.int64) - self.window + 1
+        return starts[np.isin(run_hashes(words, self.window)[starts], self.known)] if len(starts) else starts
+
+
 def _signed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.uint64).view(np.int64)
 
@@ -176,9 +190,14 @@ def strip_repeats(
         of_window = lone["is_window"].astype(bool)
         shard = Shard(docs["text"], _unsigned(lone["hash"][~of_window]), window, phrase)
         single = {k: g.to_numpy(np.int64) for k, g in lone[of_window].groupby("key")["hash"]}
+        passages = Passages(window)
+        for i, key in enumerate(docs["key"]):
+            recurring = np.setdiff1d(shard.candidates(i), single.get(key, []))
+            if len(recurring):
+                passages.add(shard.words[i], recurring)
         out = []
-        for i, (id_, key, text) in enumerate(zip(docs["id"], docs["key"], docs["text"])):
-            at = np.setdiff1d(shard.candidates(i), single.get(key, []))
+        for i, (id_, text) in enumerate(zip(docs["id"], docs["text"])):
+            at = passages.find(shard.words[i])
             n = len(shard.words[i])
             steps = np.zeros(n + 1, np.int64)
             steps[at] += 1
