@@ -69,34 +69,48 @@ class Shard:
 
 
 class Passages:
-    """An automaton of windows that finds them anywhere in a document.
+    """An automaton of windows, given by document and start, that finds them in any document.
 
-    A letter is one byte of a word's hash: with few different letters each step of the search
-    is short. Hits are confirmed by the hash of their window.
+    A letter is one byte of the hash of ``step`` words, and the letters of a window follow each
+    other without overlap; a text is read ``step`` times, each time from one word later. So the
+    automaton stays small and each step of a search short. Hits are confirmed by the window's hash.
     """
 
-    def __init__(self, window: int) -> None:
+    def __init__(self, window: int, documents: list[tuple[np.ndarray, np.ndarray]]) -> None:
         self.window = window
-        self.known = np.zeros(0, np.uint64)
+        self.step = max(s for s in range(1, 9) if window % s == 0)
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-
-    def add(self, words: np.ndarray, starts: np.ndarray) -> None:
-        """Adds the windows at ``starts``; one that is known already is passed over."""
-        hashes, first = np.unique(run_hashes(words, self.window)[starts], return_index=True)
-        letters = (words >> np.uint64(56)).tolist()
-        for at in starts[first[~np.isin(hashes, self.known)]].tolist():
-            self.automaton.add_word(tuple(letters[at : at + self.window]))
-        self.known = np.union1d(self.known, hashes)
+        hashes = [run_hashes(words, window)[starts] for words, starts in documents]
+        self.known, first = np.unique(np.concatenate([*hashes, np.zeros(0, np.uint64)]), return_index=True)
+        is_first = np.zeros(sum(map(len, hashes)), bool)
+        is_first[first] = True
+        done = 0
+        for words, starts in documents:
+            new = starts[is_first[done : done + len(starts)]]
+            done += len(starts)
+            for letters in self._letters(words)[new[:, None] + np.arange(0, window, self.step)].tolist():
+                self.automaton.add_word(tuple(letters))
+        self.automaton.make_automaton()
+
+    def _letters(self, words: np.ndarray) -> np.ndarray:
+        return run_hashes(words, self.step) >> np.uint64(56)
 
     def find(self, words: np.ndarray) -> np.ndarray:
-        """Where the added windows start in a document."""
-        if not len(self.automaton):
+        """Where the windows start in a document."""
+        if not len(self.known) or len(words) < self.window:
             return np.zeros(0, np.int64)
-        if self.automaton.kind != ahocorasick.AHOCORASICK:
-            self.automaton.make_automaton()
-        letters = tuple((words >> np.uint64(56)).tolist())
-        starts = np.array([end for end, _ in self.automaton.iter(letters)], np.int64) - self.window + 1
-        return starts[np.isin(run_hashes(words, self.window)[starts], self.known)] if len(starts) else starts
+        letters, before = self._letters(words), self.window // self.step - 1
+        starts = np.array(
+            [
+                shift + self.step * (end - before)
+                for shift in range(self.step)
+                for end, _ in self.automaton.iter(tuple(letters[shift :: self.step].tolist()))
+            ],
+            np.int64,
+        )
+        hashes = run_hashes(words, self.window)[starts]
+        near = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        return starts[self.known[near] == hashes]
 
 
 def _signed(values: np.ndarray) -> np.ndarray:
@@ -190,14 +204,12 @@ def strip_repeats(
         of_window = lone["is_window"].astype(bool)
         shard = Shard(docs["text"], _unsigned(lone["hash"][~of_window]), window, phrase)
         single = {k: g.to_numpy(np.int64) for k, g in lone[of_window].groupby("key")["hash"]}
-        passages = Passages(window)
-        for i, key in enumerate(docs["key"]):
-            recurring = np.setdiff1d(shard.candidates(i), single.get(key, []))
-            if len(recurring):
-                passages.add(shard.words[i], recurring)
+        recurring = [np.setdiff1d(shard.candidates(i), single.get(key, [])) for i, key in enumerate(docs["key"])]
+        passages = Passages(window, [(w, at) for w, at in zip(shard.words, recurring) if len(at)])
         out = []
         for i, (id_, text) in enumerate(zip(docs["id"], docs["text"])):
-            at = passages.find(shard.words[i])
+            # A document without a recurring phrase holds no recurring window.
+            at = passages.find(shard.words[i]) if len(shard.phrases[i]) else shard.phrases[i]
             n = len(shard.words[i])
             steps = np.zeros(n + 1, np.int64)
             steps[at] += 1
