@@ -17,6 +17,7 @@ from teachload.operators.near_names import near_pairs
 from teachload.operators.roster import clean_roster_names, first_rows, placements
 from teachload.plans import sqlparts as sp
 from teachload.schema import SLOT_COLUMNS, UNITS_PER_CLASS
+from teachload.sources.sinks import write_table
 
 ROSTER_ATTRIBUTES = ("registration", "campus", "sector", "posting", "regime")
 
@@ -111,14 +112,22 @@ def teacher_name_matches(registers: DataFrame, roster: DataFrame) -> DataFrame:
         .withColumn("part", F.row_number().over(Window.partitionBy("teacher").orderBy("pos")))
     )
     staff = known.withColumn("staff", fold_name("teacher")).where("staff != ''")
-    staff = staff.groupBy("staff").agg(F.min("teacher").alias("match"))
-    near = near_pairs(parts.select("folded").distinct(), staff, "folded", "staff")
+    staff = write_table(staff.groupBy("staff").agg(F.min("teacher").alias("match")), "staff_names")
+    parts = write_table(parts, "name_parts")
+    sought = parts.select("folded").distinct().join(staff.withColumnRenamed("staff", "folded"), "folded", "left")
+    sought = write_table(sought, "sought_names")
+    # A part that folds to a staff name has no closer one; only the others are compared.
+    same = sought.where("match is not null").select(
+        "folded", F.struct(F.lit(0).alias("distance"), F.lit(1).cast("long").alias("candidates"), "match").alias("found")
+    )
     closest = (
-        near.join(staff, "staff")
+        near_pairs(sought.where("match is null").select("folded"), staff.select("staff"), "folded", "staff")
+        .join(staff, "staff")
         .groupBy("folded", "distance")
         .agg(F.count("*").alias("candidates"), F.min("match").alias("match"))
         .groupBy("folded")
         .agg(F.min(F.struct("distance", "candidates", "match")).alias("found"))
+        .unionByName(same)
     )
     return parts.join(closest, "folded", "left").select(
         "teacher",

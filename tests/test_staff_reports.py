@@ -14,6 +14,7 @@ import pytest
 from teachload.operators.near_names import near_pairs
 from teachload.plans import accounting, placements, roster, staffing
 from teachload.schema import CLASS_REGISTERS_SCHEMA, STAFF_ROSTER_SCHEMA, WORKBOOK_FILES_SCHEMA
+from teachload.sources.sinks import write_table
 
 
 def on(month: int, day: int = 1) -> dt.datetime:
@@ -149,6 +150,13 @@ def test_near_pairs_equal_all_pairs(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want) > 100
 
 
+def test_entries_of_near_names_stay_distributed(spark, capsys):
+    names = write_table(spark.createDataFrame([("ana",), ("bia",)], "a string"), "few_names")
+    near_pairs(names, names.withColumnRenamed("a", "b"), "a", "b").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [key#" in plan and "HashJoin [key#" not in plan
+
+
 def test_publication_is_whole_or_not_at_all(spark, monkeypatch):
     published = tempfile.mkdtemp(prefix="published-")
     files = workbooks(spark, (1, "a", on(1), on(1)))
