@@ -53,8 +53,9 @@ def apply_exports(batch: DataFrame, batch_id: int, registers: Reader, state_dir:
     landings = batch.select(*LANDING_COLUMNS)
     earlier = read_versions(spark, state_dir, LANDINGS, LANDING_SCHEMA, below=batch_id)
     before, now = current_exports(earlier), current_exports(earlier.unionByName(landings))
-    came = now.join(before, ["path", "file_id"], "left_anti").select("file_id")
-    went = before.join(now, ["path", "file_id"], "left_anti").select("file_id")
+    # One number for each workbook, which saves a shuffle of all landed rows.
+    came = F.broadcast(now.join(before, ["path", "file_id"], "left_anti").select("file_id"))
+    went = F.broadcast(before.join(now, ["path", "file_id"], "left_anti").select("file_id"))
     rows = conform_registers(registers().join(came, "file_id", "left_semi"))
     added = _summed(contributions(rows, keep=("file_id",)).withColumn("rows", F.lit(1)), "file_id")
     held = read_versions(spark, state_dir, CHANGES, CHANGES_SCHEMA, below=batch_id)

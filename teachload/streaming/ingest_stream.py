@@ -67,7 +67,8 @@ def apply_landings(
     earlier = read_versions(spark, state_dir, LANDINGS, LANDING_SCHEMA, below=batch_id)
     everything = earlier.unionByName(landings)
     now = current_exports(everything)
-    fresh = now.join(current_exports(earlier), ["path", "file_id"], "left_anti").select("file_id")
+    # One number for each workbook, which saves a shuffle of all landed rows.
+    fresh = F.broadcast(now.join(current_exports(earlier), ["path", "file_id"], "left_anti").select("file_id"))
     snapshot = batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0
     tables = {LANDINGS: everything if snapshot else landings}
     for name, read, conform, schema in (
@@ -76,13 +77,13 @@ def apply_landings(
     ):
         if read is None:
             continue
-        rows = conform(read().join(fresh, "file_id", "left_semi")).select(*schema.fieldNames())
+        # A workbook's rows share a file or a few, which readers then find by file id.
+        rows = conform(read().join(fresh, "file_id", "left_semi"), by=()).select(*schema.fieldNames())
         if snapshot:
             kept = read_versions(spark, state_dir, name, schema, below=batch_id)
-            kept = kept.join(now.select("file_id"), "file_id", "left_semi")
-            rows = rows.unionByName(kept.select(*schema.fieldNames()))
-        # A workbook's rows share a file or a few, which readers then find by file id.
-        tables[name] = rows.hint("rebalance", F.col("file_id"))
+            kept = kept.join(F.broadcast(now.select("file_id")), "file_id", "left_semi")
+            rows = rows.unionByName(kept.select(*schema.fieldNames())).hint("rebalance", F.col("file_id"))
+        tables[name] = rows
     commit_batch(spark, state_dir, batch_id, tables, snapshot)
 
 
@@ -143,7 +144,7 @@ def start_register_ingest(
 def _current_table(spark: SparkSession, state_dir: str, name: str, schema) -> DataFrame:
     landings = read_versions(spark, state_dir, LANDINGS, LANDING_SCHEMA)
     rows = read_versions(spark, state_dir, name, schema)
-    ids = current_exports(landings).select("file_id")
+    ids = F.broadcast(current_exports(landings).select("file_id"))
     return rows.join(ids, "file_id", "left_semi").select(*schema.fieldNames())
 
 

@@ -36,3 +36,14 @@ def test_rows_meet_before_copies_are_dropped(rows, capsys, by):
     assert plan.count("Exchange ") == 1
     assert "Aggregate" not in plan.split("Exchange ")[1]
     assert sorted((r.file_id, r.row_no, r.teacher_1) for r in got.collect()) == [(1, 2, "Ana"), (1, 3, None), (2, 2, "Ana")]
+
+
+def test_ingest_shuffles_only_new_rows(files, rows, monkeypatch, capsys):
+    tables = {}
+    monkeypatch.setattr(ingest_stream, "commit_batch", lambda spark, base, version, new, full: tables.update(new))
+    ingest_stream.apply_landings(files, 0, lambda: rows, tempfile.mkdtemp(prefix="ingest-"))
+    assert tables["registers"].count() == 3
+    tables["registers"].explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin [file_id#" in plan and "SortMergeJoin [file_id#" not in plan
+    assert "REBALANCE" not in plan
