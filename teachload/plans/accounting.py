@@ -20,6 +20,7 @@ from teachload.plans import sqlparts as sp
 from teachload.plans.history import all_period_ctes, workload_all_periods
 from teachload.plans.ingest import current_file_ids, current_registers, current_registers_cte, over_current
 from teachload.schema import CLASS_REGISTERS_SCHEMA, SLOT_COLUMNS, UNITS_PER_CLASS
+from teachload.sources.sinks import write_table
 from teachload.sources.versions import commit_batch, committed_versions, read_versions
 
 # ---------------------------------------------------------------- row by row
@@ -134,8 +135,9 @@ def publish_reports(
     seen = source.first()
     done = committed_versions(spark, published_dir)
     if not done or read_published(spark, published_dir, SOURCE).first() != seen:
-        loads = workload_all_periods(current, roster)
-        totals = control_totals(current, loads, roster)
+        # The totals, their check and the publication all read the loads.
+        loads = write_table(workload_all_periods(current, roster), "loads_to_publish")
+        totals = write_table(control_totals(current, loads, roster), "control_totals")
         gap = F.abs(F.col("register_classes") - F.col("open_classes") - F.col("teacher_load"))
         wrong = totals.where(gap > 1e-9 * (1 + F.abs("register_classes"))).take(1)
         if wrong:

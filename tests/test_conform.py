@@ -47,3 +47,13 @@ def test_ingest_shuffles_only_new_rows(files, rows, monkeypatch, capsys):
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin [file_id#" in plan and "SortMergeJoin [file_id#" not in plan
     assert "REBALANCE" not in plan
+
+
+def test_loads_are_stored_before_their_totals(spark, files, rows, monkeypatch, capsys):
+    seen, totals = [], accounting.control_totals
+    monkeypatch.setattr(accounting, "control_totals", lambda c, loads, r: seen.append(loads) or totals(c, loads, r))
+    staff = spark.createDataFrame([], STAFF_ROSTER_SCHEMA)
+    accounting.publish_reports(spark, files, conform_registers(rows), staff, tempfile.mkdtemp(prefix="published-"))
+    capsys.readouterr()
+    seen[0].explain()
+    assert "Aggregate" not in capsys.readouterr().out
