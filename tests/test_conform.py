@@ -57,3 +57,13 @@ def test_loads_are_stored_before_their_totals(spark, files, rows, monkeypatch, c
     capsys.readouterr()
     seen[0].explain()
     assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_restated_loads_meet_once(files, rows, capsys):
+    got = restatements.load_restatements(files, rows)
+    capsys.readouterr()
+    got.explain()
+    plan = capsys.readouterr().out
+    holder = r"Exchange hashpartitioning\(academic_year#\d+, term#\d+, teacher#\d+, "
+    assert len(re.findall(holder + r"\d+\), REPARTITION_BY_COL", plan)) == 1
+    assert not re.search(holder + "landing", plan)
