@@ -44,15 +44,13 @@ def best_set(room: int, offers: list[tuple[int, int]]) -> list[int]:
     return picked
 
 
-def _choose(batches):
-    """Each person's best set, if it is better than what they hold."""
-    for batch in batches:
-        out = []
-        for person, room, offers in zip(batch["person"], batch["room"], batch["offers"]):
-            picked = best_set(room, [(o["size"], o["held"] + o["more"]) for o in offers])
-            if sum(o["size"] * (n - o["held"]) for o, n in zip(offers, picked)) > 0:
-                out += [(person, o["lot"], o["size"], o["held"], n) for o, n in zip(offers, picked) if n or o["held"]]
-        yield pd.DataFrame(out, columns=["person", "lot", "size", "held", "n"])
+def _choose(room: pd.Series, load: pd.Series, sizes: pd.Series, numbers: pd.Series) -> pd.Series:
+    """Each person's best set, if it is more than the ``load`` that they hold, else null."""
+    out = []
+    for r, held, size, number in zip(room, load, sizes, numbers):
+        picked = best_set(r, list(zip(size.tolist(), number.tolist())))
+        out.append(picked if sum(s * n for s, n in zip(size.tolist(), picked)) > held else None)
+    return pd.Series(out, dtype=object)
 
 
 def _best_sets(people: DataFrame, held: DataFrame, more: DataFrame, seed: int) -> DataFrame:
@@ -66,9 +64,17 @@ def _best_sets(people: DataFrame, held: DataFrame, more: DataFrame, seed: int) -
     # In an order of their own, people with equal room and offers ask for different pieces.
     own_order = F.xxhash64(F.lit(seed), "person", "lot", "size").alias("order")
     offers = F.sort_array(F.collect_list(F.struct(own_order, "lot", "size", "held", "more"))).alias("offers")
-    grouped = lots.groupBy("person").agg(offers).join(people, "person")
-    return grouped.select("person", "room", "offers").mapInPandas(
-        _choose, "person string, lot string, size long, held long, n long"
+    load = F.sum(F.col("size") * F.col("held")).alias("load")
+    grouped = lots.groupBy("person").agg(offers, load).join(people, "person")
+    # Python gets plain numbers only, as a batch has thousands of people with all their offers.
+    # Nothing may call it twice, so it counts as not deterministic.
+    choose = F.pandas_udf(_choose, "array<long>").asNondeterministic()
+    number = F.transform("offers", lambda o: o["held"] + o["more"])
+    picked = grouped.select("person", "offers", choose("room", "load", F.col("offers.size"), number).alias("n"))
+    return (
+        picked.select("person", F.explode(F.arrays_zip("offers", "n")).alias("o"))
+        .select("person", "o.offers.lot", "o.offers.size", "o.offers.held", "o.n")
+        .where("n > 0 or held > 0")
     )
 
 

@@ -7,9 +7,12 @@ from collections import Counter
 from functools import cache
 from itertools import product
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from teachload.operators import packing
 from teachload.operators.numbering import number_rows
 from teachload.operators.packing import best_set, pack
 
@@ -31,6 +34,13 @@ def best_sum(room, able, pieces):
     return best(0, tuple(room))
 
 
+def test_choice_takes_plain_numbers():
+    # The first holds 4 of 12 and can fill the rest, the second holds the best already.
+    room, load = pd.Series([12, 5]), pd.Series([4, 4])
+    sizes, numbers = pd.Series([np.array([4, 3]), np.array([4])]), pd.Series([np.array([3, 1]), np.array([2])])
+    assert packing._choose(room, load, sizes, numbers).tolist() == [[3, 0], None]
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_plans_keep_their_laws(spark, seed):
     pick = random.Random(seed)
