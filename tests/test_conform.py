@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from teachload.plans import accounting, restatements
+from teachload.plans import accounting, ingest, placements, restatements
 from teachload.schema import CLASS_REGISTERS_SCHEMA, STAFF_ROSTER_SCHEMA, WORKBOOK_FILES_SCHEMA
 from teachload.sources.conform import conform_registers
 from teachload.streaming import ingest_stream
@@ -67,3 +67,13 @@ def test_restated_loads_meet_once(files, rows, capsys):
     holder = r"Exchange hashpartitioning\(academic_year#\d+, term#\d+, teacher#\d+, "
     assert len(re.findall(holder + r"\d+\), REPARTITION_BY_COL", plan)) == 1
     assert not re.search(holder + "landing", plan)
+
+
+#: An exchange that follows a search for copies among whole rows.
+AFTER_AGGREGATE = r"Exchange hashpartitioning\(file_id#\d+L?, row_no#"
+
+
+def test_current_registers_are_not_gathered_before_their_shuffle(files, rows, capsys):
+    ingest.current_registers(files, rows).explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_COL" in plan and not re.search(AFTER_AGGREGATE, plan)
