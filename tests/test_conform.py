@@ -77,3 +77,9 @@ def test_current_registers_are_not_gathered_before_their_shuffle(files, rows, ca
     ingest.current_registers(files, rows).explain()
     plan = capsys.readouterr().out
     assert "REPARTITION_BY_COL" in plan and not re.search(AFTER_AGGREGATE, plan)
+
+
+def test_past_placements_do_not_gather_registers_before_their_shuffle(spark, files, rows, capsys):
+    placements.workload_past_placement(files, rows, spark.createDataFrame([], STAFF_ROSTER_SCHEMA)).explain()
+    plan = capsys.readouterr().out
+    assert "REPARTITION_BY_COL" in plan and not re.search(AFTER_AGGREGATE, plan)
