@@ -9,15 +9,13 @@ contributes:
   row or ``(year, teacher)`` for a year-long row, which counts in every
   period of its year, including periods that appear only later.
 
-A stateful streaming aggregate sums the exact share units per key; its state
-lives in the stream checkpoint, so a restart resumes without losing or
-recounting rows, and no watermark is set because late rows of any period are
-accepted. In update mode each micro-batch hands over the keys whose sums
-changed, and only these are appended to the state table
-(``teachload.sources.versions``). The table of loads is read from the latest sum
-of each key: year-long sums are spread over their year's periods and teachers
-are placed. A late row so costs a few rows, whatever the size of its year, and
-a replayed batch commits the same values again.
+Each micro-batch adds up its own shares per key and appends these sums to the
+state table (``teachload.sources.versions``); the stream's checkpoint records which
+rows were read. Nothing that earlier batches summed is read or written again, so
+a batch costs as much as its rows, whatever the stream has seen before. A load is
+the total of its key's sums: year-long sums are spread over their year's periods
+and teachers are placed. A restart neither loses nor recounts rows, as a replayed
+batch commits the same values again, and late rows of any period are accepted.
 """
 
 from __future__ import annotations
@@ -122,20 +120,27 @@ def loads_from_partials(partials: DataFrame, roster: DataFrame) -> DataFrame:
 SNAPSHOT_EVERY = 50
 
 
-def apply_updates(updates: DataFrame, batch_id: int, state_dir: str) -> None:
-    """Commits one micro-batch of changed sums."""
-    spark = updates.sparkSession
-    rows = updates.select(*PARTIALS_SCHEMA.fieldNames())
+def _added_up(partials: DataFrame) -> DataFrame:
+    return partials.groupBy(*PARTIAL_KEYS).agg(F.sum("units").alias("units")).select(*PARTIALS_SCHEMA.fieldNames())
+
+
+def apply_updates(partials: DataFrame, batch_id: int, state_dir: str) -> None:
+    """Commits the sums of one micro-batch."""
+    spark = partials.sparkSession
     snapshot = batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0
     if snapshot:
-        same = [F.col(f"o.{k}").eqNullSafe(F.col(f"u.{k}")) for k in PARTIAL_KEYS]
-        unchanged = _sums(spark, state_dir, batch_id).alias("o").join(rows.alias("u"), same, "left_anti")
-        rows = rows.unionByName(unchanged)
-    commit_batch(spark, state_dir, batch_id, {SUMS: rows}, snapshot)
+        partials = partials.select(*PARTIALS_SCHEMA.fieldNames()).unionByName(_sums(spark, state_dir, batch_id))
+    commit_batch(spark, state_dir, batch_id, {SUMS: _added_up(partials)}, snapshot)
 
 
 def _sums(spark: SparkSession, state_dir: str, below: int | None = None) -> DataFrame:
-    return read_versions(spark, state_dir, SUMS, PARTIALS_SCHEMA, below, latest_by=PARTIAL_KEYS)
+    """The sums of all batches; a key has one for each batch that named it."""
+    return read_versions(spark, state_dir, SUMS, PARTIALS_SCHEMA, below)
+
+
+def _state(state_dir: str) -> str:
+    """Apart from running totals that an earlier version kept in ``state_dir``: these can't be added up."""
+    return os.path.join(state_dir, "batch_sums")
 
 
 def start_workload_stream(
@@ -145,16 +150,12 @@ def start_workload_stream(
     include_partial: bool = False,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Starts the stateful load stream over a streaming DataFrame of register rows."""
-    sums = (
-        contributions(registers_stream, include_partial)
-        .groupBy(*PARTIAL_KEYS)
-        .agg(F.sum("units").alias("units"))
-    )
+    """Starts the load stream over a streaming DataFrame of register rows."""
+    state = _state(state_dir)
     writer = (
-        sums.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: apply_updates(df, batch_id, state_dir))
-        .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
+        contributions(registers_stream, include_partial)
+        .writeStream.foreachBatch(lambda df, batch_id: apply_updates(df, batch_id, state))
+        .option("checkpointLocation", os.path.join(state, "checkpoint"))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -163,4 +164,4 @@ def start_workload_stream(
 
 def workload_table(spark: SparkSession, roster: DataFrame, state_dir: str) -> DataFrame:
     """The loads of every period and teacher as of the last batch."""
-    return loads_from_partials(_sums(spark, state_dir), roster)
+    return loads_from_partials(_sums(spark, _state(state_dir)), roster)

@@ -165,6 +165,23 @@ def test_workload_stream_snapshots_keep_the_same_result(spark, monkeypatch):
     assert got == want
 
 
+def test_a_batch_of_loads_stores_its_own_shares_only(spark):
+    run = tempfile.mkdtemp(prefix="loads-")
+    source, state = os.path.join(run, "source"), os.path.join(run, "state")
+    # Made-up rows: the second batch names one of the teachers again.
+    for part in (
+        [register(1, 2, "A", 4.0, "Ana", 2025, 1), register(1, 3, "B", 3.0, "Bia", 2025, 1)],
+        [register(1, 4, "C", 2.0, "Ana", 2025, 1)],
+    ):
+        spark.createDataFrame(part, CLASS_REGISTERS_SCHEMA).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(CLASS_REGISTERS_SCHEMA).parquet(source)
+        start_workload_stream(spark, stream, state).awaitTermination()
+    # A store of running totals would be written beside the table of sums, and again as a whole now and then.
+    assert not [d for d, _, _ in os.walk(state) if d.endswith("checkpoint/state")]
+    loads = workload_table(spark, spark.createDataFrame([], STAFF_ROSTER_SCHEMA), state).collect()
+    assert sorted((r["teacher"], r["weekly_load"]) for r in loads) == [("Ana", 6.0), ("Bia", 3.0)]
+
+
 def test_ingest_log_snapshots_keep_the_same_table(spark, monkeypatch):
     from teachload.streaming import ingest_stream as ist
 
