@@ -8,6 +8,7 @@ import pytest
 
 from teachload.plans import accounting, ingest, placements, restatements
 from teachload.schema import CLASS_REGISTERS_SCHEMA, STAFF_ROSTER_SCHEMA, WORKBOOK_FILES_SCHEMA
+from teachload.sources import conform
 from teachload.sources.conform import conform_registers
 from teachload.streaming import ingest_stream
 
@@ -38,6 +39,16 @@ def test_rows_meet_before_copies_are_dropped(rows, capsys, by):
     assert sorted((r.file_id, r.row_no, r.teacher_1) for r in got.collect()) == [(1, 2, "Ana"), (1, 3, None), (2, 2, "Ana")]
 
 
+@pytest.mark.parametrize("by", [None, ("academic_year",)])
+def test_more_rows_meet_in_more_tasks(spark, monkeypatch, capsys, by):
+    monkeypatch.setattr(conform, "TASK_ROWS", 10)
+    rows = spark.createDataFrame([register(i, 2, 2025, "Ana") for i in range(400)] * 2, CLASS_REGISTERS_SCHEMA)
+    got = conform_registers(rows, by)
+    got.explain()
+    assert ", 80), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert got.count() == 400
+
+
 def test_ingest_shuffles_only_new_rows(files, rows, monkeypatch, capsys):
     tables = {}
     monkeypatch.setattr(ingest_stream, "commit_batch", lambda spark, base, version, new, full: tables.update(new))
