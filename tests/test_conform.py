@@ -94,3 +94,9 @@ def test_past_placements_do_not_gather_registers_before_their_shuffle(spark, fil
     placements.workload_past_placement(files, rows, spark.createDataFrame([], STAFF_ROSTER_SCHEMA)).explain()
     plan = capsys.readouterr().out
     assert "REPARTITION_BY_COL" in plan and not re.search(AFTER_AGGREGATE, plan)
+
+
+def test_more_current_registers_meet_in_more_tasks(files, rows, monkeypatch, capsys):
+    monkeypatch.setattr(conform, "TASK_ROWS", 2)
+    ingest.current_registers(files, rows).explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
