@@ -11,6 +11,7 @@ from teachload.operators.packing import pack
 from teachload.plans import sqlparts as sp
 from teachload.plans.ingest import over_current
 from teachload.schema import DEFAULT_BASELINES, PLACEHOLDER_TEACHER, SLOT_COLUMNS
+from teachload.sources.conform import tasks_for
 from teachload.sources.sinks import write_table
 
 FULL_LOAD = DEFAULT_BASELINES[0]
@@ -31,9 +32,15 @@ def free_teachers(current: DataFrame, year: int, term: int, full_load: float = F
 
 
 def taught_courses(current: DataFrame) -> DataFrame:
-    """Each pair of a course and a name that fills a slot of one of its registers, in any period."""
+    """Each pair of a course and a name that fills a slot of one of its registers, in any period.
+
+    All courses of a name are in one task, and more registers are dealt out to more tasks, so
+    the memory of a task doesn't grow with the table. The placeholder is nobody's name; it
+    fills so many slots that they would be too much for one task.
+    """
     slots = current.where(F.col("course").isNotNull()).select("course", F.explode(F.array(*SLOT_COLUMNS)).alias("teacher"))
-    return slots.where(F.col("teacher").isNotNull()).distinct()
+    names = slots.where(F.col("teacher") != PLACEHOLDER_TEACHER)
+    return names.repartition(*tasks_for(current), "teacher").distinct()
 
 
 def staffing_candidates(

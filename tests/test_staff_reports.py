@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 import tempfile
 
 import pytest
@@ -14,6 +15,7 @@ import pytest
 from teachload.operators.near_names import near_pairs
 from teachload.plans import accounting, placements, roster, staffing
 from teachload.schema import CLASS_REGISTERS_SCHEMA, STAFF_ROSTER_SCHEMA, WORKBOOK_FILES_SCHEMA
+from teachload.sources import conform
 from teachload.sources.sinks import write_table
 
 
@@ -111,6 +113,17 @@ def test_candidates_taught_the_course_and_have_room(spark):
     ]
 
 
+def test_more_registers_spread_their_names_over_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(conform, "TASK_ROWS", 10)
+    rows = [register(1, i, f"C{i % 2}", 4.0, f"T{i % 100}", "A DEFINIR") for i in range(400)]
+    got = staffing.taught_courses(registers(spark, *rows))
+    got.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Exchange hashpartitioning\(teacher#\d+, 40\), REPARTITION_BY_NUM", plan)
+    assert plan.count("Exchange ") == 1 and "Aggregate" not in plan.split("Exchange ")[1]
+    assert sorted(map(tuple, got.collect())) == sorted((f"C{i % 2}", f"T{i}") for i in range(100))
+
+
 def test_names_are_matched_despite_errors_and_notes(spark):
     known = staff(spark, *((1, i, i, t, "C", "S", "P", "DE") for i, t in enumerate(
         ["Ana Souza", "ANA SOUZA", "Bruno Lima", "Bruna Lima", "N/A", "Zé"])))
