@@ -261,5 +261,5 @@ def test_a_late_row_commits_only_its_own_sums(spark):
         spark.createDataFrame(part, CLASS_REGISTERS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
         stream = spark.readStream.schema(CLASS_REGISTERS_SCHEMA).parquet(source)
         start_workload_stream(spark, stream, state).awaitTermination()
-    sizes = spark.read.parquet(os.path.join(state, "sums")).groupBy("version").count().orderBy("version")
+    sizes = spark.read.parquet(os.path.join(state, "batch_sums", "sums")).groupBy("version").count().orderBy("version")
     assert [r["count"] for r in sizes.collect() if r["count"]] == [39, 2]
