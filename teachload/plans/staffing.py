@@ -31,15 +31,21 @@ def free_teachers(current: DataFrame, year: int, term: int, full_load: float = F
     return loads.where((F.col("teacher") != PLACEHOLDER_TEACHER) & (F.round("weekly_load", 6) < full_load))
 
 
-def taught_courses(current: DataFrame) -> DataFrame:
+def taught_courses(current: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Each pair of a course and a name that fills a slot of one of its registers, in any period.
 
     All courses of a name are in one task, and more registers are dealt out to more tasks, so
     the memory of a task doesn't grow with the table. The placeholder is nobody's name; it
     fills so many slots that they would be too much for one task.
+
+    With ``among``, which has one row for each ``teacher``, other names are left out before
+    repeated pairs are sought, and its columns are added.
     """
     slots = current.where(F.col("course").isNotNull()).select("course", F.explode(F.array(*SLOT_COLUMNS)).alias("teacher"))
     names = slots.where(F.col("teacher") != PLACEHOLDER_TEACHER)
+    if among is not None:
+        # All other names only pass by: a task keeps its part of ``among``, and sorts nothing.
+        return names.join(among.hint("shuffle_hash"), "teacher").distinct()
     return names.repartition(*tasks_for(current), "teacher").distinct()
 
 
@@ -51,17 +57,22 @@ def staffing_candidates(
     Teachers are ranked for every course before open courses are picked: each task passes on
     at most ``k`` of a course, so one that a large part of all teachers taught costs no more
     than others, and both sides of the last join have few rows for a course.
+
+    The period's registers are a small part of all. They are stored, so that open courses and
+    free teachers are found without reading all registers for each.
     """
+    period = current.transform(select_period, year, term).transform(exclude_flagged)
+    period = write_table(period.drop("file_id", "row_no", "register_code", "class_group"), "period_registers")
     opened = (
-        open_registers(current, year, term)
+        open_registers(period, year, term)
         .where(F.col("course").isNotNull())
         .groupBy("course")
         .agg(F.coalesce(F.sum("weekly_classes"), F.lit(0.0)).alias("open_classes"))
     )
+    free = write_table(free_teachers(period, year, term, full_load), "free_teachers")
     most_room = Window.partitionBy("course").orderBy(F.round("weekly_load", 6), "teacher")
     ranked = (
-        taught_courses(current)
-        .join(free_teachers(current, year, term, full_load), "teacher")
+        taught_courses(current, free)
         .withColumn("rank", F.row_number().over(most_room))
         .where(F.col("rank") <= k)
         .withColumn("room", full_load - F.col("weekly_load"))

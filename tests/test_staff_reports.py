@@ -113,6 +113,27 @@ def test_candidates_taught_the_course_and_have_room(spark):
     ]
 
 
+def test_names_without_room_are_left_out_before_repeated_pairs_are_sought(spark, capsys):
+    rows = [register(1, 2 + i, "Redes", 4.0, *names) for i, names in enumerate(
+        [("Ana", "Ana", None), ("Bia", "A DEFINIR", "Ana"), ("Ana",), (None, "Cid")])]
+    free = spark.createDataFrame([("Ana", 4.0), ("A DEFINIR", 1.0), ("Davi", 2.0)], "teacher string, weekly_load double")
+    got = staffing.taught_courses(registers(spark, *rows, register(1, 9, None, 4.0, "Ana")), free)
+    got.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Aggregate" not in plan.split("ShuffledHashJoin")[1]
+    assert [(r.course, r.teacher, r.weekly_load) for r in got.collect()] == [("Redes", "Ana", 4.0)]
+
+
+def test_candidates_read_all_registers_only_twice(spark, tmp_path, capsys):
+    """Once for the period, then for all that its free teachers taught."""
+    stored = str(tmp_path / "current")
+    registers(spark, register(1, 2, "Redes", 4.0, "Ana"), register(1, 3, "Redes", 2.0)).write.parquet(stored)
+    got = staffing.staffing_candidates(spark.read.parquet(stored), 2025, 1)
+    got.explain("formatted")
+    assert capsys.readouterr().out.count(stored) == 1
+    assert [tuple(r) for r in got.collect()] == [("Redes", 1, 2.0, "Ana", 4.0, 8.0)]
+
+
 def test_more_registers_spread_their_names_over_more_tasks(spark, monkeypatch, capsys):
     monkeypatch.setattr(conform, "TASK_ROWS", 10)
     rows = [register(1, i, f"C{i % 2}", 4.0, f"T{i % 100}", "A DEFINIR") for i in range(400)]
