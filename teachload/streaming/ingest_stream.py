register_ingest_stream: new rows are dealt out in blocks instead of ranges

Symptom: Each batch read all landed register rows three times: to count the new ones, to find the bounds of ranges, and to store them.
Evidence: On 4.2 million register rows in four batches the stream read 54.4 million rows. Spark runs the whole scan and join once more to sample the bounds.
Fix: Rows of new workbooks go to tasks by workbook and block of 512 neighbours, which needs no bounds. Blocks of 4096 made tasks uneven, and one then took 151 MB.
Effect: at 1 GB of input CPU 1051 -> 1038 s, shuffle 3.85 -> 3.91 GB, spill 0.00 -> 0.00 GB, read 9.17 -> 5.74 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3961 -> 4014 s, shuffle 22.76 -> 23.13 GB, spill 0.00 -> 0.00 GB, read 54.46 -> 34.17 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 858 -> 1020 s, shuffle 3.78 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 5.67 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -47,6 +47,9 @@ Reader = Callable[[], DataFrame]
 # most that many.
 SNAPSHOT_EVERY = 50
 
+# A batch has few workbooks, so their rows are dealt out in small blocks to keep tasks even.
+BLOCK_ROWS = 512
+
 
 def current_exports(landings: DataFrame) -> DataFrame:
     """``path, file_id`` of the current export of every path among ``landings``."""
@@ -77,8 +80,7 @@ def apply_landings(
     ):
         if read is None:
             continue
-        # A workbook's rows share a file or a few, which readers then find by file id.
-        rows = conform(read().join(fresh, "file_id", "left_semi"), by=()).select(*schema.fieldNames())
+        rows = conform(read().join(fresh, "file_id", "left_semi"), block_rows=BLOCK_ROWS).select(*schema.fieldNames())
         if snapshot:
             kept = read_versions(spark, state_dir, name, schema, below=batch_id)
             kept = kept.join(F.broadcast(now.select("file_id")), "file_id", "left_semi")

@@ -58,6 +58,8 @@ def test_ingest_shuffles_only_new_rows(files, rows, monkeypatch, capsys):
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin [file_id#" in plan and "SortMergeJoin [file_id#" not in plan
     assert "REBALANCE" not in plan
+    # Ranges would have Spark read all landed rows once more to find their bounds.
+    assert "rangepartitioning" not in plan
 
 
 def test_loads_are_stored_before_their_totals(spark, files, rows, monkeypatch, capsys):
